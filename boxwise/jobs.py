@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxwise.operators import churn as ch
+from boxwise.operators import demand as dm
+from boxwise.operators import experiment as ex
 from boxwise.operators import lookup as lk
 from boxwise.operators import overview as ov
 from boxwise.sources.tables import load_sources, table_row_counts as _row_counts
@@ -70,3 +73,90 @@ def overview_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _row_counts(_src(spark, folder).as_dict())
+
+
+# Churn framing -----------------------------------------------------------------
+
+def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return ch.active_customers(_src(spark, folder).box_orders, CUTOFF)
+
+
+def horizon_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return ch.horizon_customers(_src(spark, folder).box_orders, CUTOFF, HORIZON)
+
+
+def churn_features(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return ch.churn_features(s.box_orders, lk.subscriber_lookup(s.subscribers), CUTOFF)
+
+
+def churn_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return ch.churn_training_table(s.box_orders, lk.subscriber_lookup(s.subscribers),
+                                   CUTOFF, HORIZON)
+
+
+def churn_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return ch.churn_labels(_src(spark, folder).box_orders, CUTOFF, HORIZON)
+
+
+def churn_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ch.churn_summary(ch.churn_labels(_src(spark, folder).box_orders, CUTOFF, HORIZON))
+
+
+def churn_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    labels = ch.churn_labels(s.box_orders, CUTOFF, HORIZON)
+    return ch.churn_by_brand(labels, lk.subscriber_lookup(s.subscribers))
+
+
+# Experiment --------------------------------------------------------------------
+
+def experiment_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return ex.experiment_cohort(s.box_orders, lk.subscriber_lookup(s.subscribers), CUTOFF)
+
+
+def reorder_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return ex.reorder_outcome(s.box_orders, lk.subscriber_lookup(s.subscribers), CUTOFF, HORIZON)
+
+
+def arm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.arm_summary(reorder_outcome(spark, folder))
+
+
+def two_proportion_ztest(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.two_proportion_ztest(reorder_outcome(spark, folder))
+
+
+def experiment_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.experiment_verdict(two_proportion_ztest(spark, folder))
+
+
+def ab_test_report(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return ex.ab_test_report(s.box_orders, lk.subscriber_lookup(s.subscribers), CUTOFF, HORIZON)
+
+
+# Demand ------------------------------------------------------------------------
+
+def moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    return dm.moving_average(ov.weekly_orders(_src(spark, folder).box_orders))
+
+
+def forecast_next_week(spark: SparkSession, folder: str) -> DataFrame:
+    return dm.forecast_next_week(ov.weekly_orders(_src(spark, folder).box_orders))
+
+
+def demand_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    return dm.demand_forecast_report(_src(spark, folder).box_orders)
+
+
+def brand_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return dm.brand_demand_forecast(s.box_orders, lk.subscriber_lookup(s.subscribers))
+
+
+def approx_weekly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return dm.approx_weekly_active_customers(_src(spark, folder).box_orders)
