@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwise.operators import churn as ch
+from boxwise.operators import model as md
+from boxwise.operators import sampling as sp
+from boxwise.plans import churn_model as cm
 from boxwise.operators import demand as dm
 from boxwise.operators import experiment as ex
 from boxwise.operators import lookup as lk
@@ -91,9 +94,10 @@ def churn_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled feature table; written to the run folder for the model jobs."""
     s = _src(spark, folder)
-    return ch.churn_training_table(s.box_orders, lk.subscriber_lookup(s.subscribers),
-                                   CUTOFF, HORIZON)
+    return cm.training_table(spark, s.box_orders, lk.subscriber_lookup(s.subscribers),
+                             folder, CUTOFF, HORIZON)
 
 
 def churn_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,3 +164,81 @@ def brand_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_weekly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return dm.approx_weekly_active_customers(_src(spark, folder).box_orders)
+
+
+# Sampling ----------------------------------------------------------------------
+
+def sample_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return sp.sample_customers(_src(spark, folder).subscribers, SAMPLE_SIZE, SEED)
+
+
+def restrict_orders(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    sample = sp.sample_customers(s.subscribers, SAMPLE_SIZE, SEED)
+    return sp.restrict_orders(s.box_orders, sample, SAMPLE_SIZE)
+
+
+def sampled_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    sample = sp.sample_customers(s.subscribers, SAMPLE_SIZE, SEED)
+    return sp.sampled_order_kpis(s.box_orders, sample, SAMPLE_SIZE)
+
+
+# Churn model -------------------------------------------------------------------
+
+def _model_run(spark: SparkSession, folder: str) -> cm.ChurnModelRun:
+    s = _src(spark, folder)
+    return cm.run(spark, s.box_orders, lk.subscriber_lookup(s.subscribers), folder,
+                  CUTOFF, HORIZON)
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    prepared = cm.prepare(spark, s.box_orders, lk.subscriber_lookup(s.subscribers), folder,
+                          CUTOFF, HORIZON)
+    return cm.standardized_features(prepared)
+
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    prepared = cm.prepare(spark, s.box_orders, lk.subscriber_lookup(s.subscribers), folder,
+                          CUTOFF, HORIZON)
+    return prepared.select("customer_id", "churned", "is_test")
+
+
+def fit_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_run(spark, folder).fit.coefficients(spark)
+
+
+def model_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return md.model_weights(_model_run(spark, folder).fit, spark)
+
+
+def score_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_run(spark, folder).scored().select("customer_id", "churn_risk")
+
+
+def predict_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_run(spark, folder).scored().select("customer_id", "churn_risk", "prediction")
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return md.exact_auc(_model_run(spark, folder).test_rows())
+
+
+def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
+    return md.binned_auc(_model_run(spark, folder).test_rows())
+
+
+def test_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return md.accuracy(_model_run(spark, folder).test_rows())
+
+
+def top_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return md.top_at_risk(_model_run(spark, folder).scored())
+
+
+def churn_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return cm.churn_model_report(spark, s.box_orders, lk.subscriber_lookup(s.subscribers),
+                                 folder, CUTOFF, HORIZON)
