@@ -12,9 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwise.operators import churn as ch
+from boxwise.operators import country as co
+from boxwise.operators import orders as ords
 from boxwise.operators import model as md
 from boxwise.operators import sampling as sp
 from boxwise.plans import churn_model as cm
+from boxwise.plans.orders_table import OrdersTable
+from boxwise.session import fresh_folder, run_folder
+from boxwise.sources import feed as fd
+from boxwise.sources.store import source_tag
 from boxwise.operators import demand as dm
 from boxwise.operators import experiment as ex
 from boxwise.operators import lookup as lk
@@ -242,3 +248,73 @@ def churn_model_report(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return cm.churn_model_report(spark, s.box_orders, lk.subscriber_lookup(s.subscribers),
                                  folder, CUTOFF, HORIZON)
+
+
+# Text and country --------------------------------------------------------------
+
+def with_country(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return co.with_country(s.subscribers, s.brand_countries)
+
+
+def normalize_subscriber_text(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return co.normalize_subscriber_text(s.subscribers, s.brand_countries)
+
+
+def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return co.revenue_by_country(s.box_orders, lk.subscriber_lookup(s.subscribers),
+                                 s.brand_countries)
+
+
+# Table hygiene -----------------------------------------------------------------
+
+def clean_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the lookup and the quarantine of conflicting keys; returns the lookup."""
+    s = _src(spark, folder)
+    out = fresh_folder(spark, "clean_subscribers")
+    lk.subscriber_lookup(s.subscribers).write.parquet(out + "/clean_subscribers")
+    lk.conflicting_subscribers(s.subscribers).write.parquet(out + "/quarantine")
+    return spark.read.parquet(out + "/clean_subscribers")
+
+
+def clean_box_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the current orders and the quarantine of conflicting ids; returns the orders."""
+    current, quarantine = ords.clean_box_orders(_src(spark, folder).box_orders)
+    out = fresh_folder(spark, "clean_box_orders")
+    current.write.parquet(out + "/clean_box_orders")
+    quarantine.write.parquet(out + "/quarantine")
+    return spark.read.parquet(out + "/clean_box_orders")
+
+
+def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return ords.assign_order_ids(_src(spark, folder).box_orders)
+
+
+def ingest_order_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes typed rows and the quarantine of invalid lines; returns the typed rows."""
+    parsed = fd.parse_order_feed(_src(spark, folder).order_feed)
+    out = fresh_folder(spark, "ingest_order_feed")
+    fd.valid_lines(parsed).write.parquet(out + "/order_lines")
+    fd.rejected_lines(parsed).write.parquet(out + "/quarantine")
+    return spark.read.parquet(out + "/order_lines")
+
+
+def order_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return fd.rejected_lines(fd.parse_order_feed(_src(spark, folder).order_feed))
+
+
+def merge_order_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Upserts the valid feed lines into this run's orders table; returns the table.
+
+    The table starts as box_orders (version 0); each merge that changes it
+    commits a new version.  Invalid lines are written to a quarantine folder.
+    """
+    s = _src(spark, folder)
+    table = OrdersTable(spark, run_folder(spark, "orders_table", source_tag(folder)))
+    table.create_from(s.box_orders)
+    parsed = fd.parse_order_feed(s.order_feed)
+    fd.rejected_lines(parsed).write.parquet(fresh_folder(spark, "merge_order_feed", "quarantine"))
+    table.merge(fd.valid_lines(parsed))
+    return table.orders()
