@@ -16,6 +16,7 @@ from boxwise.operators import country as co
 from boxwise.operators import orders as ords
 from boxwise.operators import model as md
 from boxwise.operators import sampling as sp
+from boxwise.operators import sensitivity as sv
 from boxwise.plans import churn_model as cm
 from boxwise.plans.orders_table import OrdersTable
 from boxwise.session import fresh_folder, run_folder
@@ -23,8 +24,10 @@ from boxwise.sources import feed as fd
 from boxwise.sources.store import source_tag
 from boxwise.operators import demand as dm
 from boxwise.operators import experiment as ex
+from boxwise.operators import lifecycle as lc
 from boxwise.operators import lookup as lk
 from boxwise.operators import overview as ov
+from boxwise.operators import quality as qa
 from boxwise.sources.tables import load_sources, table_row_counts as _row_counts
 
 CUTOFF = 25
@@ -318,3 +321,33 @@ def merge_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     fd.rejected_lines(parsed).write.parquet(fresh_folder(spark, "merge_order_feed", "quarantine"))
     table.merge(fd.valid_lines(parsed))
     return table.orders()
+
+
+# Lifecycle, quality and sensitivity ---------------------------------------------
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return lc.cohort_retention(s.box_orders, lk.subscriber_lookup(s.subscribers))
+
+
+def subscriber_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return lc.subscriber_flow(_src(spark, folder).box_orders)
+
+
+def reorder_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return lc.reorder_drivers(s.box_orders, lk.subscriber_lookup(s.subscribers))
+
+
+def validate_tables(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return qa.validate_tables(s.subscribers, s.box_orders)
+
+
+def churn_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    return sv.churn_sensitivity(_src(spark, folder).box_orders)
+
+
+def experiment_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return sv.experiment_sensitivity(s.box_orders, lk.subscriber_lookup(s.subscribers))
