@@ -17,9 +17,12 @@ from boxwise.operators import orders as ords
 from boxwise.operators import model as md
 from boxwise.operators import sampling as sp
 from boxwise.operators import sensitivity as sv
+from boxwise import __version__
 from boxwise.plans import churn_model as cm
+from boxwise.plans import dashboard as dash
 from boxwise.plans.orders_table import OrdersTable
-from boxwise.session import fresh_folder, run_folder
+from boxwise.session import fresh_folder, run_folder, shared_root
+from boxwise.sources import catalog as ct
 from boxwise.sources import feed as fd
 from boxwise.sources.store import source_tag
 from boxwise.operators import demand as dm
@@ -28,7 +31,8 @@ from boxwise.operators import lifecycle as lc
 from boxwise.operators import lookup as lk
 from boxwise.operators import overview as ov
 from boxwise.operators import quality as qa
-from boxwise.sources.tables import load_sources, table_row_counts as _row_counts
+from boxwise.sources.tables import load_sources, register_views, run_sql as sql_text
+from boxwise.sources.tables import table_row_counts as _row_counts
 
 CUTOFF = 25
 HORIZON = 6
@@ -351,3 +355,58 @@ def churn_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 def experiment_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return sv.experiment_sensitivity(s.box_orders, lk.subscriber_lookup(s.subscribers))
+
+
+# Storage, SQL and the dashboard ---------------------------------------------------
+
+SOURCE_DATABASE = "boxwise_sources"
+
+# Example caller SQL for ``run_sql``: orders per week over the registered tables.
+WEEKLY_ORDERS_TEXT = RUN_SQL_SQL = """
+SELECT week, COUNT(*) AS orders
+FROM box_orders
+GROUP BY week
+ORDER BY week
+"""
+
+
+def save_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the four source tables in this run's catalog database."""
+    return ct.save_tables(spark, _src(spark, folder).as_dict(), SOURCE_DATABASE,
+                          run_folder(spark, "catalog", SOURCE_DATABASE))
+
+
+def list_tables(spark: SparkSession, folder: str) -> DataFrame:
+    save_tables(spark, folder)
+    return ct.list_tables(spark, SOURCE_DATABASE)
+
+
+def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes box_orders as CSV to this run's export folder; returns the folder read back."""
+    target = run_folder(spark, "export_orders_csv", source_tag(folder))
+    ct.export_orders_csv(_src(spark, folder).box_orders, target)
+    return ct.read_orders_csv(spark, target)
+
+
+def load_or_build_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds clean_subscribers and clean_box_orders once per input folder, then reuses them."""
+    s = _src(spark, folder)
+    root = "/".join([shared_root(spark), "tables", f"v{__version__}", source_tag(folder)])
+    return ct.load_or_build(spark, root, {
+        "clean_subscribers": lambda: lk.subscriber_lookup(s.subscribers),
+        "clean_box_orders": lambda: ords.clean_box_orders(s.box_orders)[0],
+    })
+
+
+def run_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Registers subscribers and box_orders as views and runs a caller's query text."""
+    s = _src(spark, folder)
+    register_views(spark, subscribers=s.subscribers, box_orders=s.box_orders)
+    return sql_text(spark, WEEKLY_ORDERS_TEXT)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """All four dashboard views at the default cutoff, horizon and a 1,000-customer sample."""
+    s = _src(spark, folder)
+    return dash.refresh(spark, s.subscribers, s.box_orders, folder,
+                        fresh_folder(spark, "dashboard"), CUTOFF, HORIZON, SAMPLE_SIZE, SEED)

@@ -50,3 +50,12 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
                .select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB): row counts of the four source tables.
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'subscribers' AS table_name, count(*) AS row_count FROM subscribers
+UNION ALL SELECT 'box_orders', count(*) FROM box_orders
+UNION ALL SELECT 'order_feed', count(*) FROM order_feed
+UNION ALL SELECT 'brand_countries', count(*) FROM brand_countries
+"""
