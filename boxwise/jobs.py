@@ -24,7 +24,7 @@ from boxwise.plans.orders_table import OrdersTable
 from boxwise.session import fresh_folder, run_folder, shared_root
 from boxwise.sources import catalog as ct
 from boxwise.sources import feed as fd
-from boxwise.sources.store import source_tag
+from boxwise.sources.store import materialize, source_tag
 from boxwise.operators import demand as dm
 from boxwise.operators import experiment as ex
 from boxwise.operators import lifecycle as lc
@@ -288,8 +288,10 @@ def clean_subscribers(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_box_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the current orders and the quarantine of conflicting ids; returns the orders."""
-    current, quarantine = ords.clean_box_orders(_src(spark, folder).box_orders)
+    orders = _src(spark, folder).box_orders
     out = fresh_folder(spark, "clean_box_orders")
+    resolved = materialize(ords.resolve_box_orders(orders), out + "/resolved")
+    current, quarantine = ords.split_resolved(orders, resolved)
     current.write.parquet(out + "/clean_box_orders")
     quarantine.write.parquet(out + "/quarantine")
     return spark.read.parquet(out + "/clean_box_orders")
@@ -301,8 +303,8 @@ def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Writes typed rows and the quarantine of invalid lines; returns the typed rows."""
-    parsed = fd.parse_order_feed(_src(spark, folder).order_feed)
     out = fresh_folder(spark, "ingest_order_feed")
+    parsed = materialize(fd.parse_order_feed(_src(spark, folder).order_feed), out + "/parsed")
     fd.valid_lines(parsed).write.parquet(out + "/order_lines")
     fd.rejected_lines(parsed).write.parquet(out + "/quarantine")
     return spark.read.parquet(out + "/order_lines")

@@ -86,12 +86,13 @@ class LogisticFit:
 
 
 def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str = "churned",
-                 prefix: str = Z_PREFIX, tol: float = 1e-12, max_iter: int = 1000,
-                 newton_steps: int = 2) -> LogisticFit:
+                 prefix: str = Z_PREFIX, tol: float = 1e-6, max_iter: int = 200,
+                 newton_steps: int = 3) -> LogisticFit:
     """L2-penalised logistic regression (penalty 1/2 |w|^2 on the summed loss).
 
-    Spark ML's L-BFGS fit is polished by ``newton_steps`` exact Newton steps,
-    which take the weights to the optimum at double precision.
+    Spark ML's L-BFGS fit to a moderate tolerance is polished by
+    ``newton_steps`` exact Newton steps; convergence is quadratic from there,
+    so the weights reach the optimum at double precision.
     """
     counts = {r[label]: r["n"] for r in
               train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -42,17 +42,26 @@ def resolve_latest(candidates: DataFrame, key: list[str]) -> DataFrame:
                           *[F.when(~conflict, F.col(f"_hi.{c}")).alias(c) for c in _VALUE_COLUMNS])
 
 
+def resolve_box_orders(orders: DataFrame) -> DataFrame:
+    """Per order_id the latest-landed row and a ``conflict`` flag (see resolve_latest)."""
+    return resolve_latest(orders.where(F.col("order_id").isNotNull()), ["received_at"])
+
+
+def split_resolved(orders: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(current rows, quarantine) from a resolution of ``orders``."""
+    current = resolved.where(~F.col("conflict")).select(*ORDER_COLUMNS)
+    bad = resolved.where(F.col("conflict")).select("order_id")
+    quarantine = orders.join(bad, "order_id", "left_semi").distinct().select(*ORDER_COLUMNS)
+    return current, quarantine
+
+
 def clean_box_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(current rows, quarantine): latest ``received_at`` per order_id wins.
 
     An order_id whose latest time is shared by different rows is left out
     and all its distinct rows go to the quarantine.  Exact repeats count once.
     """
-    resolved = resolve_latest(orders.where(F.col("order_id").isNotNull()), ["received_at"])
-    current = resolved.where(~F.col("conflict")).select(*ORDER_COLUMNS)
-    bad = resolved.where(F.col("conflict")).select("order_id")
-    quarantine = orders.join(bad, "order_id", "left_semi").distinct().select(*ORDER_COLUMNS)
-    return current, quarantine
+    return split_resolved(orders, resolve_box_orders(orders))
 
 
 def assign_order_ids(orders: DataFrame) -> DataFrame:
@@ -96,6 +105,20 @@ def merge_candidates(candidates: DataFrame) -> DataFrame:
                            *[F.col(f"_key.{k}").alias(k) for k in MERGE_KEY[1:]])
 
 
+def lines_change_state(lines: DataFrame, state: DataFrame) -> bool:
+    """True when merging feed candidates ``lines`` would change ``state``.
+
+    A line changes the state exactly when its order_id is new or its
+    precedence key is greater than the stored winner's; an equal key is the
+    same line already applied.
+    """
+    key = F.struct(*MERGE_KEY)
+    stored = state.select("order_id", key.alias("_stored"))
+    beats = (lines.select("order_id", key.alias("_line")).join(stored, "order_id", "left")
+             .where(F.col("_stored").isNull() | (F.col("_line") > F.col("_stored"))))
+    return not beats.isEmpty()
+
+
 def state_as_candidates(state: DataFrame) -> DataFrame:
     """A merged state fed back as candidates: rows keep precedence and conflicts."""
     return state.select(*ORDER_COLUMNS, *MERGE_KEY[1:], F.col("conflict").alias("_conflict"))

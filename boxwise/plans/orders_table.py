@@ -7,9 +7,11 @@ version is current once its write has committed (``_SUCCESS``); a stop during
 a write leaves an incomplete folder that readers ignore.  Old versions are
 never modified, so readers of an older version are never disturbed.
 
-Merging recomputes the winner of every order_id over (current state + new
-lines) in one shuffle on order_id.  Merging lines that are already applied
-produces the same state, and then no new version is written.
+Merging first checks, with one join on order_id, whether any line beats the
+stored winner of its order_id (or brings a new one).  Lines already applied
+never do, so re-merging them writes nothing.  Otherwise the winner of every
+order_id is recomputed over (current state + new lines) in one shuffle on
+order_id and committed as the next version.
 """
 
 from __future__ import annotations
@@ -66,14 +68,13 @@ class OrdersTable:
     def merge(self, valid_lines: DataFrame) -> int:
         """Upsert parsed, valid feed lines; returns the current version after it."""
         current = self.state()
+        lines = ords.feed_candidates(valid_lines)
+        if not ords.lines_change_state(lines, current):
+            return self.current_version()
         candidates = ords.state_as_candidates(current).unionByName(
-            ords.feed_candidates(valid_lines).withColumn("_conflict", F.lit(False)))
+            lines.withColumn("_conflict", F.lit(False)))
         new_state = ords.merge_candidates(candidates)
-        cols = current.columns
-        unchanged = (new_state.select(*cols).exceptAll(current).isEmpty()
-                     and current.exceptAll(new_state.select(*cols)).isEmpty())
-        if not unchanged:
-            new_state.select(*cols).write.parquet(self._next_path())
+        new_state.select(*current.columns).write.parquet(self._next_path())
         return self.current_version()
 
 
