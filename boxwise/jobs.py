@@ -317,15 +317,22 @@ def order_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def merge_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts the valid feed lines into this run's orders table; returns the table.
 
-    The table starts as box_orders (version 0); each merge that changes it
-    commits a new version.  Invalid lines are written to a quarantine folder.
+    The table starts as box_orders; the first run builds it with the lines
+    merged in one pass, later runs merge into the current version (a no-op
+    when the lines are already applied).  Invalid lines and the order_ids whose
+    latest rows conflict go to quarantine folders.
     """
     s = _src(spark, folder)
     table = OrdersTable(spark, run_folder(spark, "orders_table", source_tag(folder)))
-    table.create_from(s.box_orders)
-    parsed = fd.parse_order_feed(s.order_feed)
-    fd.rejected_lines(parsed).write.parquet(fresh_folder(spark, "merge_order_feed", "quarantine"))
-    table.merge(fd.valid_lines(parsed))
+    out = fresh_folder(spark, "merge_order_feed")
+    parsed = materialize(fd.parse_order_feed(s.order_feed), out + "/parsed")
+    fd.rejected_lines(parsed).write.parquet(out + "/quarantine")
+    lines = fd.valid_lines(parsed)
+    if table.current_version() is None:
+        table.create_from(s.box_orders, lines)
+    else:
+        table.merge(lines)
+    table.conflicts().write.parquet(out + "/conflicting_order_ids")
     return table.orders()
 
 

@@ -55,12 +55,19 @@ class OrdersTable:
                     if name.startswith("v=") and name[2:].isdigit()]
         return self._version_path(max(versions) + 1 if versions else 0)
 
-    def create_from(self, orders: DataFrame) -> int:
-        """Write version 0 from stored order rows, unless a version exists."""
+    def create_from(self, orders: DataFrame, valid_lines: DataFrame | None = None) -> int:
+        """Write version 0 from stored order rows, unless a version exists.
+
+        Passing ``valid_lines`` merges them into the first version in the same
+        pass, as if they had been merged right after creation.
+        """
         current = self.current_version()
         if current is not None:
             return current
-        state = ords.merge_candidates(ords.order_candidates(orders, source=0))
+        candidates = ords.order_candidates(orders, source=0)
+        if valid_lines is not None:
+            candidates = candidates.unionByName(ords.feed_candidates(valid_lines))
+        state = ords.merge_candidates(candidates)
         path = self._next_path()
         state.write.parquet(path)
         return self.current_version()
