@@ -176,3 +176,8 @@ SELECT k.brand, count(*) AS active_customers, sum(l.churned)::BIGINT AS churned_
 FROM labels l LEFT JOIN lookup k USING (customer_id)
 GROUP BY k.brand
 """
+
+# The labelled training rows as a CTE named ``training``, for SQL built on them.
+TRAINING_ROWS_CTE = (_LOOKUP + _ACTIVE + "," + _FEATURES +
+                     ", training AS (SELECT f.*, l.churned FROM feats f "
+                     "JOIN labels l USING (customer_id))")

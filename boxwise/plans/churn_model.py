@@ -65,13 +65,15 @@ def standardized_features(prepared: DataFrame) -> DataFrame:
 
 
 def churn_model_report(spark: SparkSession, orders: DataFrame, lookup: DataFrame,
-                       source: str, cutoff: int = 25, horizon: int = 6) -> DataFrame:
+                       source: str, cutoff: int = 25, horizon: int = 6,
+                       result: ChurnModelRun | None = None) -> DataFrame:
     """One row with the base, split sizes and test metrics; writes the side tables.
 
     Side tables (next to the training table): ``model_weights``, ``risk_scores``
-    for every active customer and ``top_at_risk``.
+    for every active customer and ``top_at_risk``.  Pass ``result`` to reuse
+    a model run of the same inputs.
     """
-    result = run(spark, orders, lookup, source, cutoff, horizon)
+    result = result or run(spark, orders, lookup, source, cutoff, horizon)
     folder = model_folder(spark, source, cutoff, horizon)
     scored = result.scored()
     model.model_weights(result.fit, spark).write.mode("overwrite").parquet(folder + "/model_weights")
@@ -91,3 +93,27 @@ def churn_model_report(spark: SparkSession, orders: DataFrame, lookup: DataFrame
         sizes.select("n_test").scalar().alias("n_test"),
         auc.scalar().alias("auc"),
         acc.scalar().alias("accuracy"))
+
+
+def _z(col: str, i: int) -> str:
+    return f"CASE WHEN s{i} > 0 THEN ({col} - m{i}) / s{i} ELSE 0.0 END AS {col}"
+
+
+# Reference SQL (DuckDB) at cutoff 25 and horizon 6.
+STANDARDIZE_FEATURES_SQL = churn.TRAINING_ROWS_CTE + """,
+stats AS (SELECT """ + ", ".join(
+    f"avg({c}) AS m{i}, stddev_samp({c}) AS s{i}" for i, c in enumerate(FEATURES)) + """
+          FROM training)
+SELECT customer_id, """ + ", ".join(_z(c, i) for i, c in enumerate(FEATURES)) + """, churned
+FROM training, stats
+"""
+
+STRATIFIED_SPLIT_SQL = churn.TRAINING_ROWS_CTE + """,
+ranked AS (SELECT customer_id, churned,
+                  row_number() OVER (PARTITION BY churned
+                                     ORDER BY md5('split:42:' || customer_id::VARCHAR),
+                                              customer_id) AS rk,
+                  count(*) OVER (PARTITION BY churned) AS size
+           FROM training)
+SELECT customer_id, churned, 10 * rk <= 3 * size + 5 AS is_test FROM ranked
+"""

@@ -33,7 +33,7 @@ def refresh(spark: SparkSession, subscribers: DataFrame, orders: DataFrame, sour
         ("overview", "revenue_by_brand"): overview.revenue_by_brand(orders, lookup),
         ("overview", "customers_by_region"): overview.customers_by_region(subscribers),
         ("churn", "model_report"): churn_model.churn_model_report(
-            spark, orders, lookup, source, cutoff, horizon),
+            spark, orders, lookup, source, cutoff, horizon, result=run),
         ("churn", "model_weights"): model.model_weights(run.fit, spark),
         ("churn", "top_at_risk"): model.top_at_risk(scored),
         ("experiment", "arm_summary"): experiment.arm_summary(

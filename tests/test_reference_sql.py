@@ -21,7 +21,7 @@ MODULES = ["boxwise.operators.overview", "boxwise.operators.churn",
            "boxwise.operators.lifecycle", "boxwise.operators.quality",
            "boxwise.operators.sensitivity", "boxwise.sources.feed",
            "boxwise.sources.tables", "boxwise.sources.catalog",
-           "boxwise.plans.orders_table", "boxwise.jobs"]
+           "boxwise.plans.orders_table", "boxwise.plans.churn_model", "boxwise.jobs"]
 
 
 def _pairs():
