@@ -5,32 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 # A key is hot when it holds more than this share of the fact rows.  At most
-# 1 / HOT_SHARE keys can qualify, which bounds what is broadcast below.
+# 1 / HOT_SHARE keys can qualify, which bounds everything derived from them.
 HOT_SHARE = 1e-4
 
 
-def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding more than ``share`` of ``fact``'s rows (at most 1/share of them).
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Keys holding more than ``share`` of ``fact``'s rows: at most 1/share values.
 
-    Counting is a partial aggregate on the key column alone, so the hot key
-    is combined map-side before the shuffle.
+    Counting is a partial aggregate on the key column alone, so a hot key is
+    combined map-side before the shuffle; only the qualifying keys, a list of
+    proven-bounded size, reach the driver.
     """
     counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
-    return counts.where(F.col("_n") > total * F.lit(share)).select(key)
+    return [r[0] for r in counts.where(F.col("_n") > total * F.lit(share)).select(key).collect()]
 
 
 def join_with_hot_keys(fact: DataFrame, dim: DataFrame, key: str,
                        share: float = HOT_SHARE) -> DataFrame:
     """Inner join ``fact`` to ``dim`` (unique ``key``) without a straggler task.
 
-    Rows of hot keys are joined map-side against the matching dimension rows,
-    which number at most 1/share, so that broadcast has a proven bound.  The
-    remaining rows take the ordinary shuffle join that the planner (and
-    adaptive execution) chooses.
+    Rows of hot keys are joined map-side against their dimension rows (at most
+    1/share of them, so that broadcast is bounded); the remaining rows take the
+    ordinary shuffle join that the planner and adaptive execution choose.
     """
-    hot = F.broadcast(hot_keys(fact, key, share))
-    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
-    hot_part = fact.join(hot, key, "left_semi").join(hot_dim, key)
-    cold_part = fact.join(hot, key, "left_anti").join(dim, key)
+    hot = hot_keys(fact, key, share)
+    if not hot:
+        return fact.join(dim, key)
+    is_hot = F.col(key).isin(hot)
+    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key)
+    cold_part = fact.where(~is_hot).join(dim.where(~is_hot), key)
     return hot_part.unionByName(cold_part)
