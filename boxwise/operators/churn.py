@@ -104,6 +104,67 @@ def churn_training_table(orders: DataFrame, lookup: DataFrame, cutoff: int = 25,
                         (~F.col("reordered")).cast("int").alias("churned"))
 
 
+def trailing_window(orders: DataFrame, cutoff: int, weeks: int) -> DataFrame:
+    """Order rows with week in (cutoff - weeks, cutoff]."""
+    return orders.where(_week_between(cutoff - weeks + 1, cutoff))
+
+
+def horizon_window(orders: DataFrame, cutoff: int, horizon: int) -> DataFrame:
+    """Order rows with week in (cutoff, cutoff + horizon]."""
+    return orders.where(_week_between(cutoff + 1, cutoff + horizon))
+
+
+def active_history(orders: DataFrame, cutoff: int = 25,
+                   active_weeks: int = ACTIVE_WEEKS) -> DataFrame:
+    """All rows up to the cutoff of the customers active at the cutoff."""
+    return history_as_of(orders, cutoff).join(
+        active_customers(orders, cutoff, active_weeks), "customer_id", "left_semi")
+
+
+def with_late_flag(orders: DataFrame) -> DataFrame:
+    """Add ``late``: 1 when the box was not delivered on time, 0 when it was."""
+    return orders.withColumn("late", (~F.col("delivered_on_time")).cast("int"))
+
+
+def _feature(orders: DataFrame, lookup: DataFrame | None, cutoff: int, name: str) -> DataFrame:
+    lk = lookup if lookup is not None else orders.sparkSession.createDataFrame(
+        [], "customer_id bigint, signup_week int")
+    return churn_features(orders, lk, cutoff).select("customer_id", name)
+
+
+def feature_recency(orders: DataFrame, cutoff: int = 25) -> DataFrame:
+    """weeks_since_last_order per active customer."""
+    return _feature(orders, None, cutoff, "weeks_since_last_order")
+
+
+def feature_frequency(orders: DataFrame, cutoff: int = 25) -> DataFrame:
+    """orders_last_8w per active customer (repeats included)."""
+    return _feature(orders, None, cutoff, "orders_last_8w")
+
+
+def feature_late_deliveries(orders: DataFrame, cutoff: int = 25) -> DataFrame:
+    """late_last_8w per active customer."""
+    return _feature(orders, None, cutoff, "late_last_8w")
+
+
+def feature_tenure(orders: DataFrame, lookup: DataFrame, cutoff: int = 25) -> DataFrame:
+    """tenure_weeks per active customer (0 without a lookup row or signup week)."""
+    return _feature(orders, lookup, cutoff, "tenure_weeks")
+
+
+def feature_avg_meals(orders: DataFrame, cutoff: int = 25) -> DataFrame:
+    """avg_meals per active customer over all rows up to the cutoff."""
+    return _feature(orders, None, cutoff, "avg_meals")
+
+
+def attach_features(base: DataFrame, *tables: DataFrame, fill: float | None = 0) -> DataFrame:
+    """Left-join feature tables to a key table; base rows stay, extra keys drop."""
+    out = base
+    for t in tables:
+        out = out.join(t, "customer_id", "left")
+    return out.na.fill(fill) if fill is not None else out
+
+
 def churn_summary(labels: DataFrame) -> DataFrame:
     """``active_customers`` and ``churn_rate`` (NULL without active customers)."""
     return labels.agg(F.count(F.lit(1)).alias("active_customers"),

@@ -34,6 +34,11 @@ def reorder_outcome(orders: DataFrame, lookup: DataFrame, cutoff: int = 25,
                     F.col("reordered").cast("int").alias("reordered")))
 
 
+def select_arm(cohort: DataFrame, treated: bool) -> DataFrame:
+    """The treated (``got_discount`` true) or control (false) part of a cohort."""
+    return cohort.where(F.col("got_discount") == F.lit(treated))
+
+
 def arm_summary(outcomes: DataFrame) -> DataFrame:
     """Reorder rate and size of each arm that has customers."""
     return (outcomes.where(F.col("got_discount").isNotNull())

@@ -25,6 +25,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from boxwise.functions.display import effect_label
 from boxwise.functions.ordering import global_row_number, hash_key
 from boxwise.schemas import FEATURES
 
@@ -209,7 +210,7 @@ def model_weights(fit: LogisticFit, spark: SparkSession) -> DataFrame:
     return coef.select(
         F.col("term").alias("feature"), "weight",
         F.row_number().over(order).alias("rank"),
-        F.when(F.col("weight") > 0, F.lit("raises")).otherwise(F.lit("lowers")).alias("effect"))
+        effect_label(F.col("weight")).alias("effect"))
 
 
 def top_at_risk(scored: DataFrame, k: int = 10) -> DataFrame:

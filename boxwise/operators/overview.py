@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from boxwise.functions.display import nok_text, percent_text, thousands
 from boxwise.functions.joins import join_with_hot_keys
 from boxwise.schemas import ORDER_COLUMNS, SUBSCRIBER_COLUMNS
 
@@ -103,10 +104,10 @@ def overview_report(subscribers: DataFrame, orders: DataFrame) -> DataFrame:
     row = kpis.select(customers.scalar().alias("total_customers"), "*")
     return row.select(
         "total_customers", "total_orders", "total_revenue_nok", "on_time_rate",
-        F.format_number("total_customers", 0).alias("customers_text"),
-        F.format_number("total_orders", 0).alias("orders_text"),
-        F.concat(F.format_number("total_revenue_nok", 0), F.lit(" NOK")).alias("revenue_text"),
-        F.concat(F.format_number(F.col("on_time_rate") * 100, 1), F.lit("%")).alias("on_time_text"))
+        thousands(F.col("total_customers")).alias("customers_text"),
+        thousands(F.col("total_orders")).alias("orders_text"),
+        nok_text(F.col("total_revenue_nok")).alias("revenue_text"),
+        percent_text(F.col("on_time_rate")).alias("on_time_text"))
 
 
 # Reference SQL (DuckDB) for the overview queries; tests compare with them.

@@ -33,6 +33,18 @@ def load_sources(spark: SparkSession, folder: str) -> Sources:
     return Sources(**{name: read_source(spark, folder, name) for name in SOURCE_SCHEMAS})
 
 
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """CSV files with a header; declared ``schema`` when given, else inferred types."""
+    reader = spark.read.option("header", True)
+    return reader.schema(schema).csv(path) if schema is not None else \
+        reader.option("inferSchema", True).csv(path)
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table by name."""
+    return spark.table(name)
+
+
 def register_views(spark: SparkSession, **tables: DataFrame) -> None:
     """Make DataFrames visible to SQL under the given names."""
     for name, df in tables.items():
