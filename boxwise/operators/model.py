@@ -80,6 +80,13 @@ class LogisticFit:
     def probability(self, prefix: str = Z_PREFIX) -> Column:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit(prefix)))
 
+    @classmethod
+    def from_coefficients(cls, coef: DataFrame) -> "LogisticFit":
+        """Rebuild a fit from its stored ``term``/``weight`` rows (six numbers)."""
+        rows = {r.term: r.weight for r in coef.collect()}
+        features = tuple(t for t in FEATURES if t in rows)
+        return cls(features, tuple(rows[t] for t in features), rows["intercept"], 0)
+
     def coefficients(self, spark: SparkSession) -> DataFrame:
         rows = [(n, float(w)) for n, w in zip(self.features, self.weights)]
         rows.append(("intercept", float(self.intercept)))

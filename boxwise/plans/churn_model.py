@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from boxwise.operators import churn, model
 from boxwise.schemas import FEATURES
 from boxwise.session import run_folder
-from boxwise.sources.store import materialize, source_tag
+from boxwise.sources.store import is_complete, materialize, source_tag
 
 
 def model_folder(spark: SparkSession, source: str, cutoff: int, horizon: int) -> str:
@@ -53,8 +53,14 @@ def prepare(spark: SparkSession, orders: DataFrame, lookup: DataFrame, source: s
 
 def run(spark: SparkSession, orders: DataFrame, lookup: DataFrame, source: str,
         cutoff: int = 25, horizon: int = 6) -> ChurnModelRun:
+    """Prepare the rows and fit the model; both are stored and reused by later jobs."""
     prepared = prepare(spark, orders, lookup, source, cutoff, horizon)
-    fit = model.fit_logistic(prepared.where(~F.col("is_test")))
+    path = model_folder(spark, source, cutoff, horizon) + "/coefficients"
+    if is_complete(spark, path):
+        fit = model.LogisticFit.from_coefficients(spark.read.parquet(path))
+    else:
+        fit = model.fit_logistic(prepared.where(~F.col("is_test")))
+        fit.coefficients(spark).coalesce(1).write.mode("overwrite").parquet(path)
     return ChurnModelRun(prepared, fit)
 
 
