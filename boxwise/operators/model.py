@@ -6,8 +6,8 @@
   ``'split:<seed>:<customer_id>'`` then by id; rank r of s is a test row when
   100 r <= test_percent * s + 50 (30% rounded half up by default).
 * ``fit_logistic``: the unique minimiser of summed log-loss plus half the
-  squared weights, intercept unpenalised.  Spark ML averages the loss, so the
-  same optimum is ``regParam = 1 / n_train`` without internal standardisation.
+  squared weights, intercept unpenalised, by Newton's method with one Spark
+  aggregate per iteration.
 * Scores are a plain column expression of the fitted coefficients, so scoring
   stays in whole-stage code generation.
 * ``exact_auc`` is a rank-sum statistic over exact global ranks; tied scores
@@ -21,8 +21,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from boxwise.functions.display import effect_label
@@ -94,13 +92,14 @@ class LogisticFit:
 
 
 def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str = "churned",
-                 prefix: str = Z_PREFIX, tol: float = 1e-6, max_iter: int = 200,
-                 newton_steps: int = 3) -> LogisticFit:
+                 prefix: str = Z_PREFIX, tol: float = 1e-12, max_iter: int = 50) -> LogisticFit:
     """L2-penalised logistic regression (penalty 1/2 |w|^2 on the summed loss).
 
-    Spark ML's L-BFGS fit to a moderate tolerance is polished by
-    ``newton_steps`` exact Newton steps; convergence is quadratic from there,
-    so the weights reach the optimum at double precision.
+    Newton's method from zero: every iteration is one Spark aggregate that
+    returns the loss, the gradient and the (k+1)x(k+1) Hessian; the driver
+    solves the small system.  With a handful of features this converges in
+    a few passes over the data, far fewer than a first-order solver needs.
+    A step that raises the loss is halved.
     """
     counts = {r[label]: r["n"] for r in
               train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -109,36 +108,44 @@ def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str =
             raise ModelFitError(
                 f"class {cls} has {counts.get(cls, 0)} training rows; at least 2 are needed")
     n_train = sum(counts.values())
-    cols = [prefix + f for f in features]
-    assembled = VectorAssembler(inputCols=cols, outputCol="_x").transform(
-        train.select(*cols, F.col(label).cast("double").alias("_y")))
-    lr = LogisticRegression(featuresCol="_x", labelCol="_y", regParam=1.0 / n_train,
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            tol=tol, maxIter=max_iter)
-    model = lr.fit(assembled)
-    fit = LogisticFit(tuple(features), tuple(float(w) for w in model.coefficients.toArray()),
-                      float(model.intercept), n_train)
-    for _ in range(newton_steps):
-        fit = _newton_step(train, fit, label, prefix)
-    return fit
-
-
-def _newton_step(train: DataFrame, fit: LogisticFit, label: str, prefix: str) -> LogisticFit:
-    """One exact Newton step on the penalised objective, as a single aggregate.
-
-    The gradient and the (k+1)x(k+1) Hessian are sums over rows; only those
-    few numbers reach the driver, which solves the small linear system.
-    """
+    k = len(features) + 1
+    w = np.zeros(k)
+    best_w, best_loss = None, None
+    # The iterations re-read only these columns; keep them cached meanwhile.
+    rows = train.select(*[prefix + f for f in features],
+                        F.col(label).cast("double").alias(label)).persist()
+    try:
+        for _ in range(max_iter):
+            fit = LogisticFit(tuple(features), tuple(float(v) for v in w[:-1]),
+                              float(w[-1]), n_train)
+            loss, grad, hess = _loss_gradient_hessian(rows, fit, label, prefix)
+            if best_loss is not None and loss > best_loss * (1 + 1e-15) + 1e-300:
+                w = (w + best_w) / 2.0
+                continue
+            best_w, best_loss = w, loss
+            step = np.linalg.solve(hess, grad)
+            w = w - step
+            if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(w))):
+                break
+    finally:
+        rows.unpersist()
+    return LogisticFit(tuple(features), tuple(float(v) for v in w[:-1]), float(w[-1]), n_train)
+
+
+def _loss_gradient_hessian(train: DataFrame, fit: LogisticFit, label: str, prefix: str):
+    """Penalised loss, gradient and Hessian at ``fit``, from one aggregate."""
     xs = [F.col(prefix + f) for f in fit.features] + [F.lit(1.0)]
     k = len(xs)
-    p = fit.probability(prefix)
-    y = F.col(label).cast("double")
+    m = fit.logit(prefix)
     rows = train.select(*[x.alias(f"_x{i}") for i, x in enumerate(xs)],
-                        p.alias("_p"), y.alias("_y"))
+                        m.alias("_m"), F.col(label).cast("double").alias("_y"))
+    mcol, y = F.col("_m"), F.col("_y")
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-mcol))
+    softplus = F.log1p(F.exp(-F.abs(mcol))) + F.greatest(mcol, F.lit(0.0))
     xcol = [F.col(f"_x{i}") for i in range(k)]
-    pw = F.col("_p") * (1.0 - F.col("_p"))
-    aggs = [F.sum((F.col("_p") - F.col("_y")) * xcol[i]).alias(f"g{i}") for i in range(k)]
-    aggs += [F.sum(pw * xcol[i] * xcol[j]).alias(f"h{i}_{j}")
+    aggs = [F.sum(softplus - y * mcol).alias("loss")]
+    aggs += [F.sum((p - y) * xcol[i]).alias(f"g{i}") for i in range(k)]
+    aggs += [F.sum(p * (1.0 - p) * xcol[i] * xcol[j]).alias(f"h{i}_{j}")
              for i in range(k) for j in range(i, k)]
     r = rows.agg(*aggs).first()
     w = np.array(list(fit.weights) + [fit.intercept])
@@ -147,10 +154,10 @@ def _newton_step(train: DataFrame, fit: LogisticFit, label: str, prefix: str) ->
     for i in range(k):
         for j in range(i, k):
             hess[i, j] = hess[j, i] = r[f"h{i}_{j}"]
+    loss = r["loss"] + 0.5 * float(np.dot(w[:-1], w[:-1]))
     grad[:-1] += w[:-1]
     hess[np.arange(k - 1), np.arange(k - 1)] += 1.0
-    w = w - np.linalg.solve(hess, grad)
-    return LogisticFit(fit.features, tuple(float(v) for v in w[:-1]), float(w[-1]), fit.n_train)
+    return loss, grad, hess
 
 
 def score(df: DataFrame, fit: LogisticFit, prefix: str = Z_PREFIX) -> DataFrame:
