@@ -1,7 +1,9 @@
 """A repeatable sample of exactly n customers, and the orders that belong to it.
 
 Customers are ordered by the MD5 of ``'sample:<seed>:<customer_id>'`` and then
-by id; the first n are the sample.  The order depends only on the ids, so the
+by id; the first n are the sample.  Because MD5 keys are uniform, only ids
+whose key falls in a small leading share of the key range are ever
+de-duplicated and sorted (see ``_candidates``).  The order depends only on the ids, so the
 sample is the same whatever the row order or partitioning, and a larger n
 always contains a smaller one.
 """
@@ -18,13 +20,39 @@ from boxwise.operators.overview import order_kpis
 TOP_N_LIMIT = 100_000
 
 
+PREFIX_HEX = 12
+
+
+def _candidates(subscribers: DataFrame, n: int, seed: int) -> DataFrame:
+    """Distinct ids whose key falls below a threshold holding at least ``n`` of them.
+
+    MD5 keys are uniform, so the n smallest keys lie below about n/N of the
+    key range.  The threshold starts from an HLL estimate of N with a margin
+    and doubles until at least n distinct ids fall below it; every id below
+    the threshold is kept, so the n smallest keys are always among them.
+    Rows are filtered before de-duplication, so only the candidates shuffle.
+    """
+    present = subscribers.where(F.col("customer_id").isNotNull())
+    keyed = present.select("customer_id",
+                           hash_key("sample", seed, F.col("customer_id")).alias("_key"))
+    estimate = present.agg(F.approx_count_distinct("customer_id")).first()[0] or 0
+    span = 16 ** PREFIX_HEX
+    share = (1.5 * n + 64) / estimate if estimate else 1.0
+    while share < 1.0:
+        limit = format(int(share * span), f"0{PREFIX_HEX}x")
+        cand = keyed.where(F.substring("_key", 1, PREFIX_HEX) <= F.lit(limit)).distinct()
+        if cand.count() >= n:
+            return cand
+        share *= 2
+    return keyed.distinct()
+
+
 def sample_customers(subscribers: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, customers)`` distinct customer_ids, without replacement."""
-    ids = subscribers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    keyed = ids.withColumn("_key", hash_key("sample", seed, F.col("customer_id")))
+    cand = _candidates(subscribers, n, seed)
     if n <= TOP_N_LIMIT:
-        return keyed.orderBy("_key", "customer_id").limit(n).select("customer_id")
-    ranked = global_row_number(keyed, [F.col("_key"), F.col("customer_id")], "_rank")
+        return cand.orderBy("_key", "customer_id").limit(n).select("customer_id")
+    ranked = global_row_number(cand, [F.col("_key"), F.col("customer_id")], "_rank")
     return ranked.where(F.col("_rank") <= n).select("customer_id")
 
 
