@@ -1,4 +1,4 @@
-"""A nine-customer fixture whose expected values are worked out by hand.
+"""A nine-customer fixture, invented for the test, with expected values worked out by hand.
 
 Cutoff 25, horizon 6: active weeks 20..25, lookback 18..25, horizon 26..31.
 Customer 1: week 18 is in the lookback, week 17 is not but counts in avg_meals.

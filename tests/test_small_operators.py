@@ -11,6 +11,7 @@ from boxwise.operators import churn, experiment, views
 from boxwise.schemas import BOX_ORDERS
 from boxwise.sources.tables import read_csv
 
+# Order rows invented for the test (one with an unknown delivery flag).
 ROWS = [(1, 1, 17, 5, 500.0, False), (2, 1, 18, 3, 300.0, False), (3, 2, 20, 4, 400.0, True),
         (4, 1, 25, 3, 300.0, True), (5, 3, 19, 5, 500.0, None), (6, 2, 26, 4, 400.0, True)]
 

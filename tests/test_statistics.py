@@ -13,6 +13,7 @@ from boxwise.operators import experiment, model
 
 
 def _outcomes(spark, treated, control):
+    """Invented experiment outcomes: (reorders, customers) per arm."""
     rows = ([(i, True, int(i < treated[0])) for i in range(treated[1])]
             + [(1000 + i, False, int(i < control[0])) for i in range(control[1])])
     return spark.createDataFrame(rows, "customer_id long, got_discount boolean, reordered int")
