@@ -1,26 +1,50 @@
 """Canonical spellings for free-text subscriber attributes.
 
 Trimming, case mapping and word capitalisation are built-in column
-functions.  Unicode NFC composition has no Spark built-in, so it is the one
-small Arrow-batched pandas UDF; callers apply it to as few rows as the job
-allows (for grouped reports, after aggregation to distinct values).
+functions.  Unicode NFC composition has no Spark built-in; it calls ICU's
+normaliser (bundled with Spark for collations) through ``reflect``, so it
+runs in the JVM next to the other expressions.  Where ICU is missing from
+the classpath an Arrow-batched pandas UDF does the same.
 """
 
 from __future__ import annotations
 
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.sql import Column, functions as F, types as T
 
 # Outer white space: ASCII white space and Unicode separators.
 _OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 
+ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+_ICU: dict[str, bool] = {}
+
+
 @F.pandas_udf(T.StringType())
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC form of each string (NULL stays NULL)."""
+def _nfc_pandas(values: pd.Series) -> pd.Series:
     return values.str.normalize("NFC")
 
 
+def _icu_available() -> bool:
+    if "ok" not in _ICU:
+        try:
+            jvm = SparkContext._active_spark_context._jvm
+            jvm.java.lang.Class.forName(ICU_NORMALIZER)
+            _ICU["ok"] = True
+        except Exception:
+            _ICU["ok"] = False
+    return _ICU["ok"]
+
+
+def nfc(col: Column) -> Column:
+    """Unicode NFC form of each string (NULL stays NULL)."""
+    if _icu_available():
+        composed = F.reflect(F.lit(ICU_NORMALIZER), F.lit("compose"), col, F.lit(False))
+        return F.when(col.isNotNull(), composed)
+    return _nfc_pandas(col)
+
+
 def trim_space(col: Column) -> Column:
     return F.regexp_replace(col, _OUTER_SPACE, "")
 

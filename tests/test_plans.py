@@ -14,7 +14,8 @@ JVM_ONLY = ["order_kpis", "revenue_by_brand", "revenue_by_region", "churn_featur
             "churn_training_table", "churn_summary", "two_proportion_ztest",
             "demand_forecast_report", "churn_sensitivity", "experiment_sensitivity",
             "ingest_order_feed", "clean_box_orders", "validate_tables", "cohort_retention",
-            "subscriber_flow", "reorder_drivers", "late_rate_by_region"]
+            "subscriber_flow", "reorder_drivers", "late_rate_by_region", "with_country",
+            "normalize_subscriber_text", "revenue_by_country"]
 
 
 def _plan(df) -> str:

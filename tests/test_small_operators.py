@@ -76,3 +76,18 @@ def test_read_csv_declared_and_inferred(spark, scratch):
     assert dict(inferred.dtypes) == {"customer_id": "int", "in_experiment": "boolean"}
     declared = read_csv(spark, path, "customer_id long, in_experiment boolean")
     assert [tuple(r) for r in declared.collect()] == [(1, True), (2, False)]
+
+
+def test_nfc_paths_agree(spark):
+    import unicodedata
+
+    from boxwise.functions.text import _nfc_pandas, canonical_region, nfc
+    # Decomposed and composed spellings, invented for the test.
+    vals = ["Älvhamn", "Älvhamn", "Sörstrand", None, "", "éé", "x"]
+    df = spark.createDataFrame([(v,) for v in vals], "s string")
+    rows = df.select(nfc(F.col("s")).alias("a"), _nfc_pandas(F.col("s")).alias("b"),
+                     canonical_region(F.col("s")).alias("c")).collect()
+    want = [None if v is None else unicodedata.normalize("NFC", v) for v in vals]
+    assert [r.a for r in rows] == want
+    assert [r.b for r in rows] == want
+    assert [r.c for r in rows][:3] == ["Älvhamn", "Älvhamn", "Sörstrand"]
