@@ -23,52 +23,51 @@ def _any_null(df: DataFrame):
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns])
 
 
+def _as_rules(row: DataFrame) -> DataFrame:
+    """Turn a one-row aggregate into (rule, violations) rows, one per column."""
+    pairs = ", ".join(f"'{c}', `{c}`" for c in row.columns)
+    return row.selectExpr(f"stack({len(row.columns)}, {pairs}) AS (rule, violations)")
+
+
 def validate_tables(subscribers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Nine rows: ``rule`` and ``violations`` (0 when the rule holds)."""
+    """Nine rows: ``rule`` and ``violations`` (0 when the rule holds).
+
+    Each aggregate below is computed once and emits its rules as rows; the
+    per-(customer, week, meals) counts feed three of them through one shared
+    exchange.
+    """
     subs = subscribers.agg(
-        F.count(F.when(_any_null(subscribers), 1)).alias("s_nulls"),
+        F.count(F.when(_any_null(subscribers), 1)).alias("no_nulls"),
         (F.count(F.lit(1)) - F.count_distinct("customer_id")).alias("unique_customer_id"),
         F.count(F.when((F.col("got_discount") == F.lit(True))
                        & ~F.coalesce(F.col("in_experiment"), F.lit(False)), 1))
         .alias("discount_implies_enrolled"))
     ords = orders.agg(
-        F.count(F.when(_any_null(orders), 1)).alias("o_nulls"),
+        F.count(F.when(_any_null(orders), 1)).alias("no_nulls"),
         (F.count(F.lit(1)) - F.count_distinct("order_id")).alias("unique_order_id"))
 
     per_cwm = orders.groupBy("customer_id", "week", "n_meals").agg(F.count(F.lit(1)).alias("n"))
     keys = subscriber_keys(subscribers).select(
         "customer_id", F.lit(True).alias("_known"), "signup_week", "plan_meals")
-    joined = per_cwm.join(keys, "customer_id", "left")
-    linked = joined.agg(
-        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("n"))), F.lit(0))
-        .alias("order_has_customer"),
-        F.coalesce(F.sum(F.when(F.col("week") < F.col("signup_week"), F.col("n"))), F.lit(0))
+    linked = per_cwm.join(keys, "customer_id", "left").agg(
+        F.sum(F.when(F.col("_known").isNull(), F.col("n"))).alias("order_has_customer"),
+        F.sum(F.when(F.col("week") < F.col("signup_week"), F.col("n")))
         .alias("order_not_before_signup"),
-        F.coalesce(F.sum(F.when(F.col("n_meals") != F.col("plan_meals"), F.col("n"))), F.lit(0))
+        F.sum(F.when(F.col("n_meals") != F.col("plan_meals"), F.col("n")))
         .alias("meals_match_plan"))
 
     per_cw = (per_cwm.where(F.col("customer_id").isNotNull() & F.col("week").isNotNull())
               .groupBy("customer_id", "week").agg(F.sum("n").alias("n")))
-    repeats = per_cw.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("one_order_per_week"))
-    spans = per_cw.groupBy("customer_id").agg(
-        (F.max("week") - F.min("week") + 1 != F.count(F.lit(1))).alias("_gap"))
-    gaps = spans.agg(F.count(F.when(F.col("_gap"), 1)).alias("no_week_gaps"))
-
-    value = {
-        "no_nulls": subs.select("s_nulls").scalar() + ords.select("o_nulls").scalar(),
-        "unique_customer_id": subs.select("unique_customer_id").scalar(),
-        "unique_order_id": ords.select("unique_order_id").scalar(),
-        "order_has_customer": linked.select("order_has_customer").scalar(),
-        "discount_implies_enrolled": subs.select("discount_implies_enrolled").scalar(),
-        "order_not_before_signup": linked.select("order_not_before_signup").scalar(),
-        "one_order_per_week": repeats.select("one_order_per_week").scalar(),
-        "meals_match_plan": linked.select("meals_match_plan").scalar(),
-        "no_week_gaps": gaps.select("no_week_gaps").scalar(),
-    }
-    one = subscribers.sparkSession.range(1)
-    return reduce(DataFrame.unionByName,
-                  [one.select(F.lit(r).alias("rule"), value[r].cast("bigint").alias("violations"))
-                   for r in RULES])
+    repeats = per_cw.agg(F.sum(F.col("n") - 1).alias("one_order_per_week"))
+    gaps = (per_cw.groupBy("customer_id")
+            .agg((F.max("week") - F.min("week") + 1 != F.count(F.lit(1))).alias("_gap"))
+            .agg(F.count(F.when(F.col("_gap"), 1)).alias("no_week_gaps")))
+
+    parts = [_as_rules(df.select(*[F.col(c).cast("bigint") for c in df.columns]))
+             for df in (subs, ords, linked, repeats, gaps)]
+    # Global aggregates always return one row, so every rule is present.
+    return reduce(DataFrame.unionByName, parts).groupBy("rule").agg(
+        F.coalesce(F.sum("violations"), F.lit(0)).cast("bigint").alias("violations"))
 
 
 # Reference SQL (DuckDB).
