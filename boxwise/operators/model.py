@@ -10,9 +10,10 @@
   aggregate per iteration.
 * Scores are a plain column expression of the fitted coefficients, so scoring
   stays in whole-stage code generation.
-* ``exact_auc`` is a rank-sum statistic over exact global ranks; tied scores
-  share their mean rank (a tie counts one half).  ``binned_auc`` groups scores
-  into equal-width bins over the observed range: one small aggregate.
+* ``exact_auc`` counts, for each churned row, the non-churned rows scoring
+  lower (a tie counts one half) from per-score counts and bucket offsets.
+  ``binned_auc`` groups scores into equal-width bins over the observed range:
+  one small aggregate.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from boxwise.functions.display import effect_label
-from boxwise.functions.ordering import global_row_number, hash_key
+from boxwise.functions.ordering import hash_key
 from boxwise.schemas import FEATURES
 
 Z_PREFIX = "z_"
@@ -44,16 +45,31 @@ def standardize(df: DataFrame, cols: list[str] = FEATURES, prefix: str = Z_PREFI
     return df.select("*", *zs)
 
 
+SPLIT_BUCKET_HEX = 4
+AUC_BUCKETS = 1 << 16
+
+
 def stratified_split(df: DataFrame, label: str = "churned", key: str = "customer_id",
                      test_percent: int = 30, seed: int = 42) -> DataFrame:
-    """Add ``is_test`` so each class puts ``test_percent``% (half up) in the test part."""
-    keyed = df.select(key, label, hash_key("split", seed, F.col(key)).alias("_h"))
-    ranked = global_row_number(keyed, [F.col(label), F.col("_h"), F.col(key)], "_r")
-    classes = ranked.groupBy(label).agg(F.min("_r").alias("_start"),
-                                        F.count(F.lit(1)).alias("_size"))
-    # One row per class value: a bounded broadcast.
-    marked = ranked.join(F.broadcast(classes), label).select(
-        key, ((F.col("_r") - F.col("_start") + 1) * 100
+    """Add ``is_test`` so each class puts ``test_percent``% (half up) in the test part.
+
+    The rank of a row within its class is its rank inside its hash bucket
+    (the first hex digits of its key, 65,536 uniform buckets) plus the rows
+    of its class in earlier buckets.  Bucket counts form a table of at most
+    2 x 65,536 rows, whose running sums are broadcast back.
+    """
+    keyed = df.select(key, label, hash_key("split", seed, F.col(key)).alias("_h")) \
+        .withColumn("_b", F.substring("_h", 1, SPLIT_BUCKET_HEX))
+    counts = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        label, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy(label)).alias("_size"))
+    inside = Window.partitionBy(label, "_b").orderBy("_h", key)
+    ranked = (keyed.withColumn("_r", F.row_number().over(inside))
+              .join(F.broadcast(offsets), [label, "_b"]))
+    marked = ranked.select(
+        key, ((F.col("_before") + F.col("_r")) * 100
               <= F.col("_size") * test_percent + 50).alias("is_test"))
     return df.join(marked, key)
 
@@ -133,21 +149,32 @@ def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str =
 
 
 def _loss_gradient_hessian(train: DataFrame, fit: LogisticFit, label: str, prefix: str):
-    """Penalised loss, gradient and Hessian at ``fit``, from one aggregate."""
+    """Penalised loss, gradient and Hessian at ``fit``, from one aggregate.
+
+    The per-row probability, residual, curvature weight and loss are computed
+    once in a projection; the aggregate then only sums their products with
+    the features.
+    """
     xs = [F.col(prefix + f) for f in fit.features] + [F.lit(1.0)]
     k = len(xs)
     m = fit.logit(prefix)
-    rows = train.select(*[x.alias(f"_x{i}") for i, x in enumerate(xs)],
-                        m.alias("_m"), F.col(label).cast("double").alias("_y"))
-    mcol, y = F.col("_m"), F.col("_y")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-mcol))
-    softplus = F.log1p(F.exp(-F.abs(mcol))) + F.greatest(mcol, F.lit(0.0))
+    y = F.col(label).cast("double")
+    terms = train.select(*[x.alias(f"_x{i}") for i, x in enumerate(xs)],
+                         m.alias("_m"), y.alias("_y")).select(
+        *[f"_x{i}" for i in range(k)],
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m")))).alias("_p"),
+        (F.log1p(F.exp(-F.abs(F.col("_m")))) + F.greatest(F.col("_m"), F.lit(0.0))
+         - F.col("_y") * F.col("_m")).alias("_loss"),
+        "_y").select(
+        *[f"_x{i}" for i in range(k)], "_loss",
+        (F.col("_p") - F.col("_y")).alias("_r"),
+        (F.col("_p") * (1.0 - F.col("_p"))).alias("_w"))
     xcol = [F.col(f"_x{i}") for i in range(k)]
-    aggs = [F.sum(softplus - y * mcol).alias("loss")]
-    aggs += [F.sum((p - y) * xcol[i]).alias(f"g{i}") for i in range(k)]
-    aggs += [F.sum(p * (1.0 - p) * xcol[i] * xcol[j]).alias(f"h{i}_{j}")
+    aggs = [F.sum("_loss").alias("loss")]
+    aggs += [F.sum(F.col("_r") * xcol[i]).alias(f"g{i}") for i in range(k)]
+    aggs += [F.sum(F.col("_w") * xcol[i] * xcol[j]).alias(f"h{i}_{j}")
              for i in range(k) for j in range(i, k)]
-    r = rows.agg(*aggs).first()
+    r = terms.agg(*aggs).first()
     w = np.array(list(fit.weights) + [fit.intercept])
     grad = np.array([r[f"g{i}"] for i in range(k)])
     hess = np.zeros((k, k))
@@ -168,21 +195,39 @@ def score(df: DataFrame, fit: LogisticFit, prefix: str = Z_PREFIX) -> DataFrame:
 
 
 def exact_auc(scored: DataFrame, label: str = "churned", score_col: str = "churn_risk") -> DataFrame:
-    """One row: n_test, n_churned and the exact ROC AUC (NULL if a class is missing)."""
+    """One row: n_test, n_churned and the exact ROC AUC (NULL if a class is missing).
+
+    AUC = sum over churned rows of (non-churned rows scoring lower + half of
+    those scoring the same) / (churned x non-churned).  Rows are first
+    grouped by exact score, so ties collapse map-side.  The distinct scores
+    are bucketed over their observed range; the non-churned count below a
+    score is the count in earlier buckets (a table of at most 65,536 rows)
+    plus a running sum inside its bucket.
+    """
     rows = scored.select(F.col(label).cast("long").alias("_y"), F.col(score_col).alias("_s"))
-    ranked = global_row_number(rows, [F.col("_s")], "_r")
-    groups = ranked.groupBy("_s").agg(
-        F.min("_r").alias("_lo"), F.max("_r").alias("_hi"),
-        F.sum("_y").alias("_pos"), F.count(F.lit(1)).alias("_n"))
-    totals = groups.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("n_test"),
+    per_score = rows.groupBy("_s").agg(F.sum("_y").alias("_pos"),
+                                       F.sum(1 - F.col("_y")).alias("_neg"))
+    bounds = per_score.agg(F.min("_s").alias("lo"), F.max("_s").alias("hi"))
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    width = F.when(hi > lo, (hi - lo) / AUC_BUCKETS)
+    bucket = F.coalesce(F.least(F.floor((F.col("_s") - lo) / width), F.lit(AUC_BUCKETS - 1)),
+                        F.lit(0))
+    bucketed = per_score.withColumn("_b", bucket)
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # At most AUC_BUCKETS rows: the ordered window over them is bounded.
+    offsets = (bucketed.groupBy("_b").agg(F.sum("_neg").alias("_bneg"))
+               .select("_b", F.coalesce(F.sum("_bneg").over(earlier), F.lit(0)).alias("_off")))
+    inside = Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    below = (bucketed.withColumn("_in", F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
+             .join(offsets, "_b"))
+    totals = below.agg(
+        F.coalesce(F.sum(F.col("_pos") + F.col("_neg")), F.lit(0)).alias("n_test"),
         F.coalesce(F.sum("_pos"), F.lit(0)).alias("n_churned"),
-        F.sum(F.col("_pos") * (F.col("_lo") + F.col("_hi")) / 2.0).alias("_rank_sum"))
+        F.sum(F.col("_pos") * (F.col("_off") + F.col("_in") + F.col("_neg") / 2.0))
+        .alias("_wins"))
     p, n = F.col("n_churned"), F.col("n_test") - F.col("n_churned")
-    auc = F.when((p > 0) & (n > 0),
-                 (F.col("_rank_sum") - p * (p + 1) / 2.0) / (p * n))
     return totals.select(F.col("n_test").cast("bigint"), F.col("n_churned").cast("bigint"),
-                         auc.alias("auc"))
+                         F.when((p > 0) & (n > 0), F.col("_wins") / (p * n)).alias("auc"))
 
 
 def binned_auc(scored: DataFrame, label: str = "churned", score_col: str = "churn_risk",

@@ -88,17 +88,16 @@ def churn_model_report(spark: SparkSession, orders: DataFrame, lookup: DataFrame
                                        "late_last_8w"), folder + "/risk_scores")
     model.top_at_risk(scores).write.mode("overwrite").parquet(folder + "/top_at_risk")
     test = scores.where(F.col("is_test"))
-    summary = churn.churn_summary(scores.select("churned"))
-    sizes = scores.agg(F.count(F.when(~F.col("is_test"), 1)).alias("n_train"),
-                       F.count(F.when(F.col("is_test"), 1)).alias("n_test"))
+    summary = scores.agg(F.count(F.lit(1)).alias("active_customers"),
+                         F.avg("churned").alias("churn_rate"),
+                         F.count(F.when(~F.col("is_test"), 1)).alias("n_train"),
+                         F.count(F.when(F.col("is_test"), 1)).alias("n_test"),
+                         F.avg(F.when(F.col("is_test"),
+                                      (F.col("prediction") == F.col("churned")).cast("int")))
+                         .alias("accuracy"))
     auc = model.exact_auc(test).select("auc")
-    acc = model.accuracy(test).select("accuracy")
-    return summary.select(
-        "active_customers", "churn_rate",
-        sizes.select("n_train").scalar().alias("n_train"),
-        sizes.select("n_test").scalar().alias("n_test"),
-        auc.scalar().alias("auc"),
-        acc.scalar().alias("accuracy"))
+    return summary.select("active_customers", "churn_rate", "n_train", "n_test",
+                          auc.scalar().alias("auc"), "accuracy")
 
 
 def _z(col: str, i: int) -> str:

@@ -104,3 +104,5 @@ def test_churn_model_report_consistent(spark, small_dir, frames):
     assert r.active_customers == len(z)
     assert r.n_train + r.n_test == len(z) and r.n_test == int(z.is_test.sum())
     assert r.auc == pytest.approx(jobs.roc_auc(spark, small_dir).first().auc)
+    assert r.accuracy == pytest.approx(jobs.test_accuracy(spark, small_dir).first().accuracy)
+    assert r.churn_rate == pytest.approx(z.churned.mean())
