@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from boxwise.operators import churn, model
 from boxwise.schemas import FEATURES
 from boxwise.session import run_folder
-from boxwise.sources.store import is_complete, materialize, source_tag
+from boxwise.sources.store import complete_attempt, materialize, source_tag, write_attempt
 
 
 def model_folder(spark: SparkSession, source: str, cutoff: int, horizon: int) -> str:
@@ -55,12 +55,13 @@ def run(spark: SparkSession, orders: DataFrame, lookup: DataFrame, source: str,
         cutoff: int = 25, horizon: int = 6) -> ChurnModelRun:
     """Prepare the rows and fit the model; both are stored and reused by later jobs."""
     prepared = prepare(spark, orders, lookup, source, cutoff, horizon)
-    path = model_folder(spark, source, cutoff, horizon) + "/coefficients"
-    if is_complete(spark, path):
+    folder = model_folder(spark, source, cutoff, horizon) + "/coefficients"
+    path = complete_attempt(spark, folder)
+    if path is not None:
         fit = model.LogisticFit.from_coefficients(spark.read.parquet(path))
     else:
         fit = model.fit_logistic(prepared.where(~F.col("is_test")))
-        fit.coefficients(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        write_attempt(fit.coefficients(spark).coalesce(1), folder)
     return ChurnModelRun(prepared, fit)
 
 
@@ -82,11 +83,11 @@ def churn_model_report(spark: SparkSession, orders: DataFrame, lookup: DataFrame
     result = result or run(spark, orders, lookup, source, cutoff, horizon)
     folder = model_folder(spark, source, cutoff, horizon)
     scored = result.scored()
-    model.model_weights(result.fit, spark).write.mode("overwrite").parquet(folder + "/model_weights")
+    write_attempt(model.model_weights(result.fit, spark), folder + "/model_weights")
     scores = materialize(scored.select("customer_id", "churn_risk", "prediction", "is_test",
                                        "churned", "weeks_since_last_order", "orders_last_8w",
                                        "late_last_8w"), folder + "/risk_scores")
-    model.top_at_risk(scores).write.mode("overwrite").parquet(folder + "/top_at_risk")
+    write_attempt(model.top_at_risk(scores), folder + "/top_at_risk")
     test = scores.where(F.col("is_test"))
     summary = scores.agg(F.count(F.lit(1)).alias("active_customers"),
                          F.avg("churned").alias("churn_rate"),

@@ -16,14 +16,12 @@ same application; any other existing target is refused.
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxwise.schemas import BOX_ORDERS, ORDER_COLUMNS
-from boxwise.sources.store import is_complete, list_subfolders, path_exists
+from boxwise.sources.store import complete_attempt, path_exists, write_attempt
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -85,13 +83,6 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
             .where(~F.col("isTemporary")).select(F.col("tableName").alias("name")))
 
 
-def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
-    for name in list_subfolders(spark, folder):
-        if name.startswith("attempt=") and is_complete(spark, f"{folder}/{name}"):
-            return f"{folder}/{name}"
-    return None
-
-
 def load_or_build(spark: SparkSession, root: str,
                   builders: dict[str, Callable[[], DataFrame]]) -> DataFrame:
     """Reuse each complete target under ``root``, building only missing ones.
@@ -102,11 +93,10 @@ def load_or_build(spark: SparkSession, root: str,
     rows = []
     for name, build in builders.items():
         folder = f"{root.rstrip('/')}/{name}"
-        path = _complete_attempt(spark, folder)
+        path = complete_attempt(spark, folder)
         if path is None:
-            attempt = f"{folder}/attempt={time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
-            build().write.parquet(attempt)
-            path = _complete_attempt(spark, folder)
+            write_attempt(build(), folder)
+            path = complete_attempt(spark, folder)
         stored = spark.read.parquet(path)
         stored.createOrReplaceTempView(name)
         rows.append(stored.agg(F.count(F.lit(1)).alias("row_count"))

@@ -10,6 +10,8 @@ stores and local disks.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,13 +45,36 @@ def source_tag(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` unless a complete copy is already there; read it back.
+def complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first committed ``attempt=...`` subfolder of ``folder``, if any."""
+    for name in list_subfolders(spark, folder):
+        if name.startswith("attempt=") and is_complete(spark, f"{folder.rstrip('/')}/{name}"):
+            return f"{folder.rstrip('/')}/{name}"
+    return None
 
-    ``path`` must be a folder this application owns (see ``session.run_folder``):
-    an incomplete earlier attempt there is overwritten.
+
+def new_attempt_path(folder: str) -> str:
+    """A fresh attempt subfolder name; attempts sort by creation time."""
+    return f"{folder.rstrip('/')}/attempt={time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+
+
+def write_attempt(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as a new attempt under ``folder``; returns its path."""
+    path = new_attempt_path(folder)
+    df.write.parquet(path)
+    return path
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` under ``folder`` unless a committed copy is already there; read it back.
+
+    Each write goes to a new attempt folder and readers take the first
+    committed one, so concurrent or interrupted writers never clash and
+    nothing is overwritten.
     """
     spark = df.sparkSession
-    if not is_complete(spark, path):
-        df.write.mode("overwrite").parquet(path)
+    path = complete_attempt(spark, folder)
+    if path is None:
+        write_attempt(df, folder)
+        path = complete_attempt(spark, folder)
     return spark.read.parquet(path)
