@@ -11,13 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxwise import __version__
 from boxwise.operators import churn as ch
 from boxwise.operators import country as co
-from boxwise.operators import orders as ords
+from boxwise.operators import demand as dm
+from boxwise.operators import experiment as ex
+from boxwise.operators import lifecycle as lc
+from boxwise.operators import lookup as lk
 from boxwise.operators import model as md
+from boxwise.operators import orders as ords
+from boxwise.operators import overview as ov
+from boxwise.operators import quality as qa
 from boxwise.operators import sampling as sp
 from boxwise.operators import sensitivity as sv
-from boxwise import __version__
 from boxwise.plans import churn_model as cm
 from boxwise.plans import dashboard as dash
 from boxwise.plans.orders_table import OrdersTable
@@ -25,12 +31,6 @@ from boxwise.session import fresh_folder, run_folder, shared_root
 from boxwise.sources import catalog as ct
 from boxwise.sources import feed as fd
 from boxwise.sources.store import materialize, source_tag
-from boxwise.operators import demand as dm
-from boxwise.operators import experiment as ex
-from boxwise.operators import lifecycle as lc
-from boxwise.operators import lookup as lk
-from boxwise.operators import overview as ov
-from boxwise.operators import quality as qa
 from boxwise.sources.tables import load_sources, register_views, run_sql as sql_text
 from boxwise.sources.tables import table_row_counts as _row_counts
 
@@ -47,61 +47,74 @@ def _src(spark: SparkSession, folder: str):
 # Overview ------------------------------------------------------------------
 
 def customer_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers, including those who never ordered."""
     return ov.customer_count(_src(spark, folder).subscribers)
 
 
 def order_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows, revenue and on-time share."""
     return ov.order_kpis(_src(spark, folder).box_orders)
 
 
 def revenue_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per subscriber brand, largest revenue first."""
     s = _src(spark, folder)
     return ov.revenue_by_brand(s.box_orders, lk.subscriber_lookup(s.subscribers))
 
 
 def revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per delivery region, largest revenue first."""
     s = _src(spark, folder)
     return ov.revenue_by_region(s.box_orders, lk.subscriber_lookup(s.subscribers))
 
 
 def customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per delivery region, largest first."""
     return ov.customers_by_region(_src(spark, folder).subscribers)
 
 
 def weekly_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows per week: the demand series."""
     return ov.weekly_orders(_src(spark, folder).box_orders)
 
 
 def late_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Boxes, late boxes and late share per delivery region."""
     s = _src(spark, folder)
     return ov.late_rate_by_region(s.box_orders, lk.subscriber_lookup(s.subscribers))
 
 
 def orders_with_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order row of a known subscriber, with the subscriber's attributes."""
     s = _src(spark, folder)
     return ov.orders_with_customers(s.box_orders, lk.subscriber_lookup(s.subscribers))
 
 
 def overview_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline figures in one row, with display text."""
     s = _src(spark, folder)
     return ov.overview_report(s.subscribers, s.box_orders)
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows per source table, as a load check."""
     return _row_counts(_src(spark, folder).as_dict())
 
 
 # Churn framing -----------------------------------------------------------------
 
 def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who ordered in the six weeks up to the cutoff."""
     return ch.active_customers(_src(spark, folder).box_orders, CUTOFF)
 
 
 def horizon_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who ordered in the horizon after the cutoff."""
     return ch.horizon_customers(_src(spark, folder).box_orders, CUTOFF, HORIZON)
 
 
 def churn_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Point-in-time behaviour features per active customer."""
     s = _src(spark, folder)
     return ch.churn_features(s.box_orders, lk.subscriber_lookup(s.subscribers), CUTOFF)
 
@@ -114,14 +127,17 @@ def churn_training_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn label per active customer (no order in the horizon)."""
     return ch.churn_labels(_src(spark, folder).box_orders, CUTOFF, HORIZON)
 
 
 def churn_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Active base and churn rate at the cutoff."""
     return ch.churn_summary(ch.churn_labels(_src(spark, folder).box_orders, CUTOFF, HORIZON))
 
 
 def churn_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Active base, churners and churn rate per brand."""
     s = _src(spark, folder)
     labels = ch.churn_labels(s.box_orders, CUTOFF, HORIZON)
     return ch.churn_by_brand(labels, lk.subscriber_lookup(s.subscribers))
@@ -130,28 +146,34 @@ def churn_by_brand(spark: SparkSession, folder: str) -> DataFrame:
 # Experiment --------------------------------------------------------------------
 
 def experiment_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolled customers active at the cutoff, with their arm."""
     s = _src(spark, folder)
     return ex.experiment_cohort(s.box_orders, lk.subscriber_lookup(s.subscribers), CUTOFF)
 
 
 def reorder_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each cohort customer ordered again in the horizon."""
     s = _src(spark, folder)
     return ex.reorder_outcome(s.box_orders, lk.subscriber_lookup(s.subscribers), CUTOFF, HORIZON)
 
 
 def arm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorder rate and size of each experiment arm."""
     return ex.arm_summary(reorder_outcome(spark, folder))
 
 
 def two_proportion_ztest(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled two-proportion z-test of the arms' reorder rates."""
     return ex.two_proportion_ztest(reorder_outcome(spark, folder))
 
 
 def experiment_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """Lift, significance and recommendation of the discount test."""
     return ex.experiment_verdict(two_proportion_ztest(spark, folder))
 
 
 def ab_test_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole discount analysis in one row."""
     s = _src(spark, folder)
     return ex.ab_test_report(s.box_orders, lk.subscriber_lookup(s.subscribers), CUTOFF, HORIZON)
 
@@ -159,39 +181,47 @@ def ab_test_report(spark: SparkSession, folder: str) -> DataFrame:
 # Demand ------------------------------------------------------------------------
 
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly orders with their four-week moving average."""
     return dm.moving_average(ov.weekly_orders(_src(spark, folder).box_orders))
 
 
 def forecast_next_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Next week's order forecast: the last four-week average."""
     return dm.forecast_next_week(ov.weekly_orders(_src(spark, folder).box_orders))
 
 
 def demand_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly actuals with moving average, plus the forecast row."""
     return dm.demand_forecast_report(_src(spark, folder).box_orders)
 
 
 def brand_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-week order forecast per brand."""
     s = _src(spark, folder)
     return dm.brand_demand_forecast(s.box_orders, lk.subscriber_lookup(s.subscribers))
 
 
 def approx_weekly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct ordering customers per week."""
     return dm.approx_weekly_active_customers(_src(spark, folder).box_orders)
 
 
 # Sampling ----------------------------------------------------------------------
 
 def sample_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable sample of 1,000 customers."""
     return sp.sample_customers(_src(spark, folder).subscribers, SAMPLE_SIZE, SEED)
 
 
 def restrict_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The order rows of the sampled customers."""
     s = _src(spark, folder)
     sample = sp.sample_customers(s.subscribers, SAMPLE_SIZE, SEED)
     return sp.restrict_orders(s.box_orders, sample, SAMPLE_SIZE)
 
 
 def sampled_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of the sampled customers."""
     s = _src(spark, folder)
     sample = sp.sample_customers(s.subscribers, SAMPLE_SIZE, SEED)
     return sp.sampled_order_kpis(s.box_orders, sample, SAMPLE_SIZE)
@@ -206,6 +236,7 @@ def _model_run(spark: SparkSession, folder: str) -> cm.ChurnModelRun:
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The five churn features as z-scores over all active customers."""
     s = _src(spark, folder)
     prepared = cm.prepare(spark, s.box_orders, lk.subscriber_lookup(s.subscribers), folder,
                           CUTOFF, HORIZON)
@@ -213,6 +244,7 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The repeatable 70/30 split per churn class."""
     s = _src(spark, folder)
     prepared = cm.prepare(spark, s.box_orders, lk.subscriber_lookup(s.subscribers), folder,
                           CUTOFF, HORIZON)
@@ -220,38 +252,47 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights and intercept of the penalised churn regression."""
     return _model_run(spark, folder).fit.coefficients(spark)
 
 
 def model_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature weights ranked, with the direction of their effect."""
     return md.model_weights(_model_run(spark, folder).fit, spark)
 
 
 def score_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probability of every active customer."""
     return _model_run(spark, folder).scored().select("customer_id", "churn_risk")
 
 
 def predict_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probability and class prediction at 0.5."""
     return _model_run(spark, folder).scored().select("customer_id", "churn_risk", "prediction")
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ROC AUC on the held-out rows."""
     return md.exact_auc(_model_run(spark, folder).test_rows())
 
 
 def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC AUC on the held-out rows from score bins."""
     return md.binned_auc(_model_run(spark, folder).test_rows())
 
 
 def test_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of held-out rows classified correctly."""
     return md.accuracy(_model_run(spark, folder).test_rows())
 
 
 def top_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten active customers most likely to churn."""
     return md.top_at_risk(_model_run(spark, folder).scored())
 
 
 def churn_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Base, split sizes and test metrics; writes the model's side tables."""
     s = _src(spark, folder)
     return cm.churn_model_report(spark, s.box_orders, lk.subscriber_lookup(s.subscribers),
                                  folder, CUTOFF, HORIZON)
@@ -260,16 +301,19 @@ def churn_model_report(spark: SparkSession, folder: str) -> DataFrame:
 # Text and country --------------------------------------------------------------
 
 def with_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subscriber row with the country of its brand."""
     s = _src(spark, folder)
     return co.with_country(s.subscribers, s.brand_countries)
 
 
 def normalize_subscriber_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriber rows with canonical brand and region spellings."""
     s = _src(spark, folder)
     return co.normalize_subscriber_text(s.subscribers, s.brand_countries)
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per country of the subscriber's brand."""
     s = _src(spark, folder)
     return co.revenue_by_country(s.box_orders, lk.subscriber_lookup(s.subscribers),
                                  s.brand_countries)
@@ -298,6 +342,7 @@ def clean_box_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order row with a dense new id in week and customer order."""
     return ords.assign_order_ids(_src(spark, folder).box_orders)
 
 
@@ -311,6 +356,7 @@ def ingest_order_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines that fail parsing, with the first failing field."""
     return fd.rejected_lines(fd.parse_order_feed(_src(spark, folder).order_feed))
 
 
@@ -339,29 +385,35 @@ def merge_order_feed(spark: SparkSession, folder: str) -> DataFrame:
 # Lifecycle, quality and sensitivity ---------------------------------------------
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each signup cohort ordering at each age in weeks."""
     s = _src(spark, folder)
     return lc.cohort_retention(s.box_orders, lk.subscriber_lookup(s.subscribers))
 
 
 def subscriber_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """New, retained, reactivated and lapsed customers per week."""
     return lc.subscriber_flow(_src(spark, folder).box_orders)
 
 
 def reorder_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-week reorder rate by late delivery and discount."""
     s = _src(spark, folder)
     return lc.reorder_drivers(s.box_orders, lk.subscriber_lookup(s.subscribers))
 
 
 def validate_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of each data rule the analyses assume."""
     s = _src(spark, folder)
     return qa.validate_tables(s.subscribers, s.box_orders)
 
 
 def churn_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Active base and churn rate for every cutoff and horizon."""
     return sv.churn_sensitivity(_src(spark, folder).box_orders)
 
 
 def experiment_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """The discount z-test for every cutoff and horizon."""
     s = _src(spark, folder)
     return sv.experiment_sensitivity(s.box_orders, lk.subscriber_lookup(s.subscribers))
 
@@ -386,6 +438,7 @@ def save_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of the stored source tables, after storing them."""
     save_tables(spark, folder)
     return ct.list_tables(spark, SOURCE_DATABASE)
 
