@@ -25,6 +25,7 @@ from boxwise.plans.orders_table import OrdersTable
 from boxwise.schemas import ORDER_FEED
 from boxwise.sources import feed
 from boxwise.sources.store import list_subfolders
+from boxwise.streaming.order_streams import trigger_options
 from boxwise.streaming.sinks import committed_epochs, new_attempt
 
 QUARANTINE_SCHEMA = "feed_file string, line_no int, received_at timestamp, reason string"
@@ -107,10 +108,11 @@ class StreamedOrders:
             self.compact()
 
 
-def start_feed_merge(lines: DataFrame, target: StreamedOrders, checkpoint: str) -> StreamingQuery:
-    """Apply every landed file available now, batch by batch; returns the query."""
+def start_feed_merge(lines: DataFrame, target: StreamedOrders, checkpoint: str,
+                     interval: str | None = None) -> StreamingQuery:
+    """Apply landed feed files batch by batch; returns the running query."""
     return (lines.writeStream.foreachBatch(target.apply_batch)
             .option("checkpointLocation", checkpoint)
             .queryName("order_feed_merge")
-            .trigger(availableNow=True)
+            .trigger(**trigger_options(interval))
             .start())

@@ -32,12 +32,18 @@ def order_rows_stream(spark: SparkSession, landing: str,
     return reader.parquet(landing)
 
 
-def _start(result: DataFrame, sink_root: str, checkpoint: str, name: str) -> StreamingQuery:
+def trigger_options(interval: str | None) -> dict:
+    """Run every ``interval`` (e.g. '5 minutes'), or catch up on what has landed and stop."""
+    return {"processingTime": interval} if interval else {"availableNow": True}
+
+
+def _start(result: DataFrame, sink_root: str, checkpoint: str, name: str,
+           interval: str | None = None) -> StreamingQuery:
     return (result.writeStream.outputMode("complete")
             .foreachBatch(snapshot_writer(sink_root))
             .option("checkpointLocation", checkpoint)
             .queryName(name)
-            .trigger(availableNow=True)
+            .trigger(**trigger_options(interval))
             .start())
 
 
@@ -55,13 +61,16 @@ def order_kpi_totals(rows: DataFrame) -> DataFrame:
         F.avg(F.col("delivered_on_time").cast("int")).alias("on_time_rate"))
 
 
-def start_weekly_orders(rows: DataFrame, sink_root: str, checkpoint: str) -> StreamingQuery:
-    """Process every landed file available now, in batches; returns the query."""
-    return _start(weekly_order_counts(rows), sink_root, checkpoint, "weekly_orders")
+def start_weekly_orders(rows: DataFrame, sink_root: str, checkpoint: str,
+                        interval: str | None = None) -> StreamingQuery:
+    """Keep weekly order counts current; returns the running query."""
+    return _start(weekly_order_counts(rows), sink_root, checkpoint, "weekly_orders", interval)
 
 
-def start_order_kpis(rows: DataFrame, sink_root: str, checkpoint: str) -> StreamingQuery:
-    return _start(order_kpi_totals(rows), sink_root, checkpoint, "order_kpis")
+def start_order_kpis(rows: DataFrame, sink_root: str, checkpoint: str,
+                     interval: str | None = None) -> StreamingQuery:
+    """Keep the headline order figures current; returns the running query."""
+    return _start(order_kpi_totals(rows), sink_root, checkpoint, "order_kpis", interval)
 
 
 def weekly_orders_result(spark: SparkSession, sink_root: str) -> DataFrame:
