@@ -105,23 +105,40 @@ def merge_candidates(candidates: DataFrame) -> DataFrame:
                            *[F.col(f"_key.{k}").alias(k) for k in MERGE_KEY[1:]])
 
 
-def lines_change_state(lines: DataFrame, state: DataFrame) -> bool:
-    """True when merging feed candidates ``lines`` would change ``state``.
+def resolve_lines(lines: DataFrame) -> DataFrame:
+    """Per order_id the winning feed candidate with its precedence key.
 
-    A line changes the state exactly when its order_id is new or its
-    precedence key is greater than the stored winner's; an equal key is the
-    same line already applied.
+    Feed lines have distinct keys (their file position), so there is never a
+    conflict among them; a line landed twice is the same row twice.
     """
-    key = F.struct(*MERGE_KEY)
-    stored = state.select("order_id", key.alias("_stored"))
-    beats = (lines.select("order_id", key.alias("_line")).join(stored, "order_id", "left")
-             .where(F.col("_stored").isNull() | (F.col("_line") > F.col("_stored"))))
-    return not beats.isEmpty()
+    resolved = resolve_latest(lines, MERGE_KEY)
+    return resolved.select(*ORDER_COLUMNS, *[F.col(f"_key.{k}").alias(k) for k in MERGE_KEY[1:]])
 
 
-def state_as_candidates(state: DataFrame) -> DataFrame:
-    """A merged state fed back as candidates: rows keep precedence and conflicts."""
-    return state.select(*ORDER_COLUMNS, *MERGE_KEY[1:], F.col("conflict").alias("_conflict"))
+def merge_into_state(state: DataFrame, lines: DataFrame) -> DataFrame:
+    """Merge feed candidates into a merged state with one join on order_id.
+
+    The lines are resolved among themselves first (a shuffle of the lines
+    only), then joined to the state: where a line's precedence key beats the
+    stored winner, or the order_id is new, the line wins; otherwise the stored
+    row (and its conflict flag) stays.  Adds ``changed``: the line won.
+    """
+    new = resolve_lines(lines).select(
+        "order_id", F.struct(*[c for c in ORDER_COLUMNS if c != "order_id"],
+                             *MERGE_KEY[1:]).alias("_line"))
+    stored = state.select("order_id", F.struct(*[c for c in state.columns
+                                                 if c != "order_id"]).alias("_old"))
+    joined = stored.join(new, "order_id", "full_outer")
+    line_key = F.struct(*[F.col(f"_line.{k}") for k in MERGE_KEY])
+    old_key = F.struct(*[F.col(f"_old.{k}") for k in MERGE_KEY])
+    wins = F.col("_line").isNotNull() & (F.col("_old").isNull() | (line_key > old_key))
+    cols = [c for c in state.columns if c not in ("order_id", "conflict")]
+    return joined.select(
+        "order_id",
+        *[F.when(wins, F.col(f"_line.{c}")).otherwise(F.col(f"_old.{c}")).alias(c)
+          for c in cols if c in ORDER_COLUMNS or c in MERGE_KEY],
+        F.when(wins, F.lit(False)).otherwise(F.col("_old.conflict")).alias("conflict"),
+        wins.alias("changed")).select(*state.columns, "changed")
 
 
 def merged_orders(state: DataFrame) -> DataFrame:

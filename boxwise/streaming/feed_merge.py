@@ -17,7 +17,7 @@ is the latest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from boxwise.operators import orders as ords
@@ -73,8 +73,7 @@ class StreamedOrders:
         if not pending:
             return base
         lines = self.spark.read.parquet(*pending)
-        return ords.merge_candidates(ords.state_as_candidates(base).unionByName(
-            ords.feed_candidates(lines).withColumn("_conflict", F.lit(False))))
+        return ords.merge_into_state(base, ords.feed_candidates(lines)).drop("changed")
 
     def orders(self) -> DataFrame:
         return ords.merged_orders(self.state())

@@ -68,3 +68,19 @@ def test_only_partial_aggregates_gather_to_one_task(spark, small_dir):
             if "Exchange SinglePartition" in line:
                 child = next(x for x in lines[i + 1:] if x.strip())
                 assert "Aggregate" in child, (name, line, child)
+
+
+def test_merge_reads_the_stored_state_without_a_shuffle(spark, small_dir, scratch):
+    from boxwise.plans.orders_table import OrdersTable
+    from boxwise.sources import feed
+    from boxwise.sources.tables import load_sources
+    s = load_sources(spark, small_dir)
+    table = OrdersTable(spark, scratch + "/orders", buckets=4)
+    table.create_from(s.box_orders)
+    merged = table.merged_with(feed.valid_lines(feed.parse_order_feed(s.order_feed)))
+    merged.write.format("noop").mode("overwrite").save()
+    lines = _plan(merged).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "boxwise_state" in line)
+    parent = lines[scan - 1]
+    assert "Exchange" not in parent, parent
+    assert any("SortMergeJoin" in line and "FullOuter" in line for line in lines[:scan])
