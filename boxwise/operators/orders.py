@@ -3,9 +3,11 @@
 Winner selection is the same everywhere: each candidate row carries a
 precedence key, the greatest key per order_id wins, and when the winning key
 is shared by different rows the order_id is a conflict for the quarantine.
-The plan is one shuffle on order_id: a window max of the key over each
-order_id, then a grouping on the same partitioning that compares the
-smallest and largest tied row.
+Resolving raw rows is one shuffle on order_id: a window max of the key over
+each order_id, then a grouping on the same partitioning that compares the
+smallest and largest tied row.  Merging new feed lines into an already
+resolved state is a join on order_id instead, so a state stored bucketed by
+order_id is never shuffled.
 """
 
 from __future__ import annotations
