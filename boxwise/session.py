@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every boxwise job relies on: UTC timestamps, adaptive execution with
-# skew-join splitting and partition coalescing, Arrow for the few pandas UDFs.
+# skew-join splitting and partition coalescing, Arrow for any pandas fallback.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
