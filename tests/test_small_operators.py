@@ -104,3 +104,10 @@ def test_approx_weekly_customers_exact_for_small_weeks(spark):
     got = {r.week: r.customers for r in approx_weekly_active_customers(df).collect()}
     assert got[1] == 40
     assert abs(got[2] - 5000) / 5000 < 0.05
+
+
+def test_command_line_lists_every_job():
+    from boxwise.__main__ import job_names
+    names = job_names()
+    assert "revenue_by_brand" in names and "churn_model_report" in names
+    assert all(not n.startswith("_") for n in names)
