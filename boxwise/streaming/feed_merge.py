@@ -63,8 +63,7 @@ class StreamedOrders:
         return max(marks) if marks else -1
 
     def _pending(self) -> list[tuple[int, str]]:
-        done = self._compacted_through()
-        return [(e, p) for e, p in committed_epochs(self.spark, self.changes_root) if e > done]
+        return committed_epochs(self.spark, self.changes_root, after=self._compacted_through())
 
     def state(self) -> DataFrame:
         """Merged state: latest version plus every change set not yet compacted."""

@@ -33,24 +33,38 @@ def snapshot_writer(root: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def committed_epochs(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(epoch, committed attempt path) for every epoch with a complete attempt."""
+def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    for attempt in list_subfolders(spark, folder):
+        path = f"{folder}/{attempt}"
+        if is_complete(spark, path):
+            return path
+    return None
+
+
+def _epoch_folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    return sorted((int(n[len("epoch="):]), f"{root.rstrip('/')}/{n}")
+                  for n in list_subfolders(spark, root) if n.startswith("epoch="))
+
+
+def committed_epochs(spark: SparkSession, root: str, after: int = -1) -> list[tuple[int, str]]:
+    """(epoch, committed attempt path) for every epoch above ``after`` with a complete attempt."""
     out = []
-    for name in list_subfolders(spark, root):
-        if not name.startswith("epoch="):
-            continue
-        folder = f"{root.rstrip('/')}/{name}"
-        for attempt in list_subfolders(spark, folder):
-            path = f"{folder}/{attempt}"
-            if is_complete(spark, path):
-                out.append((int(name[len("epoch="):]), path))
-                break
-    return sorted(out)
+    for epoch, folder in _epoch_folders(spark, root):
+        if epoch > after:
+            path = _committed_attempt(spark, folder)
+            if path is not None:
+                out.append((epoch, path))
+    return out
 
 
 def latest_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The result stored by the newest committed epoch (empty before the first)."""
-    epochs = committed_epochs(spark, root)
-    if not epochs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(epochs[-1][1])
+    """The result stored by the newest committed epoch (empty before the first).
+
+    Epochs are checked newest first, so a long-running stream's history is
+    not scanned on every read.
+    """
+    for _, folder in reversed(_epoch_folders(spark, root)):
+        path = _committed_attempt(spark, folder)
+        if path is not None:
+            return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
