@@ -102,3 +102,19 @@ def test_assign_order_ids_dense(spark, odd_dir):
     agg = ids.agg(F.min("new_order_id"), F.max("new_order_id"),
                   F.count_distinct("new_order_id")).first()
     assert tuple(agg) == (1, n, n)
+
+
+def test_orders_table_reopens_with_its_bucketing(spark, small_dir, scratch):
+    orders = read_source(spark, small_dir, "box_orders")
+    table = OrdersTable(spark, scratch + "/orders", buckets=3)
+    table.create_from(orders)
+    before = spark_rows(table.orders())
+    name = table._table_name(table.current_version())
+    spark.sql(f"DROP TABLE {name}")  # as in a new session: files stay, catalog entry is gone
+    reopened = OrdersTable(spark, scratch + "/orders", buckets=7)
+    assert reopened.buckets() == 3
+    grouped = reopened.state().groupBy("order_id").count()
+    grouped.write.format("noop").mode("overwrite").save()
+    plan = grouped._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan, plan
+    assert same_multiset(spark_rows(reopened.orders()), before)
