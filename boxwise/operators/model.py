@@ -108,14 +108,17 @@ class LogisticFit:
 
 
 def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str = "churned",
-                 prefix: str = Z_PREFIX, tol: float = 1e-12, max_iter: int = 50) -> LogisticFit:
+                 prefix: str = Z_PREFIX, tol: float = 1e-9, max_iter: int = 50) -> LogisticFit:
     """L2-penalised logistic regression (penalty 1/2 |w|^2 on the summed loss).
 
     Newton's method from zero: every iteration is one Spark aggregate that
     returns the loss, the gradient and the (k+1)x(k+1) Hessian; the driver
     solves the small system.  With a handful of features this converges in
     a few passes over the data, far fewer than a first-order solver needs.
-    A step that raises the loss is halved.
+    A step that raises the loss is halved.  It starts from zero weights and
+    the intercept at the log-odds of the training churn rate, and stops after
+    a step below ``tol``: convergence is quadratic, so the weights are then
+    exact to far below that.
     """
     counts = {r[label]: r["n"] for r in
               train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -126,6 +129,7 @@ def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str =
     n_train = sum(counts.values())
     k = len(features) + 1
     w = np.zeros(k)
+    w[-1] = float(np.log(counts[1] / counts[0]))
     best_w, best_loss = None, None
     # The iterations re-read only these columns; keep them cached meanwhile.
     rows = train.select(*[prefix + f for f in features],
