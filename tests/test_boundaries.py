@@ -138,3 +138,16 @@ def test_subscriber_flow(tables):
     for w, r in rows.items():
         ordering = sum(1 for o in {(c, wk) for _, c, wk, *_ in ORDERS} if o[1] == w)
         assert r.new + r.retained + r.reactivated == ordering
+
+
+def test_data_rules(tables):
+    from boxwise.operators.quality import RULES, validate_tables
+    subs, orders, _ = tables
+    got = {r.rule: r.violations for r in validate_tables(subs, orders).collect()}
+    assert set(got) == set(RULES)
+    # Customer 4 orders twice in week 24; orders 1 and 9 differ from the plan;
+    # customers 1, 2, 3, 4 and 8 skip weeks.
+    assert got == {"no_nulls": 0, "unique_customer_id": 0, "unique_order_id": 0,
+                   "order_has_customer": 0, "discount_implies_enrolled": 0,
+                   "order_not_before_signup": 0, "one_order_per_week": 1,
+                   "meals_match_plan": 2, "no_week_gaps": 5}
