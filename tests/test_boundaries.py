@@ -151,3 +151,24 @@ def test_data_rules(tables):
                    "order_has_customer": 0, "discount_implies_enrolled": 0,
                    "order_not_before_signup": 0, "one_order_per_week": 1,
                    "meals_match_plan": 2, "no_week_gaps": 5}
+
+
+def test_churn_by_brand(tables):
+    _, orders, lk = tables
+    got = {r.brand: (r.active_customers, r.churned_customers, r.churn_rate)
+           for r in churn.churn_by_brand(churn.churn_labels(orders, 25, 6), lk).collect()}
+    assert got == {"A": (3, 1, 1 / 3), "B": (2, 1, 0.5), "C": (1, 1, 1.0)}
+
+
+def test_late_rate_by_region(tables):
+    _, orders, lk = tables
+    got = {r.region: (r.orders, r.rated_orders, r.late_orders, r.late_rate)
+           for r in overview.late_rate_by_region(orders, lk).collect()}
+    assert got == {"north": (8, 8, 2, 0.25), "south": (5, 5, 1, 0.2), "east": (4, 4, 1, 0.25)}
+
+
+def test_brand_forecasts(tables):
+    _, orders, lk = tables
+    got = {r.brand: (r.week, r.forecast)
+           for r in demand.brand_demand_forecast(orders, lk).collect()}
+    assert got == {"A": (33, 1.0), "B": (32, 1.25), "C": (28, None)}
