@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from boxwise.schemas import BOX_ORDERS, ORDER_COLUMNS
 from boxwise.sources.store import complete_attempt, path_exists, write_attempt
@@ -37,23 +37,38 @@ def _claim(spark: SparkSession, path: str) -> None:
     _OWNED.add(key)
 
 
-def export_orders_csv(orders: DataFrame, target: str) -> None:
-    """Write order rows (repeats included) as CSV files with a header."""
-    spark = orders.sparkSession
+def write_csv(df: DataFrame, target: str) -> None:
+    """Write any DataFrame as CSV files with a header, replacing ``target``.
+
+    Booleans become ``True``/``False``, NULL an empty field and timestamps
+    ISO 8601 UTC with microseconds; other columns use Spark's CSV text.
+    """
+    spark = df.sparkSession
     _claim(spark, target)
     tz = spark.conf.get("spark.sql.session.timeZone")
-    flag = F.col("delivered_on_time")
-    text = orders.select(
-        *[c for c in ORDER_COLUMNS if c not in ("delivered_on_time", "received_at")],
-        F.when(flag, F.lit("True")).when(~flag, F.lit("False")).alias("delivered_on_time"),
-        F.concat(F.date_format(F.to_utc_timestamp(F.col("received_at"), tz), ISO_MICROS),
-                 F.lit("Z")).alias("received_at"))
-    text.write.mode("overwrite").option("header", True).option("nullValue", "").csv(target)
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.BooleanType):
+            c = F.when(c, F.lit("True")).when(~c, F.lit("False"))
+        elif isinstance(field.dataType, T.TimestampType):
+            c = F.concat(F.date_format(F.to_utc_timestamp(c, tz), ISO_MICROS), F.lit("Z"))
+        cols.append(c.alias(field.name))
+    # Spark's CSV writer trims text by default; stored values must survive unchanged.
+    (df.select(*cols).write.mode("overwrite").option("header", True).option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(target))
+
+
+def export_orders_csv(orders: DataFrame, target: str) -> None:
+    """Write order rows (repeats included) as CSV files with a header, in column order."""
+    write_csv(orders.select(*ORDER_COLUMNS), target)
 
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an order CSV folder back with the declared order schema."""
     return (spark.read.schema(BOX_ORDERS).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampFormat", ISO_MICROS + "XXX").csv(path))
 
 

@@ -35,7 +35,8 @@ def read_order_feed(spark: SparkSession, path: str, fmt: str = "csv") -> DataFra
     """
     reader = spark.read.schema(ORDER_FEED)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return (reader.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False).csv(path))
     return reader.parquet(path)
 
 

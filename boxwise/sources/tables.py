@@ -35,7 +35,8 @@ def load_sources(spark: SparkSession, folder: str) -> Sources:
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """CSV files with a header; declared ``schema`` when given, else inferred types."""
-    reader = spark.read.option("header", True)
+    reader = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
     return reader.schema(schema).csv(path) if schema is not None else \
         reader.option("inferSchema", True).csv(path)
 

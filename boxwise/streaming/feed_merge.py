@@ -38,7 +38,8 @@ def feed_lines_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        return reader.option("header", True).csv(landing)
+        return (reader.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False).csv(landing))
     return reader.parquet(landing)
 
 

@@ -118,3 +118,13 @@ def test_orders_table_reopens_with_its_bucketing(spark, small_dir, scratch):
     plan = grouped._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan, plan
     assert same_multiset(spark_rows(reopened.orders()), before)
+
+
+def test_write_csv_round_trips_any_table(spark, odd_dir, scratch):
+    from boxwise.schemas import SUBSCRIBERS
+    from boxwise.sources.tables import read_csv
+    subs = read_source(spark, odd_dir, "subscribers")
+    catalog.write_csv(subs, scratch + "/subs")
+    back = read_csv(spark, scratch + "/subs", SUBSCRIBERS)
+    # Empty strings and NULLs share the empty field in CSV; the source has no empty strings.
+    assert same_multiset(spark_rows(back), spark_rows(subs))
