@@ -128,3 +128,20 @@ def test_write_csv_round_trips_any_table(spark, odd_dir, scratch):
     back = read_csv(spark, scratch + "/subs", SUBSCRIBERS)
     # Empty strings and NULLs share the empty field in CSV; the source has no empty strings.
     assert same_multiset(spark_rows(back), spark_rows(subs))
+
+
+def test_csv_feed_lines_parse_end_to_end(spark, scratch):
+    path = os.path.join(scratch, "feed.csv")
+    # An invented landed file: padded fields, a decimal comma and an unknown flag.
+    with open(path, "w") as fh:
+        fh.write("feed_file,line_no,received_at,order_id,customer_id,week,n_meals,"
+                 "box_price_nok,delivered_on_time\n")
+        fh.write('f1,1,2026-02-01 10:00:00, 5000000723 ,1000,7,5,429.0, TRUE \n')
+        fh.write('f1,2,2026-02-01 10:00:00,77,1000,7,5,"429,00",True\n')
+        fh.write('f1,3,2026-02-01 10:00:00,78,1000,7,5,429,yes\n')
+    parsed = feed.parse_order_feed(feed.read_order_feed(spark, path, fmt="csv"))
+    rows = {r.line_no: r for r in parsed.collect()}
+    assert rows[1].reason is None and rows[1].order_id == 5000000723
+    assert rows[1].delivered_on_time is True
+    assert rows[2].reason == "bad_box_price_nok"
+    assert rows[3].reason == "bad_delivered_on_time"
