@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from boxwise.llm import token_counts, token_records, warc
+from boxwise.llm import minhash, token_counts, token_records, warc
 from boxwise.llm.storage import written
 from boxwise.session import fresh_folder
 
@@ -46,3 +46,8 @@ def document_token_counts(spark: SparkSession, folder: str, limit: int = 512) ->
     """Bytes and tokens of each document, and whether it exceeds ``limit`` tokens."""
     counts = token_counts.count_tokens(_read(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate components of all documents: three-word shingles, 85 percent in common."""
+    return minhash.near_duplicates(_read(spark, folder, "documents"), width=3, percent=85)

@@ -20,16 +20,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from boxwise.llm.storage import written
 
-MAX_FREQUENT = 500_000
+MAX_FREQUENT = 2_000_000
 # Longer pieces are never broadcast.
 MAX_FREQUENT_BYTES = 64
 
-# White space as Unicode defines it, for use inside a character class.
+# White space as Unicode defines it, and letters up to U+00FF, for use inside a character class.
 SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-# An ASCII letter before closing punctuation that white space or the end follows: always a border.
-CLOSING = rf"(?<=[A-Za-z])[!-/:-@\[-`{{-~]+(?![^{SPACE}])"
-PIECES = (rf"{CLOSING}| ?[^{SPACE}]*?[A-Za-z](?=[!-/:-@\[-`{{-~]+(?![^{SPACE}]))"
-          rf"| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+LETTERS = r"A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}"
+# A run of letters ends a piece only if ASCII follows: what comes next is then certainly no letter.
+PIECES = (rf" ?[{LETTERS}]++(?![^\x00-\x7F])| ?[^{SPACE}]++"
+          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 
 
 def pieces(text: Column, special: list[str]) -> Column:
@@ -73,12 +73,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
                  text_column: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row; null and empty texts have no tokens.
 
-    Repeated rows are each returned.
+    Repeated rows are each returned.  ``twin``, a hash of the text, tells rows
+    with the same id apart.
     """
     special = [t.content for t in _load(tokenizer_file).get_added_tokens_decoder().values()]
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    cut = rows.select("doc_id", "text_hash", F.explode(pieces(F.col("text"), special)).alias("piece"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), (F.hash(text).bitwiseAND(0xFFFFFF)).alias("twin"), text.alias("text"))
+    cut = rows.select("doc_id", "twin", F.explode(pieces(F.col("text"), special)).alias("piece"))
 
     counted = written(piece_lengths(cut.groupBy("piece").agg(F.count("*").alias("uses")), tokenizer_file),
                       "piece-tokens")
@@ -90,18 +91,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
 
     # A document's frequent pieces end in one row without a rest; ``spread`` keeps those rows apart in the join.
     by_document = (cut.join(F.broadcast(frequent), "piece", "left")
-                   .select("doc_id", "text_hash", "piece_tokens",
+                   .select("doc_id", "twin", F.coalesce("piece_tokens", F.lit(1)).alias("n"),
                            F.when(F.col("piece_tokens").isNull(), F.col("piece")).alias("rest"))
-                   .groupBy("doc_id", "text_hash", "rest")
-                   .agg(F.count("*").alias("uses"), F.sum("piece_tokens").alias("known"))
-                   .withColumn("spread", F.when(F.col("rest").isNull(), 1 + F.pmod("text_hash", F.lit(1 << 20))).otherwise(0).cast("int"))
+                   .groupBy("doc_id", "twin", "rest").agg(F.sum("n").alias("n"))
+                   .withColumn("spread", F.when(F.col("rest").isNull(), F.col("twin") + 1).otherwise(0))
                    .withColumn("rest", F.coalesce("rest", F.lit(""))))
     sums = (by_document.join(rare, ["rest", "spread"], "left")
-            .groupBy("doc_id", "text_hash")
-            .agg(F.sum(F.coalesce("known", F.col("uses") * F.col("rest_tokens"))).alias("tokens")))
-    sizes = rows.groupBy("doc_id", "text_hash").agg(F.count("*").alias("copies"),
+            .groupBy("doc_id", "twin")
+            .agg(F.sum(F.col("n") * F.coalesce("rest_tokens", F.lit(1))).alias("tokens")))
+    sizes = rows.groupBy("doc_id", "twin").agg(F.count("*").alias("copies"),
                                                     F.max(F.octet_length("text")).alias("n_bytes"))
-    same = sizes.doc_id.eqNullSafe(sums.doc_id) & (sizes.text_hash == sums.text_hash)
+    same = sizes.doc_id.eqNullSafe(sums.doc_id) & (sizes.twin == sums.twin)
     return (sizes.join(sums, same, "left")
             .select(sizes.doc_id, F.col("n_bytes").cast("long").alias("n_bytes"),
                     (F.coalesce("tokens", F.lit(0)) / F.col("copies")).cast("long").alias("n_tokens"),
