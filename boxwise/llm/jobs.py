@@ -6,9 +6,9 @@ import os
 import zlib
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from boxwise.llm import minhash, token_counts, token_records, warc
+from boxwise.llm import minhash, mixing, quality, token_counts, token_records, warc
 from boxwise.llm.storage import written
 from boxwise.session import fresh_folder
 
@@ -51,3 +51,23 @@ def document_token_counts(spark: SparkSession, folder: str, limit: int = 512) ->
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of all documents: three-word shingles, 85 percent in common."""
     return minhash.near_duplicates(_read(spark, folder, "documents"), width=3, percent=85)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of 1.5 times all words takes of each document, sources weighing 5, 2 and 1 in turn."""
+    planned = mixing.plan_mix(_read(spark, folder, "documents"), [5, 2, 1], share=1.5, max_repeats=2)
+    return planned.select("doc_id", F.col("mix_size").alias("size"), F.col("source_size").cast("long").alias("source_size"),
+                          "target", (F.size("copies") * F.col("mix_size")).cast("long").alias("taken"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether the quality model must not learn from a document's label."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document; labels of a fixed third are never learned from."""
+    labels = _read(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    scored = quality.score_quality(_read(spark, folder, "documents"), labels)
+    return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
