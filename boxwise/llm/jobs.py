@@ -56,8 +56,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of 1.5 times all words takes of each document, sources weighing 5, 2 and 1 in turn."""
     planned = mixing.plan_mix(_read(spark, folder, "documents"), [5, 2, 1], share=1.5, max_repeats=2)
-    return planned.select("doc_id", F.col("mix_size").alias("size"), F.col("source_size").cast("long").alias("source_size"),
-                          "target", (F.size("copies") * F.col("mix_size")).cast("long").alias("taken"))
+    return planned.select("doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
+                          F.col("mix_target").alias("target"),
+                          (F.size("mix_copies") * F.col("mix_size")).cast("long").alias("taken"))
 
 
 def held_out(doc_id: Column) -> Column:
