@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from boxwise.llm import minhash, mixing, quality, token_counts, token_records, warc
+from boxwise.llm import lattice, minhash, mixing, quality, token_counts, token_records, warc
 from boxwise.llm.storage import written
 from boxwise.session import fresh_folder
 
@@ -72,3 +72,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score_quality(_read(spark, folder, "documents"), labels)
     return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of every document into SentencePiece ids."""
+    return lattice.encode_sampled(_read(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
