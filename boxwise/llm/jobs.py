@@ -8,7 +8,8 @@ import zlib
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from boxwise.llm import lattice, minhash, mixing, quality, token_counts, token_records, warc
+from boxwise.llm import (chat, lattice, minhash, mixing, multi_index, quality, token_counts, token_records,
+                         top_k, warc)
 from boxwise.llm.storage import written
 from boxwise.session import fresh_folder
 
@@ -66,14 +67,36 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
+def known_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that may be learned from."""
+    return _read(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document; labels of a fixed third are never learned from."""
-    labels = _read(spark, folder, "labels").where(~held_out(F.col("doc_id")))
-    scored = quality.score_quality(_read(spark, folder, "documents"), labels)
-    return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = quality.with_quality(_read(spark, folder, "documents"), known_labels(spark, folder), ["doc_id"])
+    return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+                         F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
 
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of every document into SentencePiece ids."""
     return lattice.encode_sampled(_read(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of embeddings with equal labels and a cosine of 0.93 or more."""
+    return multi_index.near_duplicate_vectors(_read(spark, folder, "embeddings"), cosine=0.93)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding, by inner product of 64ths."""
+    return top_k.top_k(_read(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20, scale=64.0)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Write all conversations as token ids with loss masks, and digest what the written records say."""
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    records = written(chat.format_conversations(turns, tokenizer), "conversations")
+    return chat.conversation_digests(chat.read_conversations(records, tokenizer))
