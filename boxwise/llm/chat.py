@@ -1,8 +1,9 @@
 """Conversations as training text: token ids with a mask of what the model learns to say.
 
-A conversation is rendered as a whole and encoded once.  The tokenizer tells
-which characters each token stands for, so a binary search for the ends of
-the turns in the ends of the tokens gives the mask.  The marks around turns
+A conversation is rendered as a whole and encoded once.  A byte-level
+tokenizer keeps every byte, so the sizes of the tokens give their offsets, and
+a binary search for the ends of the turns in the ends of the tokens gives the
+mask.  The marks around turns
 are tokens of their own.  A text that holds something like a mark gets a
 backslash after the ``<``, which reading takes away again.
 """
@@ -20,8 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 # A conversation of more turns is encoded in several records, cut between turns: its ids stay the same.
 RECORD_TURNS = 256
-RECORD_CHARS = 1 << 20
-BATCH_CHARS = 1 << 20
+RECORD_BYTES = 1 << 20
+BATCH_BYTES = 1 << 20
 RECORDS = "conv_id long, part long, piece int, ids array<int>, learned array<boolean>"
 DIGESTS = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
            "formatted_chars long")
@@ -37,19 +38,44 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import AddedToken, Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([AddedToken(mark, normalized=False) for mark in (TURN, SAYS, END)])
-    return tokenizer
+class MarkedTokenizer:
+    """A byte-level tokenizer that knows the marks, and the bytes of each of its tokens."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import AddedToken, Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.tokenizer.add_special_tokens([AddedToken(mark, normalized=False) for mark in (TURN, SAYS, END)])
+        # Byte-level vocabularies write printable bytes as themselves, and the others as U+0100 and on.
+        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = sorted(set(range(256)) - set(plain))
+        byte_of = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
+        names = self.tokenizer.get_vocab()
+        added = {i: t.content.encode() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        tokens = [b""] * (max(names.values()) + 1)
+        for name, i in names.items():
+            tokens[i] = added[i] if i in added else bytes(byte_of[c] for c in name)
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array([len(t) for t in tokens])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of each text, and the byte where each token ends."""
+        found = [np.array(e.ids, dtype=np.int32)
+                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [(ids, np.cumsum(self.sizes[ids])) for ids in found]
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        sizes = self.sizes[ids]
+        places = np.repeat(self.starts[ids] - np.cumsum(sizes) + sizes, sizes)
+        return self.data[places + np.arange(len(places))].tobytes()
 
 
 def learned_tokens(ends: np.ndarray, spans: np.ndarray) -> np.ndarray:
-    """Mask of the tokens, given by their last characters, that lie in sorted spans of characters."""
+    """Mask of the tokens, given by where they end, that lie in sorted spans of bytes."""
     change = np.zeros(len(ends) + 1, dtype=np.int32)
     np.add.at(change, np.searchsorted(ends, spans[:, 0], side="right"), 1)
     np.add.at(change, np.searchsorted(ends, spans[:, 1], side="right"), -1)
@@ -78,27 +104,28 @@ def format_conversations(turns: DataFrame, tokenizer_file: str, learn_from: str
         key, piece, texts, spans, size = None, 0, [], [], 0
         for batch in batches:
             for conv_id, part, head, body, learn in zip(*(c.to_pylist() for c in batch.columns[:5])):
-                if key != (conv_id, part) or size > RECORD_CHARS:
+                if key != (conv_id, part) or size > RECORD_BYTES:
                     if texts:
                         yield *key, piece, "".join(texts), spans
                     piece = piece + 1 if key == (conv_id, part) else 0
                     key, texts, spans, size = (conv_id, part), [], [], 0
                 texts += head, body, END
+                start = size + len(head.encode())
+                end = start + len(body.encode())
                 if learn:
-                    spans.append((size + len(head), size + len(head) + len(body)))
-                size += len(head) + len(body) + len(END)
+                    spans.append((start, end))
+                size = end + len(END)
         if texts:
             yield *key, piece, "".join(texts), spans
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_file)
+        tokenizer = MarkedTokenizer(tokenizer_file)
 
         def encoded(held: list[tuple]) -> pa.RecordBatch:
             conv_id, part, piece, texts, spans = zip(*held)
             ids, masks = [], []
-            for found, span in zip(tokenizer.encode_batch(texts, add_special_tokens=False), spans):
-                ends = np.array(found.offsets, dtype=np.int64)[:, 1]
-                ids.append(np.array(found.ids, dtype=np.int32))
+            for (found, ends), span in zip(tokenizer.encode(texts), spans):
+                ids.append(found)
                 masks.append(learned_tokens(ends, np.array(span, dtype=np.int64).reshape(-1, 2)))
             cuts = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
             return pa.RecordBatch.from_arrays(
@@ -111,7 +138,7 @@ def format_conversations(turns: DataFrame, tokenizer_file: str, learn_from: str
         for record in rendered(batches):
             held.append(record)
             size += len(record[3])
-            if size > BATCH_CHARS:
+            if size > BATCH_BYTES:
                 yield encoded(held)
                 held, size = [], 0
         if held:
@@ -124,12 +151,13 @@ def read_conversations(records: DataFrame, tokenizer_file: str) -> DataFrame:
     """What records say: ``chars`` of the formatted text, ``learned`` text, and ``turns`` (role, text)."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_file)
+        tokenizer = MarkedTokenizer(tokenizer_file)
         for batch in batches:
-            ids, learned = batch.column(3), batch.column(4)
-            texts = tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False)
-            said = tokenizer.decode_batch([i.values.to_numpy()[m.values.to_numpy(zero_copy_only=False)].tolist()
-                                           for i, m in zip(ids, learned)], skip_special_tokens=False)
+            texts, said = [], []
+            for ids, learned in zip(batch.column(3), batch.column(4)):
+                ids, learned = ids.values.to_numpy(), learned.values.to_numpy(zero_copy_only=False)
+                texts.append(tokenizer.decode(ids).decode())
+                said.append(tokenizer.decode(ids[learned]).decode())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.string()), pa.array(said, pa.string())],
                                              names=["conv_id", "part", "piece", "formatted", "said"])
 
