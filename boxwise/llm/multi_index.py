@@ -81,14 +81,16 @@ def fit_index(x: np.ndarray, vectors: int, cosine: float, recall: float, seed: i
     size = max(1, min(MAX_CODES, len(x), math.ceil(math.sqrt(vectors / VECTORS_PER_CELL))))
     half = x.shape[1] // 2
     index = MultiIndex(fit_codebook(x[:, :half], size, rng), fit_codebook(x[:, half:], size, rng), 0.0)
-    aside = rng.normal(size=x.shape)
-    aside -= (aside * x).sum(1)[:, None] * x
-    aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-12)[:, None]
     a, b = index.distances(x)
-    partner = index.cells(cosine * x + math.sqrt(1 - cosine ** 2) * aside)
-    rows = np.arange(len(x))
-    further = a[rows, partner // size] + b[rows, partner % size] - a.min(1) - b.min(1)
-    return MultiIndex(index.first, index.second, float(np.quantile(further, recall)) + 1e-9)
+    rows, reach = np.arange(len(x)), 0.0
+    # Partners lie in any direction, or in that of other vectors, as they do within a cluster.
+    for aside in [rng.normal(size=x.shape), *(x[rng.permutation(len(x))] - x for _ in range(3))]:
+        aside -= (aside * x).sum(1)[:, None] * x
+        aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-12)[:, None]
+        partner = index.cells(cosine * x + math.sqrt(1 - cosine ** 2) * aside)
+        further = a[rows, partner // size] + b[rows, partner % size] - a.min(1) - b.min(1)
+        reach = max(reach, float(np.quantile(further, recall)))
+    return MultiIndex(index.first, index.second, reach + 1e-9)
 
 
 def _place(index: MultiIndex, length: int):
