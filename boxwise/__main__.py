@@ -1,6 +1,7 @@
 """Run one job from the command line (or under ``spark-submit``).
 
     python -m boxwise revenue_by_brand /data/folder --output /results/revenue_by_brand
+    python -m boxwise churn_summary /data/folder --cutoff 30 --horizon 4
     spark-submit --master yarn boxwise/__main__.py churn_model_report /data/folder
 
 Without ``--output`` the first rows are shown.  With it the whole result is
@@ -28,9 +29,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder with one <table>.parquet per source table")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--shuffle-partitions", type=int, default=None)
+    for option in ("cutoff", "horizon", "sample_size", "seed"):
+        parser.add_argument("--" + option.replace("_", "-"), type=int, help="for jobs that take it")
+    parser.add_argument("--text", help="SQL over subscribers and box_orders, for run_sql")
     args = parser.parse_args(argv)
+    given = {k: v for k in ("cutoff", "horizon", "sample_size", "seed", "text") if (v := getattr(args, k)) is not None}
+    job = getattr(jobs, args.job)
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     spark = build_session(f"boxwise-{args.job}", shuffle_partitions=args.shuffle_partitions)
-    result = getattr(jobs, args.job)(spark, args.folder)
+    result = job(spark, args.folder, **given)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

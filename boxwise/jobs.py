@@ -3,13 +3,13 @@
 The folder holds one Parquet file per source table (``subscribers``,
 ``box_orders``, ``order_feed``, ``brand_countries``).  Jobs that write tables
 put them in a fresh folder under the session's shared checkpoint folder.
-Parameters take the dashboard's defaults: cutoff week 25, horizon 6 weeks,
+Parameters default to the dashboard's: cutoff week 25, horizon 6 weeks,
 sample of 1,000 customers with seed 42.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxwise import __version__
 from boxwise.operators import churn as ch
@@ -103,79 +103,89 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # Churn framing -----------------------------------------------------------------
 
-def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+def active_customers(spark: SparkSession, folder: str, cutoff: int = CUTOFF) -> DataFrame:
     """Customers who ordered in the six weeks up to the cutoff."""
-    return ch.active_customers(_src(spark, folder).box_orders, CUTOFF)
+    return ch.active_customers(_src(spark, folder).box_orders, cutoff)
 
 
-def horizon_customers(spark: SparkSession, folder: str) -> DataFrame:
+def horizon_customers(spark: SparkSession, folder: str,
+                      cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Customers who ordered in the horizon after the cutoff."""
-    return ch.horizon_customers(_src(spark, folder).box_orders, CUTOFF, HORIZON)
+    return ch.horizon_customers(_src(spark, folder).box_orders, cutoff, horizon)
 
 
-def churn_features(spark: SparkSession, folder: str) -> DataFrame:
+def churn_features(spark: SparkSession, folder: str, cutoff: int = CUTOFF) -> DataFrame:
     """Point-in-time behaviour features per active customer."""
     s = _src(spark, folder)
-    return ch.churn_features(s.box_orders, lk.subscriber_lookup(s.subscribers), CUTOFF)
+    return ch.churn_features(s.box_orders, lk.subscriber_lookup(s.subscribers), cutoff)
 
 
-def churn_training_table(spark: SparkSession, folder: str) -> DataFrame:
+def churn_training_table(spark: SparkSession, folder: str,
+                         cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """The labelled feature table; written to the run folder for the model jobs."""
     s = _src(spark, folder)
     return cm.training_table(spark, s.box_orders, lk.subscriber_lookup(s.subscribers),
-                             folder, CUTOFF, HORIZON)
+                             folder, cutoff, horizon)
 
 
-def churn_labels(spark: SparkSession, folder: str) -> DataFrame:
+def churn_labels(spark: SparkSession, folder: str,
+                 cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Churn label per active customer (no order in the horizon)."""
-    return ch.churn_labels(_src(spark, folder).box_orders, CUTOFF, HORIZON)
+    return ch.churn_labels(_src(spark, folder).box_orders, cutoff, horizon)
 
 
-def churn_summary(spark: SparkSession, folder: str) -> DataFrame:
+def churn_summary(spark: SparkSession, folder: str,
+                  cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Active base and churn rate at the cutoff."""
-    return ch.churn_summary(ch.churn_labels(_src(spark, folder).box_orders, CUTOFF, HORIZON))
+    return ch.churn_summary(ch.churn_labels(_src(spark, folder).box_orders, cutoff, horizon))
 
 
-def churn_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+def churn_by_brand(spark: SparkSession, folder: str,
+                   cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Active base, churners and churn rate per brand."""
     s = _src(spark, folder)
-    labels = ch.churn_labels(s.box_orders, CUTOFF, HORIZON)
+    labels = ch.churn_labels(s.box_orders, cutoff, horizon)
     return ch.churn_by_brand(labels, lk.subscriber_lookup(s.subscribers))
 
 
 # Experiment --------------------------------------------------------------------
 
-def experiment_cohort(spark: SparkSession, folder: str) -> DataFrame:
+def experiment_cohort(spark: SparkSession, folder: str, cutoff: int = CUTOFF) -> DataFrame:
     """Enrolled customers active at the cutoff, with their arm."""
     s = _src(spark, folder)
-    return ex.experiment_cohort(s.box_orders, lk.subscriber_lookup(s.subscribers), CUTOFF)
+    return ex.experiment_cohort(s.box_orders, lk.subscriber_lookup(s.subscribers), cutoff)
 
 
-def reorder_outcome(spark: SparkSession, folder: str) -> DataFrame:
+def reorder_outcome(spark: SparkSession, folder: str,
+                    cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Whether each cohort customer ordered again in the horizon."""
     s = _src(spark, folder)
-    return ex.reorder_outcome(s.box_orders, lk.subscriber_lookup(s.subscribers), CUTOFF, HORIZON)
+    return ex.reorder_outcome(s.box_orders, lk.subscriber_lookup(s.subscribers), cutoff, horizon)
 
 
-def arm_summary(spark: SparkSession, folder: str) -> DataFrame:
+def arm_summary(spark: SparkSession, folder: str,
+                cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Reorder rate and size of each experiment arm."""
-    return ex.arm_summary(reorder_outcome(spark, folder))
+    return ex.arm_summary(reorder_outcome(spark, folder, cutoff, horizon))
 
 
-def two_proportion_ztest(spark: SparkSession, folder: str) -> DataFrame:
+def two_proportion_ztest(spark: SparkSession, folder: str,
+                         cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Pooled two-proportion z-test of the arms' reorder rates."""
-    return ex.two_proportion_ztest(reorder_outcome(spark, folder))
+    return ex.two_proportion_ztest(reorder_outcome(spark, folder, cutoff, horizon))
 
 
-def experiment_verdict(spark: SparkSession, folder: str) -> DataFrame:
+def experiment_verdict(spark: SparkSession, folder: str,
+                       cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Lift, significance and recommendation of the discount test."""
-    return ex.experiment_verdict(two_proportion_ztest(spark, folder))
+    return ex.experiment_verdict(two_proportion_ztest(spark, folder, cutoff, horizon))
 
 
-def ab_test_report(spark: SparkSession, folder: str) -> DataFrame:
+def ab_test_report(spark: SparkSession, folder: str,
+                   cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """The whole discount analysis in one row."""
     s = _src(spark, folder)
-    return ex.ab_test_report(s.box_orders, lk.subscriber_lookup(s.subscribers), CUTOFF, HORIZON)
+    return ex.ab_test_report(s.box_orders, lk.subscriber_lookup(s.subscribers), cutoff, horizon)
 
 
 # Demand ------------------------------------------------------------------------
@@ -208,94 +218,109 @@ def approx_weekly_active_customers(spark: SparkSession, folder: str) -> DataFram
 
 # Sampling ----------------------------------------------------------------------
 
-def sample_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """A repeatable sample of 1,000 customers."""
-    return sp.sample_customers(_src(spark, folder).subscribers, SAMPLE_SIZE, SEED)
+def sample_customers(spark: SparkSession, folder: str,
+                     sample_size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+    """A repeatable sample of customers."""
+    return sp.sample_customers(_src(spark, folder).subscribers, sample_size, seed)
 
 
-def restrict_orders(spark: SparkSession, folder: str) -> DataFrame:
+def restrict_orders(spark: SparkSession, folder: str,
+                    sample_size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """The order rows of the sampled customers."""
     s = _src(spark, folder)
-    sample = sp.sample_customers(s.subscribers, SAMPLE_SIZE, SEED)
-    return sp.restrict_orders(s.box_orders, sample, SAMPLE_SIZE)
+    sample = sp.sample_customers(s.subscribers, sample_size, seed)
+    return sp.restrict_orders(s.box_orders, sample, sample_size)
 
 
-def sampled_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def sampled_order_kpis(spark: SparkSession, folder: str,
+                       sample_size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Headline figures of the sampled customers."""
     s = _src(spark, folder)
-    sample = sp.sample_customers(s.subscribers, SAMPLE_SIZE, SEED)
-    return sp.sampled_order_kpis(s.box_orders, sample, SAMPLE_SIZE)
+    sample = sp.sample_customers(s.subscribers, sample_size, seed)
+    return sp.sampled_order_kpis(s.box_orders, sample, sample_size)
 
 
 # Churn model -------------------------------------------------------------------
 
-def _model_run(spark: SparkSession, folder: str) -> cm.ChurnModelRun:
+def _model_run(spark: SparkSession, folder: str,
+               cutoff: int = CUTOFF, horizon: int = HORIZON) -> cm.ChurnModelRun:
     s = _src(spark, folder)
     return cm.run(spark, s.box_orders, lk.subscriber_lookup(s.subscribers), folder,
-                  CUTOFF, HORIZON)
+                  cutoff, horizon)
 
 
-def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+def standardize_features(spark: SparkSession, folder: str,
+                         cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """The five churn features as z-scores over all active customers."""
     s = _src(spark, folder)
     prepared = cm.prepare(spark, s.box_orders, lk.subscriber_lookup(s.subscribers), folder,
-                          CUTOFF, HORIZON)
+                          cutoff, horizon)
     return cm.standardized_features(prepared)
 
 
-def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+def stratified_split(spark: SparkSession, folder: str,
+                     cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """The repeatable 70/30 split per churn class."""
     s = _src(spark, folder)
     prepared = cm.prepare(spark, s.box_orders, lk.subscriber_lookup(s.subscribers), folder,
-                          CUTOFF, HORIZON)
+                          cutoff, horizon)
     return prepared.select("customer_id", "churned", "is_test")
 
 
-def fit_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+def fit_churn_model(spark: SparkSession, folder: str,
+                    cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Weights and intercept of the penalised churn regression."""
-    return _model_run(spark, folder).fit.coefficients(spark)
+    return _model_run(spark, folder, cutoff, horizon).fit.coefficients(spark)
 
 
-def model_weights(spark: SparkSession, folder: str) -> DataFrame:
+def model_weights(spark: SparkSession, folder: str,
+                  cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Feature weights ranked, with the direction of their effect."""
-    return md.model_weights(_model_run(spark, folder).fit, spark)
+    return md.model_weights(_model_run(spark, folder, cutoff, horizon).fit, spark)
 
 
-def score_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+def score_churn_risk(spark: SparkSession, folder: str,
+                     cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Churn probability of every active customer."""
-    return _model_run(spark, folder).scored().select("customer_id", "churn_risk")
+    return _model_run(spark, folder, cutoff, horizon).scored().select("customer_id", "churn_risk")
 
 
-def predict_churn(spark: SparkSession, folder: str) -> DataFrame:
+def predict_churn(spark: SparkSession, folder: str,
+                  cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Churn probability and class prediction at 0.5."""
-    return _model_run(spark, folder).scored().select("customer_id", "churn_risk", "prediction")
+    return _model_run(spark, folder, cutoff, horizon).scored().select("customer_id", "churn_risk", "prediction")
 
 
-def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+def roc_auc(spark: SparkSession, folder: str,
+            cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Exact ROC AUC on the held-out rows."""
-    return md.exact_auc(_model_run(spark, folder).test_rows())
+    return md.exact_auc(_model_run(spark, folder, cutoff, horizon).test_rows())
 
 
-def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
+def roc_auc_binned(spark: SparkSession, folder: str,
+                   cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """ROC AUC on the held-out rows from score bins."""
-    return md.binned_auc(_model_run(spark, folder).test_rows())
+    return md.binned_auc(_model_run(spark, folder, cutoff, horizon).test_rows())
 
 
-def test_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+def test_accuracy(spark: SparkSession, folder: str,
+                  cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Share of held-out rows classified correctly."""
-    return md.accuracy(_model_run(spark, folder).test_rows())
+    return md.accuracy(_model_run(spark, folder, cutoff, horizon).test_rows())
 
 
-def top_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+def top_at_risk(spark: SparkSession, folder: str,
+                cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """The ten active customers most likely to churn."""
-    return md.top_at_risk(_model_run(spark, folder).scored())
+    return md.top_at_risk(_model_run(spark, folder, cutoff, horizon).scored())
 
 
-def churn_model_report(spark: SparkSession, folder: str) -> DataFrame:
+def churn_model_report(spark: SparkSession, folder: str,
+                       cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     """Base, split sizes and test metrics; writes the model's side tables."""
     s = _src(spark, folder)
     return cm.churn_model_report(spark, s.box_orders, lk.subscriber_lookup(s.subscribers),
-                                 folder, CUTOFF, HORIZON)
+                                 folder, cutoff, horizon)
 
 
 # Text and country --------------------------------------------------------------
@@ -334,11 +359,13 @@ def clean_box_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the current orders and the quarantine of conflicting ids; returns the orders."""
     orders = _src(spark, folder).box_orders
     out = fresh_folder(spark, "clean_box_orders")
-    resolved = materialize(ords.resolve_box_orders(orders), out + "/resolved")
-    current, quarantine = ords.split_resolved(orders, resolved)
-    current.write.parquet(out + "/clean_box_orders")
+    resolved = ords.resolve_box_orders(orders).select(*ords.ORDER_COLUMNS, "conflict")
+    resolved.write.partitionBy("conflict").parquet(out + "/clean_box_orders")
+    # Current rows lie in a folder of their own, beside the ids of the conflicts.
+    current, quarantine = ords.split_resolved(
+        orders, spark.read.schema(resolved.schema).parquet(out + "/clean_box_orders"))
     quarantine.write.parquet(out + "/quarantine")
-    return spark.read.parquet(out + "/clean_box_orders")
+    return current
 
 
 def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,10 +376,9 @@ def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Writes typed rows and the quarantine of invalid lines; returns the typed rows."""
     out = fresh_folder(spark, "ingest_order_feed")
-    parsed = materialize(fd.parse_order_feed(_src(spark, folder).order_feed), out + "/parsed")
-    fd.valid_lines(parsed).write.parquet(out + "/order_lines")
-    fd.rejected_lines(parsed).write.parquet(out + "/quarantine")
-    return spark.read.parquet(out + "/order_lines")
+    parsed = fd.parse_order_feed(_src(spark, folder).order_feed).withColumn("valid", F.col("reason").isNull())
+    parsed.write.partitionBy("valid").parquet(out + "/order_lines")  # the quarantine is valid=false
+    return fd.valid_lines(spark.read.schema(parsed.schema).parquet(out + "/order_lines").where("valid"))
 
 
 def order_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,7 +395,7 @@ def merge_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     latest rows conflict go to quarantine folders.
     """
     s = _src(spark, folder)
-    table = OrdersTable(spark, run_folder(spark, "orders_table", source_tag(folder)))
+    table = OrdersTable(spark, run_folder(spark, "orders_table", source_tag(spark, folder)))
     out = fresh_folder(spark, "merge_order_feed")
     parsed = materialize(fd.parse_order_feed(s.order_feed), out + "/parsed")
     fd.rejected_lines(parsed).write.parquet(out + "/quarantine")
@@ -445,7 +471,7 @@ def list_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Writes box_orders as CSV to this run's export folder; returns the folder read back."""
-    target = run_folder(spark, "export_orders_csv", source_tag(folder))
+    target = run_folder(spark, "export_orders_csv", source_tag(spark, folder))
     ct.export_orders_csv(_src(spark, folder).box_orders, target)
     return ct.read_orders_csv(spark, target)
 
@@ -453,22 +479,23 @@ def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
 def load_or_build_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Builds clean_subscribers and clean_box_orders once per input folder, then reuses them."""
     s = _src(spark, folder)
-    root = "/".join([shared_root(spark), "tables", f"v{__version__}", source_tag(folder)])
+    root = "/".join([shared_root(spark), "tables", f"v{__version__}", source_tag(spark, folder)])
     return ct.load_or_build(spark, root, {
         "clean_subscribers": lambda: lk.subscriber_lookup(s.subscribers),
         "clean_box_orders": lambda: ords.clean_box_orders(s.box_orders)[0],
     })
 
 
-def run_sql(spark: SparkSession, folder: str) -> DataFrame:
+def run_sql(spark: SparkSession, folder: str, text: str = WEEKLY_ORDERS_TEXT) -> DataFrame:
     """Registers subscribers and box_orders as views and runs a caller's query text."""
     s = _src(spark, folder)
     register_views(spark, subscribers=s.subscribers, box_orders=s.box_orders)
-    return sql_text(spark, WEEKLY_ORDERS_TEXT)
+    return sql_text(spark, text)
 
 
-def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """All four dashboard views at the default cutoff, horizon and a 1,000-customer sample."""
+def dashboard_refresh(spark: SparkSession, folder: str,
+                      cutoff: int = CUTOFF, horizon: int = HORIZON, sample_size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+    """All four dashboard views for a cutoff, horizon and sample of customers."""
     s = _src(spark, folder)
     return dash.refresh(spark, s.subscribers, s.box_orders, folder,
-                        fresh_folder(spark, "dashboard"), CUTOFF, HORIZON, SAMPLE_SIZE, SEED)
+                        fresh_folder(spark, "dashboard"), cutoff, horizon, sample_size, seed)

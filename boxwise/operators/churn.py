@@ -67,6 +67,12 @@ def customer_activity(orders: DataFrame, cutoff: int = 25, horizon: int = 6,
     return per_customer.where(F.col("last_week") >= F.lit(cutoff - active_weeks + 1))
 
 
+def recent_activity(orders: DataFrame, cutoff: int, horizon: int) -> DataFrame:
+    """Active customers with ``reordered``; earlier history cannot change either and is not read."""
+    recent = orders.where(F.col("week") >= F.lit(cutoff - ACTIVE_WEEKS + 1))
+    return customer_activity(recent, cutoff, horizon).select("customer_id", "reordered")
+
+
 def churn_features(orders: DataFrame, lookup: DataFrame, cutoff: int = 25) -> DataFrame:
     """The five point-in-time features per active customer (missing values 0).
 
@@ -91,7 +97,7 @@ def _features(activity: DataFrame, lookup: DataFrame, cutoff: int,
 
 def churn_labels(orders: DataFrame, cutoff: int = 25, horizon: int = 6) -> DataFrame:
     """``churned`` = 1 when an active customer has no row in the horizon."""
-    act = customer_activity(orders, cutoff, horizon)
+    act = recent_activity(orders, cutoff, horizon)
     return act.select("customer_id", (~F.col("reordered")).cast("int").alias("churned"))
 
 

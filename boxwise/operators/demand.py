@@ -70,30 +70,15 @@ def brand_demand_forecast(orders: DataFrame, lookup: DataFrame, window: int = WI
                F.avg(F.when(recent, F.col("orders")))).alias("forecast"))
 
 
-EXACT_BELOW = 1000
+def approx_weekly_active_customers(orders: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Distinct ordering customers per week, estimated with mergeable theta sketches.
 
-
-def approx_weekly_active_customers(orders: DataFrame, lg_config_k: int = 14,
-                                   exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct ordering customers per week, estimated with mergeable HLL sketches.
-
-    The sketch has about 0.8% relative error at lgK = 14.  Weeks whose
-    estimate is below ``exact_below`` are recounted exactly: only their rows
-    are read again (the week filter reaches the scan), so small weeks are
-    exact while large weeks never pay for an exact distinct count.
+    A sketch counts up to about 2**lg_entries customers exactly and estimates
+    more with a relative error of about 0.8% at 14.  A week whose orders have no
+    customer has 0.
     """
-    rows = orders.where(F.col("week").isNotNull() & F.col("customer_id").isNotNull())
-    estimated = rows.groupBy("week").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
-        .cast("bigint").alias("_est"))
-    # One row per week: a list as short as the calendar.
-    small = [r.week for r in estimated.where(F.col("_est") < exact_below).select("week").collect()]
-    if not small:
-        return estimated.select("week", F.col("_est").alias("customers")).orderBy("week")
-    exact = (rows.where(F.col("week").isin(small)).groupBy("week")
-             .agg(F.count_distinct("customer_id").alias("_exact")))
-    return (estimated.join(exact, "week", "left")
-            .select("week", F.coalesce("_exact", "_est").alias("customers"))
+    return (orders.where(F.col("week").isNotNull()).groupBy("week")
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", lg_entries)).cast("bigint").alias("customers"))
             .orderBy("week"))
 
 

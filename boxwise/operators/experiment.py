@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from boxwise.functions import stats
-from boxwise.operators.churn import active_customers, customer_activity
+from boxwise.operators.churn import active_customers, recent_activity
 
 ZTEST_COLUMNS = ["x1", "n1", "x2", "n2", "p1", "p2", "diff", "p_pool", "se", "z", "p_value"]
 
@@ -28,7 +28,7 @@ def experiment_cohort(orders: DataFrame, lookup: DataFrame, cutoff: int = 25) ->
 def reorder_outcome(orders: DataFrame, lookup: DataFrame, cutoff: int = 25,
                     horizon: int = 6) -> DataFrame:
     """Cohort customers with ``reordered`` (1 if any row in the horizon, else 0)."""
-    act = customer_activity(orders, cutoff, horizon).select("customer_id", "reordered")
+    act = recent_activity(orders, cutoff, horizon)
     return (_enrolled(lookup).join(act, "customer_id")
             .select("customer_id", "got_discount",
                     F.col("reordered").cast("int").alias("reordered")))

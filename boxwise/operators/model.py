@@ -92,7 +92,9 @@ class LogisticFit:
         return expr
 
     def probability(self, prefix: str = Z_PREFIX) -> Column:
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit(prefix)))
+        """Strictly between 0 and 1: logits beyond what doubles can tell apart are cut."""
+        logit = F.greatest(F.lit(-700.0), F.least(F.lit(36.0), self.logit(prefix)))
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
 
     @classmethod
     def from_coefficients(cls, coef: DataFrame) -> "LogisticFit":
@@ -147,6 +149,8 @@ def fit_logistic(train: DataFrame, features: list[str] = FEATURES, label: str =
             w = w - step
             if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(w))):
                 break
+        else:
+            raise ModelFitError(f"the fit has not settled after {max_iter} steps")
     finally:
         rows.unpersist()
     return LogisticFit(tuple(features), tuple(float(v) for v in w[:-1]), float(w[-1]), n_train)

@@ -103,8 +103,9 @@ def merge_candidates(candidates: DataFrame) -> DataFrame:
     merging the same lines again resolves to the same state.
     """
     resolved = resolve_latest(candidates, MERGE_KEY)
-    return resolved.select(*ORDER_COLUMNS, "conflict",
-                           *[F.col(f"_key.{k}").alias(k) for k in MERGE_KEY[1:]])
+    # A conflict keeps its landing time too: only a later line may replace it.
+    return (resolved.withColumn("received_at", F.col("_key.received_at"))
+            .select(*ORDER_COLUMNS, "conflict", *[F.col(f"_key.{k}").alias(k) for k in MERGE_KEY[1:]]))
 
 
 def resolve_lines(lines: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from boxwise.sources.store import complete_attempt, materialize, source_tag, wri
 
 
 def model_folder(spark: SparkSession, source: str, cutoff: int, horizon: int) -> str:
-    return run_folder(spark, "churn_model", source_tag(source), f"c{cutoff}_h{horizon}")
+    return run_folder(spark, "churn_model", source_tag(spark, source), f"c{cutoff}_h{horizon}")
 
 
 def training_table(spark: SparkSession, orders: DataFrame, lookup: DataFrame, source: str,

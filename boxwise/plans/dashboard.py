@@ -22,8 +22,11 @@ def refresh(spark: SparkSession, subscribers: DataFrame, orders: DataFrame, sour
     """
     if sample_size is not None:
         sample = sampling.sample_customers(subscribers, sample_size, seed)
-        subscribers = subscribers.join(sample, "customer_id", "left_semi")
-        orders = sampling.restrict_orders(orders, sample)
+        restricted = {"subscribers": subscribers.join(sample, "customer_id", "left_semi"),
+                      "orders": sampling.restrict_orders(orders, sample)}
+        for name, df in restricted.items():  # written once, read by every view
+            df.write.parquet(f"{out.rstrip('/')}/sample/{name}")
+        subscribers, orders = (spark.read.parquet(f"{out.rstrip('/')}/sample/{name}") for name in restricted)
         source = f"{source}#sample={sample_size}:{seed}"
     lookup = lk.subscriber_lookup(subscribers)
     run = churn_model.run(spark, orders, lookup, source, cutoff, horizon)

@@ -45,19 +45,16 @@ def write_csv(df: DataFrame, target: str) -> None:
     """
     spark = df.sparkSession
     _claim(spark, target)
-    tz = spark.conf.get("spark.sql.session.timeZone")
     cols = []
     for field in df.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, T.BooleanType):
             c = F.when(c, F.lit("True")).when(~c, F.lit("False"))
-        elif isinstance(field.dataType, T.TimestampType):
-            c = F.concat(F.date_format(F.to_utc_timestamp(c, tz), ISO_MICROS), F.lit("Z"))
         cols.append(c.alias(field.name))
     # Spark's CSV writer trims text by default; stored values must survive unchanged.
     (df.select(*cols).write.mode("overwrite").option("header", True).option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(target))
+     .option("timeZone", "UTC").option("timestampFormat", ISO_MICROS + "XXX").csv(target))
 
 
 def export_orders_csv(orders: DataFrame, target: str) -> None:

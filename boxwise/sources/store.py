@@ -40,9 +40,22 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def source_tag(folder: str) -> str:
-    """Short stable tag of an input folder, to key outputs derived from it."""
-    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+def source_tag(spark: SparkSession, source: str) -> str:
+    """Short tag of an input folder and its files, to key outputs derived from it.
+
+    It changes when a file is added, removed or replaced.  What follows a
+    ``#`` in ``source`` names a part of the folder's rows.
+    """
+    folder, _, part = source.partition("#")
+    fs, hpath = _fs_path(spark, folder)
+    state, pending = [part], [hpath]
+    while pending:
+        for entry in fs.listStatus(pending.pop()):
+            if entry.isDirectory():
+                pending.append(entry.getPath())
+            else:
+                state.append(f"{entry.getPath()} {entry.getLen()} {entry.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(state)).encode()).hexdigest()[:12]
 
 
 def complete_attempt(spark: SparkSession, folder: str) -> str | None:

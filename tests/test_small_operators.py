@@ -93,17 +93,19 @@ def test_nfc_paths_agree(spark):
     assert [r.c for r in rows][:3] == ["Älvhamn", "Älvhamn", "Sörstrand"]
 
 
-def test_approx_weekly_customers_exact_for_small_weeks(spark):
+def test_approx_weekly_customers(spark):
     from boxwise.operators.demand import approx_weekly_active_customers
     from boxwise.schemas import BOX_ORDERS
     t0 = dt.datetime(2026, 1, 5)
     # Invented order rows: week 1 has 40 customers, week 2 has 5,000, with repeats.
     rows = [(i, c, 1, 3, 1.0, True, t0) for i, c in enumerate(list(range(40)) * 3)]
     rows += [(10_000 + c, c, 2, 3, 1.0, True, t0) for c in range(5000)]
+    rows += [(20_000, None, 3, 3, 1.0, True, t0)]
     df = spark.createDataFrame(rows, BOX_ORDERS)
     got = {r.week: r.customers for r in approx_weekly_active_customers(df).collect()}
     assert got[1] == 40
     assert abs(got[2] - 5000) / 5000 < 0.05
+    assert got[3] == 0
 
 
 def test_command_line_lists_every_job():
