@@ -25,6 +25,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Given outright, it keeps adaptive execution from merging the small rows of
+    an index into one task, which would then read all the files.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of ``uri``; Hadoop's ``file:/x`` counts as ``/x``."""
     if uri.startswith("file:"):

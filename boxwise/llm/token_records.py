@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from boxwise.llm.storage import RecordFiles, read_ranges, written
+from boxwise.llm.storage import RecordFiles, read_ranges, shuffle_partitions, written
 from boxwise.llm.words import WordEncoder
 
 INDEX_SCHEMA = ("doc_id long, part int, position long, part_start long, n_tokens long, "
@@ -137,7 +137,7 @@ def map_token_records(index: DataFrame, folder: str, each: Callable[[np.ndarray]
     rows = (index.join(F.broadcast(starts), "part")
             .select("doc_id", (F.col("_before") + F.col("part_start")).alias("start"),
                     "id_bytes", "file", "offset", "length")
-            .repartitionByRange("file", "offset").sortWithinPartitions("file", "offset"))
+            .repartitionByRange(shuffle_partitions(index), "file", "offset").sortWithinPartitions("file", "offset"))
     schema = f"doc_id long, start long, {columns}"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
