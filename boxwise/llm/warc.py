@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from boxwise.llm.storage import RecordFiles, read_ranges, written
+from boxwise.llm.storage import RecordFiles, read_ranges, shuffle_partitions, written
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX_SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("digest", pa.string()),
@@ -142,7 +142,7 @@ def read_archives(selected: DataFrame, folder: str, with_payload: bool = True) -
                 yield pa.RecordBatch.from_arrays(arrays[:n], names=names[:n])
 
     ordered = (selected.select("page_id", "refers_to", "file", "offset", "length")
-               .repartitionByRange("file", "offset").sortWithinPartitions("file", "offset"))
+               .repartitionByRange(shuffle_partitions(selected), "file", "offset").sortWithinPartitions("file", "offset"))
     return ordered.mapInArrow(read, columns)
 
 
