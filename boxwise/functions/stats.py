@@ -38,6 +38,28 @@ def two_sided_normal_p(z: Column) -> Column:
         .when(a < 3.0, small).otherwise(large)
 
 
+def chi_square_p(x: Column, degrees: Column) -> Column:
+    """Upper tail of the chi-square distribution; NULL for NULL ``x`` or no degrees of freedom.
+
+    With h = x / 2 the tail is exp(-h) for 2 degrees and the two-sided normal
+    tail of sqrt(x) for 1; every 2 further degrees add h^a exp(-h) / Gamma(a + 1),
+    where a is half the degrees before them.  The terms are carried as logarithms.
+    """
+    h = x / 2.0
+    even = degrees % 2 == 0
+    start = F.when(even, F.lit(1.0)).otherwise(F.lit(0.5))
+    first = F.when(even, F.exp(-h)).otherwise(two_sided_normal_p(F.sqrt(x)))
+    log_gamma = F.when(even, F.lit(0.0)).otherwise(F.lit(math.lgamma(1.5)))
+    steps = F.floor((degrees - 1) / 2).cast("int")
+    added = F.aggregate(
+        F.when(steps > 0, F.sequence(F.lit(1), steps)).otherwise(F.array().cast("array<int>")),
+        F.struct(first.alias("tail"), (start * F.log(h) - h - log_gamma).alias("log_term")),
+        lambda acc, j: F.struct((acc["tail"] + F.exp(acc["log_term"])).alias("tail"),
+                                (acc["log_term"] + F.log(h / (start + j))).alias("log_term")))
+    return F.when(x.isNull() | (degrees < 1), F.lit(None).cast("double")) \
+        .when(x <= 0, F.lit(1.0)).otherwise(F.least(added["tail"], F.lit(1.0)))
+
+
 def two_proportion_ztest(x1: Column, n1: Column, x2: Column, n2: Column) -> dict[str, Column]:
     """Pooled two-proportion z-test, two-sided, no continuity correction.
 

@@ -188,6 +188,18 @@ def ab_test_report(spark: SparkSession, folder: str,
     return ex.ab_test_report(s.box_orders, lk.subscriber_lookup(s.subscribers), cutoff, horizon)
 
 
+def experiment_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the discount was assigned at random: arm sizes and attributes compared."""
+    s = _src(spark, folder)
+    return ex.experiment_balance(lk.subscriber_lookup(s.subscribers), s.brand_countries)
+
+
+def discount_survival(spark: SparkSession, folder: str, horizon: int = HORIZON) -> DataFrame:
+    """How long the customers of each arm keep ordering."""
+    s = _src(spark, folder)
+    return ex.discount_survival(s.box_orders, lk.subscriber_lookup(s.subscribers), horizon)
+
+
 # Demand ------------------------------------------------------------------------
 
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,6 +228,11 @@ def approx_weekly_active_customers(spark: SparkSession, folder: str) -> DataFram
     return dm.approx_weekly_active_customers(_src(spark, folder).box_orders)
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Past errors of the moving-average forecast for windows of 1 to 12 weeks."""
+    return dm.forecast_backtest(ov.weekly_orders(_src(spark, folder).box_orders))
+
+
 # Sampling ----------------------------------------------------------------------
 
 def sample_customers(spark: SparkSession, folder: str,

@@ -61,13 +61,13 @@ def revenue_by_country(orders: DataFrame, lookup: DataFrame,
                                          F.sum("revenue_nok").alias("revenue_nok"))
 
 
-_DIM = """
+DIM_SQL = """
 dim AS (SELECT lower(nfc_normalize(trim(brand))) AS bkey, brand AS canon, country
         FROM brand_countries)
 """
 
 # Reference SQL (DuckDB).
-WITH_COUNTRY_SQL = "WITH " + _DIM + """
+WITH_COUNTRY_SQL = "WITH " + DIM_SQL + """
 SELECT s.customer_id, s.brand, d.country FROM subscribers s
 LEFT JOIN dim d ON lower(nfc_normalize(trim(s.brand))) = d.bkey
 """
@@ -76,14 +76,14 @@ REVENUE_BY_COUNTRY_SQL = """
 WITH d0 AS (SELECT DISTINCT * FROM subscribers WHERE customer_id IS NOT NULL),
 lookup AS (SELECT d0.* FROM d0 JOIN (SELECT customer_id FROM d0 GROUP BY customer_id
                                      HAVING count(*) = 1) k USING (customer_id)),
-""" + _DIM + """
+""" + DIM_SQL + """
 SELECT d.country, count(*) AS orders, sum(o.box_price_nok) AS revenue_nok
 FROM box_orders o JOIN lookup l USING (customer_id)
 LEFT JOIN dim d ON lower(nfc_normalize(trim(l.brand))) = d.bkey
 GROUP BY d.country
 """
 
-NORMALIZE_SUBSCRIBER_TEXT_SQL = "WITH " + _DIM + """,
+NORMALIZE_SUBSCRIBER_TEXT_SQL = "WITH " + DIM_SQL + """,
 t AS (SELECT *, nfc_normalize(trim(brand)) AS b,
              nfc_normalize(trim(split_part(region, ',', 1))) AS town FROM subscribers)
 SELECT customer_id,

@@ -82,6 +82,27 @@ def approx_weekly_active_customers(orders: DataFrame, lg_entries: int = 14) -> D
             .orderBy("week"))
 
 
+def forecast_backtest(weekly: DataFrame, longest: int = 12) -> DataFrame:
+    """Error of the moving-average forecast in past weeks, for windows of 1 to ``longest`` rows.
+
+    Every window is tested on the same weeks: those with at least ``longest``
+    series rows before them.  The means are NULL when there is no such week.
+    """
+    order = Window.orderBy("week")
+    windows = range(1, longest + 1)
+    past = weekly.select(
+        "orders", F.row_number().over(order).alias("_pos"),
+        *[(F.avg("orders").over(order.rowsBetween(-k, -1)) - F.col("orders")).alias(f"_e{k}") for k in windows])
+    tested = past.where(F.col("_pos") > longest)
+    share = F.lit(100.0) / F.col("orders")
+    totals = tested.agg(F.count(F.lit(1)).alias("weeks_tested"), *[
+        F.struct(F.lit(k).alias("window_weeks"), F.avg(f"_e{k}").alias("mean_error"),
+                 F.avg(F.abs(f"_e{k}")).alias("mean_abs_error"),
+                 F.avg(F.abs(f"_e{k}") * share).alias("mean_abs_pct_error")).alias(f"_w{k}") for k in windows])
+    return (totals.select("weeks_tested", F.explode(F.array(*[f"_w{k}" for k in windows])).alias("_w"))
+            .select("_w.window_weeks", "weeks_tested", "_w.mean_error", "_w.mean_abs_error", "_w.mean_abs_pct_error"))
+
+
 _WEEKLY = """
 WITH weekly AS (SELECT week, count(*) AS orders FROM box_orders WHERE week IS NOT NULL
                 GROUP BY week),
@@ -118,3 +139,15 @@ SELECT brand, (max(week) + 1)::INT AS week,
             THEN avg(orders) FILTER (WHERE pos <= 4) END AS forecast
 FROM ranked GROUP BY brand
 """
+
+FORECAST_BACKTEST_SQL = """
+WITH weekly AS (SELECT week, count(*) AS orders, row_number() OVER (ORDER BY week) AS pos
+                FROM box_orders WHERE week IS NOT NULL GROUP BY week),
+errors AS (SELECT k, t.week, t.orders, avg(p.orders) - t.orders AS error
+           FROM range(1, 13) w(k) JOIN weekly t ON t.pos > 12
+           JOIN weekly p ON p.pos BETWEEN t.pos - k AND t.pos - 1
+           GROUP BY k, t.week, t.orders)
+SELECT w.k::INT AS window_weeks, count(error) AS weeks_tested, avg(error) AS mean_error,
+       avg(abs(error)) AS mean_abs_error, avg(100 * abs(error) / orders) AS mean_abs_pct_error
+FROM range(1, 13) w(k) LEFT JOIN errors USING (k) GROUP BY w.k
+"""

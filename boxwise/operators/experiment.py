@@ -8,10 +8,11 @@ active at the cutoff; unenrolled customers are not controls.  ``reordered`` is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from boxwise.functions import stats
 from boxwise.operators.churn import active_customers, recent_activity
+from boxwise.operators.country import DIM_SQL, normalize_subscriber_text
 
 ZTEST_COLUMNS = ["x1", "n1", "x2", "n2", "p1", "p2", "diff", "p_pool", "se", "z", "p_value"]
 
@@ -90,6 +91,75 @@ def ab_test_report(orders: DataFrame, lookup: DataFrame, cutoff: int = 25,
                                             "recommendation")
 
 
+BALANCE_ATTRIBUTES = ["brand", "region", "plan_meals", "signup_week"]
+
+
+def experiment_balance(lookup: DataFrame, brand_countries: DataFrame) -> DataFrame:
+    """Whether the arms look randomly assigned: their sizes and four attributes compared by chi-square.
+
+    All enrolled customers count, also those who never ordered.  Customers are
+    first counted per attribute value and arm; everything later works on those
+    counts.  ``arm_size`` tests the arms against equal halves, the others test
+    that the attribute does not depend on the arm.
+    """
+    arms = normalize_subscriber_text(lookup, brand_countries).where(
+        F.col("in_experiment") & F.col("got_discount").isNotNull())
+    treated = F.col("got_discount").cast("long")
+    values = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value"))
+                       for a in BALANCE_ATTRIBUTES])
+    cells = (arms.select(treated.alias("_t"), F.explode(values).alias("_v")).select("_t", "_v.*")
+             .where(F.col("value").isNotNull()).groupBy("attribute", "value")
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum("_t").alias("_x")))
+    totals = cells.groupBy("attribute").agg(F.sum("_n").alias("customers"), F.sum("_x").alias("_treated"))
+    share = F.try_divide(F.col("_treated"), F.col("customers"))
+    # One row per attribute: small whatever the number of customers.
+    fit = cells.join(F.broadcast(totals), "attribute").groupBy("attribute", "customers").agg(
+        F.sum(F.try_divide((F.col("_x") - F.col("_n") * share) ** 2, F.col("_n") * share * (1.0 - share)))
+        .alias("statistic"), (F.count(F.lit(1)) - 1).cast("int").alias("degrees_of_freedom"))
+    sizes = arms.agg(F.count(F.lit(1)).alias("_all"), F.coalesce(F.sum(treated), F.lit(0)).alias("_on"))
+    own = F.col("attribute") == "arm_size"
+    rows = sizes.select("*", F.explode(F.array(*map(F.lit, ["arm_size", *BALANCE_ATTRIBUTES]))).alias("attribute"))
+    tested = rows.join(fit, "attribute", "left").select(
+        "attribute",
+        F.when(own, F.col("_all")).otherwise(F.coalesce("customers", F.lit(0))).alias("customers"),
+        F.when(own, F.try_divide((2.0 * F.col("_on") - F.col("_all")) ** 2, F.col("_all")))
+        .when(F.col("degrees_of_freedom") > 0, F.col("statistic")).alias("statistic"),
+        F.when(own, F.lit(1)).otherwise(F.coalesce("degrees_of_freedom", F.lit(0))).alias("degrees_of_freedom"))
+    return tested.withColumn("p_value", stats.chi_square_p(F.col("statistic"), F.col("degrees_of_freedom")))
+
+
+def discount_survival(orders: DataFrame, lookup: DataFrame, horizon: int = 6) -> DataFrame:
+    """How long each arm keeps ordering: customers at risk, lapses and survival per week since the first order.
+
+    A customer lapses in the first order week that no order follows within
+    ``horizon`` weeks; weeks too recent to tell are not judged, and who has not
+    lapsed by then is at risk up to that point.
+    """
+    last = orders.agg(F.max("week").alias("week")).scalar() - horizon
+    weeks = (orders.where(F.col("customer_id").isNotNull() & F.col("week").isNotNull())
+             .select("customer_id", "week").distinct())
+    following = F.lead("week").over(Window.partitionBy("customer_id").orderBy("week"))
+    silent = F.col("_next").isNull() | (F.col("_next") > F.col("week") + horizon)
+    spells = (weeks.withColumn("_next", following).groupBy("customer_id")
+              .agg(F.min("week").alias("_first"), F.min(F.when(silent, F.col("week"))).alias("_lapse"))
+              .withColumn("_last", last).where(F.col("_first") <= F.col("_last")))
+    lapsed = F.coalesce(F.col("_lapse") <= F.col("_last"), F.lit(False))
+    ended = (_enrolled(lookup).where(F.col("got_discount").isNotNull()).join(spells, "customer_id")
+             .groupBy("got_discount", (F.when(lapsed, F.col("_lapse")).otherwise(F.col("_last"))
+                                       - F.col("_first")).alias("weeks_since_first_order"))
+             .agg(F.count(F.lit(1)).alias("_ended"), F.count(F.when(lapsed, 1)).alias("_lapsed")))
+    # From here on there is at most one row per arm and week.
+    every = ended.groupBy("got_discount").agg(F.max("weeks_since_first_order").alias("_end")).select(
+        "got_discount", F.explode(F.sequence(F.lit(0), F.col("_end"))).alias("weeks_since_first_order"))
+    order = Window.partitionBy("got_discount").orderBy("weeks_since_first_order")
+    at_risk = F.sum("_ended").over(order.rowsBetween(0, Window.unboundedFollowing))
+    table = every.join(ended, ["got_discount", "weeks_since_first_order"], "left").select(
+        "got_discount", "weeks_since_first_order", at_risk.alias("at_risk"),
+        F.coalesce("_lapsed", F.lit(0)).alias("lapsed"))
+    kept = F.product(1.0 - F.col("lapsed") / F.col("at_risk"))
+    return table.withColumn("survival", kept.over(order.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 _COHORT = """
 WITH d AS (SELECT DISTINCT * FROM subscribers WHERE customer_id IS NOT NULL),
 lookup AS (SELECT d.* FROM d JOIN (SELECT customer_id FROM d GROUP BY customer_id
@@ -141,3 +211,71 @@ AB_TEST_REPORT_SQL = _COHORT + f"""
 SELECT x1, n1, x2, n2, p1, p2, diff, p_pool, se, z, p_value, lift_pp, significant,
        {_RECOMMEND} AS recommendation FROM verdict
 """
+
+EXPERIMENT_BALANCE_SQL = "WITH " + DIM_SQL + """,
+d AS (SELECT DISTINCT * FROM subscribers WHERE customer_id IS NOT NULL),
+k AS (SELECT customer_id FROM d GROUP BY customer_id HAVING count(*) = 1),
+arms AS (SELECT d.got_discount AS treated, nullif(coalesce(m.canon, nfc_normalize(trim(d.brand))), '') AS brand,
+                nullif(lower(nfc_normalize(trim(split_part(d.region, ',', 1)))), '') AS region,
+                d.plan_meals, d.signup_week
+         FROM d JOIN k USING (customer_id) LEFT JOIN dim m ON lower(nfc_normalize(trim(d.brand))) = m.bkey
+         WHERE d.in_experiment AND d.got_discount IS NOT NULL),
+long AS (SELECT 'brand' AS attribute, brand AS value, treated FROM arms
+         UNION ALL SELECT 'region', region, treated FROM arms
+         UNION ALL SELECT 'plan_meals', plan_meals::VARCHAR, treated FROM arms
+         UNION ALL SELECT 'signup_week', signup_week::VARCHAR, treated FROM arms),
+present AS (SELECT * FROM long WHERE value IS NOT NULL),
+grid AS (SELECT a.attribute, v.value, t.treated,
+                (SELECT count(*) FROM present p WHERE p.attribute = a.attribute AND p.value = v.value
+                                                  AND p.treated = t.treated) AS seen,
+                (SELECT count(*) FROM present p WHERE p.attribute = a.attribute AND p.value = v.value)
+                * (SELECT count(*) FROM present p WHERE p.attribute = a.attribute AND p.treated = t.treated)
+                / a.n AS expected
+         FROM (SELECT attribute, count(*) AS n FROM present GROUP BY attribute) a
+         JOIN (SELECT DISTINCT attribute, value FROM present) v USING (attribute)
+         CROSS JOIN (VALUES (true), (false)) t(treated)),
+tests AS (SELECT attribute, count(DISTINCT value)::INT - 1 AS df,
+                 CASE WHEN min(expected) > 0 AND count(DISTINCT value) > 1
+                      THEN sum((seen - expected) ^ 2 / nullif(expected, 0)) END AS x
+          FROM grid GROUP BY attribute),
+every AS (SELECT 'arm_size' AS attribute, count(*) AS customers, 1 AS df,
+                 (count(*) FILTER (WHERE treated) - count(*) FILTER (WHERE NOT treated)) ^ 2
+                 / nullif(count(*), 0) AS x FROM arms
+          UNION ALL
+          SELECT a.attribute, (SELECT count(*) FROM present p WHERE p.attribute = a.attribute),
+                 coalesce(t.df, 0), t.x
+          FROM (VALUES ('brand'), ('region'), ('plan_meals'), ('signup_week')) a(attribute)
+          LEFT JOIN tests t USING (attribute)),
+tails AS (SELECT *, CASE WHEN df % 2 = 0 THEN 1.0 ELSE 0.5 END AS a0,
+                 CASE WHEN df % 2 = 0 THEN exp(-x / 2) ELSE """ + stats.NORMAL_P_DUCKDB.format(z="sqrt(x)") + """ END
+                 AS tail FROM every)
+SELECT attribute, customers, x AS statistic, df AS degrees_of_freedom,
+       CASE WHEN x = 0 THEN 1.0 WHEN x > 0 THEN tail + coalesce(list_sum(list_transform(
+           range(0, (df - 1) // 2),
+           lambda j: exp((a0 + j) * ln(greatest(x, 1e-300) / 2) - x / 2 - lgamma(a0 + j + 1)))), 0) END AS p_value
+FROM tails
+"""
+
+DISCOUNT_SURVIVAL_SQL = """
+WITH d AS (SELECT DISTINCT * FROM subscribers WHERE customer_id IS NOT NULL),
+k AS (SELECT customer_id FROM d GROUP BY customer_id HAVING count(*) = 1),
+arms AS (SELECT customer_id, got_discount FROM d JOIN k USING (customer_id)
+         WHERE in_experiment AND got_discount IS NOT NULL),
+bound AS (SELECT max(week) - 6 AS last FROM box_orders),
+weeks AS (SELECT DISTINCT customer_id, week FROM box_orders JOIN arms USING (customer_id) WHERE week IS NOT NULL),
+lapses AS (SELECT w.customer_id, min(w.week) AS week FROM weeks w, bound
+           WHERE w.week <= last AND NOT EXISTS (SELECT 1 FROM weeks n WHERE n.customer_id = w.customer_id
+                                                AND n.week BETWEEN w.week + 1 AND w.week + 6)
+           GROUP BY w.customer_id),
+times AS (SELECT a.got_discount, l.week IS NOT NULL AS lapsed, coalesce(l.week, last) - f.week AS t
+          FROM arms a JOIN (SELECT customer_id, min(week) AS week FROM weeks GROUP BY customer_id) f USING (customer_id)
+          LEFT JOIN lapses l USING (customer_id), bound WHERE f.week <= last),
+steps AS (SELECT e.got_discount, s.t, count(*) FILTER (WHERE x.t >= s.t) AS at_risk,
+                 count(*) FILTER (WHERE x.t = s.t AND x.lapsed) AS lapsed
+          FROM (SELECT got_discount, max(t) AS longest FROM times GROUP BY got_discount) e
+          JOIN range(0, 1000) s(t) ON s.t <= e.longest JOIN times x ON x.got_discount = e.got_discount
+          GROUP BY e.got_discount, s.t)
+SELECT got_discount, t::INT AS weeks_since_first_order, at_risk, lapsed,
+       product(1 - lapsed / at_risk) OVER (PARTITION BY got_discount ORDER BY t) AS survival
+FROM steps
+"""
