@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxwise import __version__
+from boxwise.operators import backtest as bt
 from boxwise.operators import churn as ch
 from boxwise.operators import country as co
 from boxwise.operators import demand as dm
@@ -27,6 +28,7 @@ from boxwise.operators import sensitivity as sv
 from boxwise.plans import churn_model as cm
 from boxwise.plans import dashboard as dash
 from boxwise.plans.orders_table import OrdersTable
+from boxwise.schemas import BOX_ORDERS, SUBSCRIBERS
 from boxwise.session import fresh_folder, run_folder, shared_root
 from boxwise.sources import catalog as ct
 from boxwise.sources import feed as fd
@@ -340,6 +342,21 @@ def churn_model_report(spark: SparkSession, folder: str,
                                  folder, cutoff, horizon)
 
 
+def retention_call_list(spark: SparkSession, folder: str, horizon: int = HORIZON) -> DataFrame:
+    """Today's active customers by the revenue at risk; writes the list and the model behind it."""
+    s = _src(spark, folder)
+    return cm.retention_call_list(spark, s.box_orders, lk.subscriber_lookup(s.subscribers), folder, horizon)
+
+
+def churn_model_backtest(spark: SparkSession, folder: str, horizon: int = HORIZON) -> DataFrame:
+    """How well a model of the past ranked the customers of each later week (cutoffs 16 to 45)."""
+    s = _src(spark, folder)
+    first, last = 16, 45
+    rows = bt.training_rows_by_cutoff(s.box_orders, lk.subscriber_lookup(s.subscribers), first - horizon, last, horizon)
+    stored = materialize(rows, fresh_folder(spark, "churn_model_backtest"))
+    return bt.churn_model_backtest(stored, first, last, horizon)
+
+
 # Text and country --------------------------------------------------------------
 
 def with_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -493,6 +510,15 @@ def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
     return ct.read_orders_csv(spark, target)
 
 
+def import_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the CSV folders ``customers`` and ``orders`` into stored tables and profiles what arrived."""
+    database = "boxwise_imports"
+    exports = {"customers": SUBSCRIBERS, "orders": BOX_ORDERS}
+    ct.save_tables(spark, {name: ct.read_csv_export(spark, f"{folder.rstrip('/')}/{name}", schema)
+                           for name, schema in exports.items()}, database, run_folder(spark, "catalog", database))
+    return ct.profile_tables(spark, database, list(exports))
+
+
 def load_or_build_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Builds clean_subscribers and clean_box_orders once per input folder, then reuses them."""
     s = _src(spark, folder)

@@ -101,6 +101,32 @@ def churn_model_report(spark: SparkSession, orders: DataFrame, lookup: DataFrame
                           auc.scalar().alias("auc"), "accuracy")
 
 
+def retention_call_list(spark: SparkSession, orders: DataFrame, lookup: DataFrame, source: str,
+                        horizon: int = 6, revenue_weeks: int = 8) -> DataFrame:
+    """Customers active in the latest order week, with their churn risk and recent revenue, most at stake first.
+
+    The model learns from the customers active ``horizon`` weeks earlier, whose
+    outcome is known by now.  Its weights and scaling values (``scoring_model``)
+    and the list itself are written next to the training table.
+    """
+    today = orders.agg(F.max("week")).first()[0]
+    if today is None:
+        raise model.ModelFitError("there are no orders with a week to learn from")
+    past = training_table(spark, orders, lookup, source, today - horizon, horizon)
+    scales = model.scaling(past)
+    fit = model.fit_logistic(model.standardize(past, scales=scales))
+    folder = model_folder(spark, source, today, horizon)
+    used = spark.createDataFrame([(f, *scales[f]) for f in FEATURES], "term string, mean double, deviation double")
+    write_attempt(fit.coefficients(spark).join(used, "term", "left").coalesce(1), folder + "/scoring_model")
+    now = model.standardize(churn.churn_features(orders, lookup, today), scales=scales)
+    revenue = (churn.trailing_window(orders, today, revenue_weeks).groupBy("customer_id")
+               .agg(F.sum("box_price_nok").alias("_revenue")))
+    calls = (model.score(now, fit).join(revenue, "customer_id", "left")
+             .select("customer_id", "churn_risk", F.coalesce("_revenue", F.lit(0.0)).alias("revenue_last_8w"))
+             .withColumn("revenue_at_risk", F.col("churn_risk") * F.col("revenue_last_8w")))
+    return materialize(calls, folder + "/call_list").orderBy(F.col("revenue_at_risk").desc(), "customer_id")
+
+
 def _z(col: str, i: int) -> str:
     return f"CASE WHEN s{i} > 0 THEN ({col} - m{i}) / s{i} ELSE 0.0 END AS {col}"
 

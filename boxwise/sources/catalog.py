@@ -17,6 +17,7 @@ same application; any other existing target is refused.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -25,6 +26,13 @@ from boxwise.sources.store import complete_attempt, path_exists, write_attempt
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Text survives a round trip: quotes are doubled, outer white space stays, a record ends
+# at a line feed outside quotes, and only an unquoted empty field is NULL.
+CSV_TEXT = {"header": True, "escape": '"', "lineSep": "\n", "timeZone": "UTC",
+            "timestampFormat": ISO_MICROS + "XXX",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+UNQUOTED_EMPTY = "\u0000"
+
 _OWNED: set[tuple[str, str]] = set()
 
 
@@ -52,9 +60,7 @@ def write_csv(df: DataFrame, target: str) -> None:
             c = F.when(c, F.lit("True")).when(~c, F.lit("False"))
         cols.append(c.alias(field.name))
     # Spark's CSV writer trims text by default; stored values must survive unchanged.
-    (df.select(*cols).write.mode("overwrite").option("header", True).option("nullValue", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("timeZone", "UTC").option("timestampFormat", ISO_MICROS + "XXX").csv(target))
+    df.select(*cols).write.mode("overwrite").options(**CSV_TEXT).option("nullValue", "").csv(target)
 
 
 def export_orders_csv(orders: DataFrame, target: str) -> None:
@@ -62,11 +68,30 @@ def export_orders_csv(orders: DataFrame, target: str) -> None:
     write_csv(orders.select(*ORDER_COLUMNS), target)
 
 
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV folder with a header and the declared types; text may hold line breaks."""
+    return (spark.read.schema(schema).options(**CSV_TEXT).option("multiLine", True)
+            .option("nullValue", UNQUOTED_EMPTY).csv(path))
+
+
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an order CSV folder back with the declared order schema."""
-    return (spark.read.schema(BOX_ORDERS).option("header", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("timestampFormat", ISO_MICROS + "XXX").csv(path))
+    return spark.read.schema(BOX_ORDERS).options(**CSV_TEXT).csv(path)
+
+
+def profile_tables(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of stored tables."""
+    profiles = []
+    for name in names:
+        table = spark.table(f"{database}.{name}")
+        found = table.agg(F.count(F.lit(1)).alias("row_count"), *[
+            F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("null_count"),
+                     F.count_distinct(F.col(c)).alias("distinct_count")).alias(f"_{i}")
+            for i, c in enumerate(table.columns)])
+        columns = F.explode(F.array(*[f"_{i}" for i in range(len(table.columns))]))
+        profiles.append(found.select("row_count", columns.alias("_c")).select(
+            F.lit(name).alias("table_name"), "_c.column_name", "row_count", "_c.null_count", "_c.distinct_count"))
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def save_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str,
