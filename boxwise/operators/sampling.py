@@ -1,59 +1,39 @@
 """A repeatable sample of exactly n customers, and the orders that belong to it.
 
 Customers are ordered by the MD5 of ``'sample:<seed>:<customer_id>'`` and then
-by id; the first n are the sample.  Because MD5 keys are uniform, only ids
-whose key falls in a small leading share of the key range are ever
-de-duplicated and sorted (see ``_candidates``).  The order depends only on the ids, so the
+by id; the first n are the sample.  The order depends only on the ids, so the
 sample is the same whatever the row order or partitioning, and a larger n
 always contains a smaller one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from boxwise.functions.ordering import global_row_number, hash_key
+from boxwise.functions.ordering import hash_key
 from boxwise.operators.overview import order_kpis
 
-# Up to this many rows, ``orderBy().limit()`` runs as a per-partition top-n
-# followed by a merge of small lists; larger samples use the exact global rank.
-TOP_N_LIMIT = 100_000
+BUCKET_HEX = 4
+# Samples of at most this many ids are broadcast to the orders; larger ones are joined by shuffling.
+BROADCAST_IDS = 100_000
 
 
-PREFIX_HEX = 12
-
-
-def _candidates(subscribers: DataFrame, n: int, seed: int) -> DataFrame:
-    """Distinct ids whose key falls below a threshold holding at least ``n`` of them.
+def sample_customers(subscribers: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Exactly ``min(n, customers)`` distinct customer_ids, without replacement.
 
-    MD5 keys are uniform, so the n smallest keys lie below about n/N of the
-    key range.  The threshold starts from an HLL estimate of N with a margin
-    and doubles until at least n distinct ids fall below it; every id below
-    the threshold is kept, so the n smallest keys are always among them.
-    Rows are filtered before de-duplication, so only the candidates shuffle.
+    Keys are uniform, so their first digits make 65,536 even buckets.  Counts
+    per bucket tell which buckets hold the first n keys; only those are ranked.
     """
-    present = subscribers.where(F.col("customer_id").isNotNull())
-    keyed = present.select("customer_id",
-                           hash_key("sample", seed, F.col("customer_id")).alias("_key"))
-    estimate = present.agg(F.approx_count_distinct("customer_id")).first()[0] or 0
-    span = 16 ** PREFIX_HEX
-    share = (1.5 * n + 64) / estimate if estimate else 1.0
-    while share < 1.0:
-        limit = format(int(share * span), f"0{PREFIX_HEX}x")
-        cand = keyed.where(F.substring("_key", 1, PREFIX_HEX) <= F.lit(limit)).distinct()
-        if cand.count() >= n:
-            return cand
-        share *= 2
-    return keyed.distinct()
-
-
-def sample_customers(subscribers: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
-    """Exactly ``min(n, customers)`` distinct customer_ids, without replacement."""
-    cand = _candidates(subscribers, n, seed)
-    if n <= TOP_N_LIMIT:
-        return cand.orderBy("_key", "customer_id").limit(n).select("customer_id")
-    ranked = global_row_number(cand, [F.col("_key"), F.col("customer_id")], "_rank")
-    return ranked.where(F.col("_rank") <= n).select("customer_id")
+    keyed = (subscribers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+             .withColumn("_key", hash_key("sample", seed, F.col("customer_id")))
+             .withColumn("_b", F.substring("_key", 1, BUCKET_HEX)))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
+    buckets = (keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+               .where(F.col("_before") < n))
+    inside = Window.partitionBy("_b").orderBy("_key", "customer_id")
+    return (keyed.join(F.broadcast(buckets), "_b").withColumn("_rank", F.row_number().over(inside))
+            .where(F.col("_before") + F.col("_rank") <= n).select("customer_id"))
 
 
 def restrict_orders(orders: DataFrame, sample: DataFrame, n: int | None = None) -> DataFrame:
@@ -63,7 +43,7 @@ def restrict_orders(orders: DataFrame, sample: DataFrame, n: int | None = None)
     sample is broadcast (its size is proven by ``n``); otherwise the planner
     chooses the join.
     """
-    keys = F.broadcast(sample) if n is not None and n <= TOP_N_LIMIT else sample
+    keys = F.broadcast(sample) if n is not None and n <= BROADCAST_IDS else sample
     return orders.join(keys, "customer_id", "left_semi").select(*orders.columns)
 
 
