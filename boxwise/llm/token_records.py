@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from boxwise.llm.storage import RecordFiles, read_ranges, shuffle_partitions, written
-from boxwise.llm.words import WordEncoder
+from boxwise.llm.words import word_encoder
 
 INDEX_SCHEMA = ("doc_id long, part int, position long, part_start long, n_tokens long, "
                 "id_bytes int, file string, offset long, length long")
@@ -101,7 +101,7 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, folder: str, end_i
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, files = WordEncoder(tokenizer_file), RecordFiles(folder, ".tokens")
+        encoder, files = word_encoder(tokenizer_file), RecordFiles(folder, ".tokens")
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         part, tokens, position = TaskContext.get().partitionId(), 0, 0
         for batch in batches:

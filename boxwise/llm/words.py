@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 import string
 
 import numpy as np
 
 PUNCTUATION = string.punctuation.encode()
+# Latin letters: composed already, and lower-cased one by one.
+LAST_LATIN = "\u024f"
 
 
 class WordEncoder:
@@ -15,7 +19,9 @@ class WordEncoder:
 
     Such a tokenizer never joins characters across white space, so a text's
     ids are those of its words in a row.  Distinct words go to the tokenizer
-    many at a time, parted by ``separator``, one of its special tokens.
+    many at a time, parted by ``separator``, one of its special tokens.  Words
+    of Latin letters, which it keeps whole, go straight to its merges; there
+    the suffix that marks the last token of a word parts them.
     Upper-case ASCII letters and closing punctuation are split off first: they
     never change the ids of what stands before them.  The memory for known
     words is emptied when it holds ``max_words``.
@@ -23,14 +29,20 @@ class WordEncoder:
 
     def __init__(self, path: str, separator: str = "<|startoftext|>", max_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
-        self.specials = [t.content.encode().lower()
-                         for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(re.escape(t.encode().lower()) for t in added)).search
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.last[[i for token, i in self.letters.get_vocab().items() if token.endswith(suffix)]] = True
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
@@ -38,29 +50,42 @@ class WordEncoder:
 
     def _split(self, word: bytes) -> tuple[bytes, bytes]:
         lower = word.lower()
-        if any(s in lower for s in self.specials):
+        if self.special(lower):
             return word, b""
         stem = lower.rstrip(PUNCTUATION)
         if stem and stem[-1:].isalnum():
             return stem, lower[len(stem):]
         return lower, b""
 
+    def _store(self, group: list[bytes], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        """Add the pieces of ``group``, whose ids end at ``ends`` with ``gap`` ids between them, to ``stems``."""
+        data, start, width = ids.tobytes(), 0, ids.itemsize
+        for piece, end in zip(group, ends.tolist(), strict=True):
+            self.stems[piece] = data[start * width:end * width]
+            start = end + gap
+
     def _encode(self, pieces: list[bytes]) -> None:
         """Add the ids of new pieces to ``stems``."""
-        plain = [p for p in pieces if not any(s in p.lower() for s in self.specials)]
-        alone = [p for p in pieces if any(s in p.lower() for s in self.specials)]
-        groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
-        joined = [self.separator.join(p.decode() for p in g) for g in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(found.ids, dtype=self.dtype)
-            cuts = np.flatnonzero(ids == self.separator_id) * ids.itemsize
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(group, [*cuts.tolist(), len(data)]):
-                self.stems[piece] = data[start:end]
-                start = end + ids.itemsize
-        for piece in alone:
-            ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-            self.stems[piece] = np.array(ids, dtype=self.dtype).tobytes()
+        latin, latin_texts, plain = [], [], []
+        for piece in pieces:
+            text = piece.decode().lower()
+            if text.isalpha() and max(text) <= LAST_LATIN:
+                latin.append(piece)
+                latin_texts.append(text)
+            elif self.special(piece.lower()):
+                ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+                self.stems[piece] = np.array(ids, dtype=self.dtype).tobytes()
+            else:
+                plain.append(piece)
+        for i in range(0, len(latin), 500):
+            found = self.letters.encode_batch_fast([" ".join(latin_texts[i:i + 500])], add_special_tokens=False)
+            ids = np.array(found[0].ids, dtype=self.dtype)
+            self._store(latin[i:i + 500], ids, np.flatnonzero(self.last[ids]) + 1, 0)
+        for i in range(0, len(plain), 500):
+            joined = self.separator.join(p.decode() for p in plain[i:i + 500])
+            found = self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+            ids = np.array(found[0].ids, dtype=self.dtype)
+            self._store(plain[i:i + 500], ids, np.append(np.flatnonzero(ids == self.separator_id), len(ids)), 1)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian ids of each text as ``dtype``."""
@@ -78,3 +103,9 @@ class WordEncoder:
             self.known[word] = self.stems[stem] + self.stems[tail] if tail else self.stems[stem]
         known = self.known
         return [b"".join([known[w] for w in words]) for words in split]
+
+
+@functools.cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(path)
