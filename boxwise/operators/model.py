@@ -131,7 +131,8 @@ class _Newton:
         """Take a Newton step from the sums at ``w``, or halve the last one if it raised the loss."""
         w, k = self.w, len(self.w)
         loss = sums["loss"] + 0.5 * float(np.dot(w[:-1], w[:-1]))
-        if self.best_loss is not None and loss > self.best_loss * (1 + 1e-15) + 1e-300:
+        # Sums over many rows differ in their last digits; only a larger rise counts.
+        if self.best_loss is not None and loss > self.best_loss * (1 + 1e-11):
             self.w = (w + self.best_w) / 2.0
             return
         grad = np.array([sums[f"g{i}"] for i in range(k)])
