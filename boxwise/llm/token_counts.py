@@ -12,6 +12,7 @@ piece.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -46,7 +47,9 @@ def pieces(text: Column, special: list[str]) -> Column:
     return F.when(holds, cut).otherwise(F.regexp_extract_all(text, F.lit(f"({PIECES})")))
 
 
+@functools.cache
 def _load(path: str):
+    """One tokenizer for all tasks that a Python worker runs."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
