@@ -537,8 +537,8 @@ def run_sql(spark: SparkSession, folder: str, text: str = WEEKLY_ORDERS_TEXT) ->
 
 
 def dashboard_refresh(spark: SparkSession, folder: str,
-                      cutoff: int = CUTOFF, horizon: int = HORIZON, sample_size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
-    """All four dashboard views for a cutoff, horizon and sample of customers."""
+                      cutoff: int = CUTOFF, horizon: int = HORIZON, sample_size: int | None = None, seed: int = SEED) -> DataFrame:
+    """All four dashboard views for a cutoff and horizon, of all customers or a sample of them."""
     s = _src(spark, folder)
     return dash.refresh(spark, s.subscribers, s.box_orders, folder,
                         fresh_folder(spark, "dashboard"), cutoff, horizon, sample_size, seed)

@@ -7,6 +7,7 @@ from boxwise.operators import sampling
 from boxwise.plans import dashboard
 from boxwise.sources.tables import load_sources
 from tests.compare import same_multiset, spark_rows
+from tests.conftest import data_root
 
 
 def test_whole_population_matches_the_jobs(spark, small_dir, scratch):
@@ -32,3 +33,12 @@ def test_sampled_headline_counts_the_sample(spark, small_dir, scratch):
     sample = sampling.sample_customers(s.subscribers, 200, 42)
     want = sampling.sampled_order_kpis(s.box_orders, sample, 200).first()
     assert (head.total_customers, head.total_orders) == (want.total_customers, want.total_orders)
+
+
+def test_all_customers_are_covered_by_default(spark, scratch, monkeypatch):
+    folder = data_root() + "/sf0.01"
+    monkeypatch.setattr(jobs, "fresh_folder", lambda *_: scratch + "/d3")
+    jobs.dashboard_refresh(spark, folder).collect()
+    head = spark.read.parquet(scratch + "/d3/overview/headline")
+    assert jobs.customer_count(spark, folder).first()[0] > 1000
+    assert same_multiset(spark_rows(head), spark_rows(jobs.overview_report(spark, folder)))
