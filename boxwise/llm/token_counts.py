@@ -76,12 +76,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
                  text_column: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row; null and empty texts have no tokens.
 
-    Repeated rows are each returned.  ``twin``, a hash of the text, tells rows
-    with the same id apart.
+    Repeated rows are each returned.  ``twin``, a 64-bit hash of the text, tells
+    rows with the same id apart.
     """
     special = [t.content for t in _load(tokenizer_file).get_added_tokens_decoder().values()]
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("doc_id"), (F.hash(text).bitwiseAND(0xFFFFFF)).alias("twin"), text.alias("text"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("twin"), text.alias("text"))
     cut = rows.select("doc_id", "twin", F.explode(pieces(F.col("text"), special)).alias("piece"))
 
     counted = written(piece_lengths(cut.groupBy("piece").agg(F.count("*").alias("uses")), tokenizer_file),
@@ -97,7 +97,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
                    .select("doc_id", "twin", F.coalesce("piece_tokens", F.lit(1)).alias("n"),
                            F.when(F.col("piece_tokens").isNull(), F.col("piece")).alias("rest"))
                    .groupBy("doc_id", "twin", "rest").agg(F.sum("n").alias("n"))
-                   .withColumn("spread", F.when(F.col("rest").isNull(), F.col("twin") + 1).otherwise(0))
+                   .withColumn("spread", F.when(F.col("rest").isNull(), F.col("twin").bitwiseAND(0xFFFFFF).cast("int") + 1).otherwise(0))
                    .withColumn("rest", F.coalesce("rest", F.lit(""))))
     sums = (by_document.join(rare, ["rest", "spread"], "left")
             .groupBy("doc_id", "twin")
