@@ -26,7 +26,7 @@ SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
 QUERIES_AT_ONCE = 128
 # Shares of the lists after which the bounds are compared.
-READ = (0.25, 0.6)
+READ = (0.25, 0.6, 0.8, 0.9, 0.95)
 
 
 class SortedLists:
@@ -48,27 +48,31 @@ class SortedLists:
         lower = plus @ np.where(x >= high, x, self.lists[0]).T + minus @ np.where(x <= low, x, self.lists[-1]).T
         return lower, upper
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The ``k`` best (id, score) for each query, ties to the smaller id, itself left out."""
-        queries = queries.astype(self.vectors.dtype)
+    def rivals(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray | slice]]:
+        """For each query, by its place, the places of the vectors that can be among its ``k`` best.
+
+        The lists are read on until few are left, for some queries to their ends.
+        """
+        few = max(8 * k, len(self.ids) // 16)
         open_ = np.arange(len(queries))
         for share in READ:
-            if len(self.ids) <= 8 * k or not len(open_):
+            if len(self.ids) <= few or not len(open_):
                 break
             lower, upper = self.bounds(queries[open_], share)
             lower[query_ids[open_][:, None] == self.ids] = -np.inf
-            least = np.partition(lower, -k, axis=1)[:, -k]
-            rivals = upper >= least[:, None]
-            few = rivals.sum(1) <= 8 * k
-            for i in np.flatnonzero(few):
-                at, query = np.flatnonzero(rivals[i]), open_[i]
-                yield self._best(query_ids[query], self.ids[at], self.vectors[at] @ queries[query], k)
-            open_ = open_[~few]
-            if rivals.mean() > 0.5:
-                break
-        scores = queries[open_] @ self.vectors.T  # the lists read to their ends
-        for query, row in zip(open_, scores):
-            yield self._best(query_ids[query], self.ids, row, k)
+            possible = upper >= np.partition(lower, -k, axis=1)[:, -k, None]
+            decided = possible.sum(1) <= few
+            for i in np.flatnonzero(decided):
+                yield open_[i], np.flatnonzero(possible[i])
+            open_ = open_[~decided]
+        for place in open_:
+            yield place, slice(None)
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The ``k`` best (id, score) for each query, ties to the smaller id, itself left out."""
+        queries = queries.astype(self.vectors.dtype)
+        for place, at in self.rivals(query_ids, queries, k):
+            yield self._best(query_ids[place], self.ids[at], self.vectors[at] @ queries[place], k)
 
     @staticmethod
     def _best(query: int, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[int, np.ndarray, np.ndarray]:

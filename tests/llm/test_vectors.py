@@ -68,6 +68,14 @@ def test_bounds_hold_and_decide():
     assert found == {q: sorted((queries[q] @ x.T).tolist(), reverse=True)[:5] for q in range(-4, 0)}
 
 
+def test_bounds_decide_for_long_vectors():
+    rng = np.random.default_rng(2)
+    x = np.floor(64 * (rng.normal(size=(40, 64))[np.arange(4000) % 40] + rng.normal(scale=0.3, size=(4000, 64))) / 8)
+    lists = top_k.SortedLists(np.arange(4000), x)
+    left = {place: len(lists.ids[at]) for place, at in lists.rivals(np.arange(50), x[:50].astype(np.float32), 20)}
+    assert len(left) == 50 and max(left.values()) <= 250
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert multi_index.near_duplicate_vectors(none, cosine=0.93).count() == 0
