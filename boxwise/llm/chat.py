@@ -156,17 +156,21 @@ def read_conversations(records: DataFrame, tokenizer_file: str) -> DataFrame:
             texts, said = [], []
             for ids, learned in zip(batch.column(3), batch.column(4)):
                 ids, learned = ids.values.to_numpy(), learned.values.to_numpy(zero_copy_only=False)
-                texts.append(tokenizer.decode(ids).decode())
-                said.append(tokenizer.decode(ids[learned]).decode())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.string()), pa.array(said, pa.string())],
+                data, starts = tokenizer.decode(ids), np.append(0, np.cumsum(tokenizer.sizes[ids]))
+                texts.append(data.decode())
+                # Marks part the learned texts, so each run of learned tokens is one of them.
+                spans = starts[np.flatnonzero(np.diff(learned, prepend=False, append=False))].reshape(-1, 2)
+                said.append([data[start:end].decode() for start, end in spans])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.string()),
+                                              pa.array(said, pa.list_(pa.string()))],
                                              names=["conv_id", "part", "piece", "formatted", "said"])
 
-    read = records.mapInArrow(decode, "conv_id long, part long, piece int, formatted string, said string")
+    read = records.mapInArrow(decode, "conv_id long, part long, piece int, formatted string, said array<string>")
     turns = F.transform(F.split(F.expr(f"substring(formatted, {len(TURN) + 1})"), rf"\Q{TURN}\E"), lambda t: F.struct(
         unescape(F.substring_index(t, SAYS, 1)).alias("role"),
         unescape(F.regexp_replace(F.substring_index(t, SAYS, -1), rf"\Q{END}\E$", "")).alias("text")))
     return read.select("conv_id", "part", "piece", F.length("formatted").cast("long").alias("chars"),
-                       unescape(F.col("said")).alias("learned"), turns.alias("turns"))
+                       F.array_join(F.transform("said", unescape), "").alias("learned"), turns.alias("turns"))
 
 
 def conversation_digests(read: DataFrame) -> DataFrame:

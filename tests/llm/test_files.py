@@ -56,7 +56,8 @@ def test_damaged_records_are_refused():
 # Made-up chat turns, full of marks and half marks.
 TURNS = [(1, 0, "system", "Be <|end|> brief"), (1, 1, "user", "<\\|turn|>\n"), (1, 2, "assistant", "<|says|><|endoftext|> ok "),
          (1, 2, "assistant", "<|says|><|endoftext|> ok "), (1, None, "assistant", "late"), (2, 0, "assistant", None),
-         (2, 5, None, "né 漢字 🙂"), (2, 700, "assistant", " <\\\\|"), (None, 0, "user", "whose?"), (3, 1, "assistant", "é" * 70_000)]
+         (2, 5, None, "né 漢字 🙂"), (2, 700, "assistant", " <\\\\|"), (None, 0, "user", "whose?"), (3, 1, "assistant", "é" * 70_000),
+         (4, 0, "assistant", "a <"), (4, 1, "assistant", "\\|b")]
 
 
 def test_chat_records_say_what_was_said(spark):
@@ -68,7 +69,7 @@ def test_chat_records_say_what_was_said(spark):
         turns_so_far, learned = said.get(r.conv_id, ([], ""))
         said[r.conv_id] = turns_so_far + [tuple(t) for t in r.turns], learned + r.learned
     digests = {r.conv_id: r for r in chat.conversation_digests(read).collect()}
-    for conv_id in (1, 2, 3, None):
+    for conv_id in (1, 2, 3, 4, None):
         want = [(role or "", text or "") for c, _, role, text in TURNS if c == conv_id]
         learned = "".join(text for role, text in want if role == "assistant")
         assert said[conv_id] == (want, learned)
