@@ -114,7 +114,8 @@ def read_archives(selected: DataFrame, folder: str, with_payload: bool = True) -
     Returns the index row with ``payload_bytes``, ``payload_digest`` (hex
     SHA-1) and, if wanted, ``payload``, all taken from the record's own
     bytes.  Revisits hold no payload: theirs are null.  Raises ValueError if
-    a payload does not match the digest its record states.
+    a payload does not match the digest its record states, or if a record
+    does not refer to the one that the index names.
     """
     columns = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string"
     kept = ["page_id", "record_type", "refers_to"]
@@ -129,6 +130,8 @@ def read_archives(selected: DataFrame, folder: str, with_payload: bool = True) -
                 ranges = zip(*(w[at:at + 200] for w in where))
                 for page_id, refers_to, data in zip(page[at:at + 200], refers[at:at + 200], read_ranges(folder, ranges)):
                     fields, payload = parse_record(gzip.decompress(data))
+                    if fields.get("WARC-Refers-To") != (None if refers_to is None else _record_id(refers_to)):
+                        raise ValueError(f"record of page {page_id} does not refer to page {refers_to}")
                     if fields["WARC-Type"] == "revisit":
                         out.append((page_id, "revisit", refers_to, None, None, None))
                         continue

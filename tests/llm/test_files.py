@@ -7,6 +7,8 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from boxwise.llm import chat, token_records, warc
 
@@ -27,6 +29,10 @@ def test_archives_keep_one_copy_of_long_payloads(spark, scratch):
         kind = ("revisit", 3) if i == 1 else ("response", None)
         assert (found[i].payload_bytes, found[i].payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
         assert (found[i].record_type, found[i].refers_to) == kind
+    # Made up for this test: an index that names another response than the archive does.
+    wrong = index.withColumn("refers_to", F.col("refers_to") + 4)
+    with pytest.raises(PythonException, match="does not refer to page 7"):
+        warc.read_archives(wrong, scratch).collect()
 
 
 def test_token_records_hold_the_ids(spark, scratch):
