@@ -19,3 +19,9 @@ def test_each_stage_keeps_its_promise(spark, odd_dir):
     raw, good, distinct, mixed, encoded = counts
     assert raw * 0.7 < good < raw and good * 0.8 < distinct < good and mixed == encoded > 0
     assert docs.where("not lossless").count() == 0
+
+
+def test_no_documents_give_no_ids(spark, odd_dir, scratch):
+    for table, rows in (("documents", 0), ("labels", 100)):
+        spark.read.parquet(f"{odd_dir}/{table}.parquet").limit(rows).write.parquet(f"{scratch}/{table}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
