@@ -8,8 +8,9 @@ import zlib
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from boxwise.functions.joins import join_with_hot_keys
 from boxwise.llm import (chat, lattice, minhash, mixing, multi_index, quality, token_counts, token_records,
-                         top_k, warc)
+                         top_k, vector_codes, warc)
 from boxwise.llm.storage import written
 from boxwise.session import fresh_folder
 
@@ -95,6 +96,19 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.top_k(_read(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20, scale=64.0)
 
 
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings in 1024ths, their errors, and the errors of all vectors with the same label."""
+    whole = vector_codes.whole_vectors(_read(spark, folder, "embeddings"), scale=1024, parts=4)
+    codebooks = vector_codes.learn_codebooks(whole, parts=4)
+    # As text with a mark in front, a missing label is a key like any other.
+    key = F.coalesce(F.concat(F.lit("="), F.col("label").cast("string")), F.lit(""))
+    codes = written(vector_codes.encode_vectors(whole, codebooks).select("vec_id", "code", "error", key.alias("same")),
+                    "vector-codes")
+    totals = codes.groupBy("same").agg(F.sum("error").alias("label_error"))
+    return join_with_hot_keys(codes, totals, "same").select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Write all conversations as token ids with loss masks, and digest what the written records say."""
     tokenizer = _tokenizer("byte_bpe_50k.json")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from boxwise.llm import multi_index, top_k
+from boxwise.llm import multi_index, top_k, vector_codes
 
 SCHEMA = "vec_id long, embedding array<float>, label string, node string, cell int"
 
@@ -80,3 +80,38 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert multi_index.near_duplicate_vectors(none, cosine=0.93).count() == 0
     assert top_k.top_k(none, "vec_id % 20 = 0", k=5, scale=64.0).count() == 0
+    whole = vector_codes.whole_vectors(none, scale=1024, parts=4)
+    assert vector_codes.encode_vectors(whole, vector_codes.learn_codebooks(whole, parts=4)).count() == 0
+
+
+def test_products_of_large_numbers_are_exact():
+    rng = np.random.default_rng(4)
+    for size in (10, 1 << 20, 1 << 27):
+        x, y = rng.integers(-size, size, (40, 16)), rng.integers(-size, size, (9, 16))
+        assert (vector_codes.exact_products(x, y) == x @ y.T).all()  # integers, so no rounding
+    assert len(vector_codes.limbs(np.array([1 << 27, -5]), 24)) == 2
+    assert vector_codes.nearest(np.array([[1, 1]]), np.array([[0, 0], [1, 2], [2, 1]]))[0] == [1]  # a tie
+
+
+def test_codes_match_a_plain_computation(vectors):
+    kept = sorted((i, x) for i, x in usable(vectors.collect()).items())
+    x = [[int(np.floor(1024 * v)) for v in row] for _, row in kept]
+    codebooks = [[row[2 * p:2 * p + 2] for row in x[:16]] for p in range(4)]
+
+    def place(row: list[int], p: int) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(row[2 * p:2 * p + 2], entry)), k) for k, entry in enumerate(codebooks[p]))
+
+    for _ in range(4):
+        for p in range(4):
+            homes = [place(row, p)[1] for row in x]
+            codebooks[p] = [[sum(row[2 * p + c] for row, h in zip(x, homes) if h == k) // homes.count(k) for c in (0, 1)]
+                            if k in homes else entry for k, entry in enumerate(codebooks[p])]
+    whole = vector_codes.whole_vectors(vectors, scale=1024, parts=4)
+    found = vector_codes.learn_codebooks(whole, parts=4, entries=16)
+    assert found.tolist() == codebooks
+    codes = vector_codes.encode_vectors(whole, found)
+    want = {i: [place(row, p) for p in range(4)] for (i, _), row in zip(kept, x)}
+    assert {(r.vec_id, r.code, r.error) for r in codes.collect()} \
+        == {(i, bytes(k for _, k in at).hex(), sum(d for d, _ in at)) for i, at in want.items()}
+    for r in vector_codes.decode_vectors(codes, found, scale=1024).collect():
+        assert r.embedding == [v / 1024 for p, (_, k) in enumerate(want[r.vec_id]) for v in codebooks[p][k]]
