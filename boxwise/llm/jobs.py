@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from boxwise.functions.joins import join_with_hot_keys
-from boxwise.llm import (chat, lattice, minhash, mixing, multi_index, quality, token_counts, token_records,
-                         top_k, vector_codes, warc)
+from boxwise.llm import (chat, lattice, lexical, minhash, mixing, multi_index, quality, token_counts,
+                         token_records, top_k, vector_codes, warc)
 from boxwise.llm.storage import written
 from boxwise.session import fresh_folder
 
@@ -109,6 +109,11 @@ def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the rarest terms with each benchmark item: where to look for leaked passages."""
+    return lexical.search_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=10)
+
+
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Write all conversations as token ids with loss masks, and digest what the written records say."""
     tokenizer = _tokenizer("byte_bpe_50k.json")
