@@ -425,8 +425,8 @@ def merge_order_feed(spark: SparkSession, folder: str) -> DataFrame:
 
     The table starts as box_orders; the first run builds it with the lines
     merged in one pass, later runs merge into the current version (a no-op
-    when the lines are already applied).  Invalid lines and the order_ids whose
-    latest rows conflict go to quarantine folders.
+    when the lines are already applied).  Invalid lines and the tied rows of
+    order_ids whose latest rows conflict go to quarantine folders.
     """
     s = _src(spark, folder)
     table = OrdersTable(spark, run_folder(spark, "orders_table", source_tag(spark, folder)))
@@ -434,11 +434,11 @@ def merge_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     parsed = materialize(fd.parse_order_feed(s.order_feed), out + "/parsed")
     fd.rejected_lines(parsed).write.parquet(out + "/quarantine")
     lines = fd.valid_lines(parsed)
-    if table.current_version() is None:
-        table.create_from(s.box_orders, lines)
-    else:
+    existed = table.current_version() is not None
+    table.create_from(s.box_orders, lines)
+    if existed:
         table.merge(lines)
-    table.conflicts().write.parquet(out + "/conflicting_order_ids")
+    table.tied_rows().write.parquet(out + "/tied_rows")
     return table.orders()
 
 

@@ -144,6 +144,28 @@ def merge_into_state(state: DataFrame, lines: DataFrame) -> DataFrame:
         wins.alias("changed")).select(*state.columns, "changed")
 
 
+def order_changes(state: DataFrame, lines: DataFrame) -> DataFrame:
+    """What merging feed candidates does to the visible orders, as rows that go (``sign`` -1) and come (1).
+
+    ``state`` needs to hold only the order_ids that the lines name.  An order
+    in conflict is not visible, so nothing goes when a line settles it.
+    """
+    values = F.struct(*_VALUE_COLUMNS)
+    new = resolve_lines(lines).select("order_id", F.struct(*MERGE_KEY).alias("_new_key"), values.alias("_new"))
+    old = state.select("order_id", F.struct(*MERGE_KEY).alias("_old_key"), F.when(~F.col("conflict"), values).alias("_old"))
+    wins = F.col("_old_key").isNull() | (F.col("_new_key") > F.col("_old_key"))
+    both = F.array(F.struct(F.lit(-1).alias("sign"), F.col("_old").alias("row")),
+                   F.struct(F.lit(1).alias("sign"), F.col("_new").alias("row")))
+    return (new.join(old, "order_id", "left").where(wins).select("order_id", F.explode(both).alias("_change"))
+            .where("_change.row is not null").select("_change.sign", "order_id", "_change.row.*"))
+
+
+def tied_rows(orders: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """The different ``orders`` rows behind each conflict (order_id, received_at), for the quarantine."""
+    return (orders.join(conflicts.select("order_id", "received_at"), ["order_id", "received_at"], "left_semi")
+            .select(*ORDER_COLUMNS).distinct())
+
+
 def merged_orders(state: DataFrame) -> DataFrame:
     """The visible orders table of a merged state: conflicts left out."""
     return state.where(~F.col("conflict")).select(*ORDER_COLUMNS)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from boxwise.operators import orders as ords
 from boxwise.session import shared_root
 from boxwise.sources.feed import PARSED_FEED_SQL
-from boxwise.sources.store import is_complete, list_subfolders
+from boxwise.sources.store import complete_attempt, is_complete, list_subfolders, write_attempt
 
 STATE_DATABASE = "boxwise_state"
 
@@ -101,7 +101,13 @@ class OrdersTable:
         return ords.merged_orders(self.state())
 
     def conflicts(self) -> DataFrame:
-        return self.state().where("conflict").select("order_id")
+        """``order_id`` and ``received_at`` of the orders whose latest rows differ."""
+        return self.state().where("conflict").select("order_id", "received_at")
+
+    def tied_rows(self, conflicts: DataFrame | None = None) -> DataFrame:
+        """The rows that ``conflicts`` (by default the table's own) are about, for the quarantine."""
+        stored = self.spark.read.parquet(complete_attempt(self.spark, self.root + "/tied_rows"))
+        return ords.tied_rows(stored, self.conflicts() if conflicts is None else conflicts)
 
     # Writing -----------------------------------------------------------------
 
@@ -109,16 +115,17 @@ class OrdersTable:
         """Write version 0 from stored order rows, unless a version exists.
 
         Passing ``valid_lines`` merges them into the first version in the same
-        pass, as if they had been merged right after creation.
+        pass, as if they had been merged right after creation.  The stored rows of
+        orders in conflict are kept beside the versions; feed lines never tie.
         """
-        current = self.current_version()
-        if current is not None:
-            return current
-        candidates = ords.order_candidates(orders, source=0)
-        if valid_lines is not None:
-            candidates = candidates.unionByName(ords.feed_candidates(valid_lines))
-        state = ords.merge_candidates(candidates)
-        self._write(state.repartition(self.buckets(), "order_id"))
+        if self.current_version() is None:
+            candidates = ords.order_candidates(orders, source=0)
+            if valid_lines is not None:
+                candidates = candidates.unionByName(ords.feed_candidates(valid_lines))
+            state = ords.merge_candidates(candidates)
+            self._write(state.repartition(self.buckets(), "order_id"))
+        if complete_attempt(self.spark, self.root + "/tied_rows") is None:
+            write_attempt(ords.tied_rows(orders, self.conflicts()), self.root + "/tied_rows")
         return self.current_version()
 
     def merged_with(self, valid_lines: DataFrame) -> DataFrame:

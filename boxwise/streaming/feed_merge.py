@@ -66,18 +66,28 @@ class StreamedOrders:
     def _pending(self) -> list[tuple[int, str]]:
         return committed_epochs(self.spark, self.changes_root, after=self._compacted_through())
 
-    def state(self) -> DataFrame:
-        """Merged state: latest version plus every change set not yet compacted."""
-        base = self.table.state()
+    def state(self, only: DataFrame | None = None) -> DataFrame:
+        """Merged state: latest version plus every change set not yet compacted.
+
+        ``only`` (order_id) leaves other orders out before anything is merged.
+        """
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, "order_id", "left_semi")
+
+        base = chosen(self.table.state())
         pending = [p for _, p in self._pending()]
         if not pending:
             return base
-        lines = self.spark.read.parquet(*pending)
+        lines = chosen(self.spark.read.parquet(*pending))
         return ords.merge_into_state(base, ords.feed_candidates(lines)).drop("changed")
 
     def orders(self) -> DataFrame:
         return ords.merged_orders(self.state())
 
+    def tied_rows(self) -> DataFrame:
+        """The stored rows of orders that are still in conflict, for the quarantine."""
+        return self.table.tied_rows(self.state().where("conflict"))
+
     def quarantined_lines(self) -> DataFrame:
         paths = [p for _, p in committed_epochs(self.spark, self.quarantine_root)]
         if not paths:
