@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a session and a data folder and returns a DataFrame.
 
 The folder holds one Parquet file per source table (``subscribers``,
-``box_orders``, ``order_feed``, ``brand_countries``).  Jobs that write tables
+``box_orders``, ``order_feed``, ``brand_countries``); ``catalog:<database>``
+in its place reads stored tables, such as those of ``import_csv_tables``.  Jobs that write tables
 put them in a fresh folder under the session's shared checkpoint folder.
 Parameters default to the dashboard's: cutoff week 25, horizon 6 weeks,
 sample of 1,000 customers with seed 42.
@@ -9,6 +10,8 @@ sample of 1,000 customers with seed 42.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxwise import __version__
@@ -17,9 +20,11 @@ from boxwise.operators import churn as ch
 from boxwise.operators import country as co
 from boxwise.operators import demand as dm
 from boxwise.operators import experiment as ex
+from boxwise.operators import history as hi
 from boxwise.operators import lifecycle as lc
 from boxwise.operators import lookup as lk
 from boxwise.operators import model as md
+from boxwise.operators import nowcast as nc
 from boxwise.operators import orders as ords
 from boxwise.operators import overview as ov
 from boxwise.operators import quality as qa
@@ -32,7 +37,7 @@ from boxwise.schemas import BOX_ORDERS, SUBSCRIBERS
 from boxwise.session import fresh_folder, run_folder, shared_root
 from boxwise.sources import catalog as ct
 from boxwise.sources import feed as fd
-from boxwise.sources.store import materialize, source_tag
+from boxwise.sources.store import CATALOG, materialize, source_tag
 from boxwise.sources.tables import load_sources, register_views, run_sql as sql_text
 from boxwise.sources.tables import table_row_counts as _row_counts
 
@@ -235,6 +240,11 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return dm.forecast_backtest(ov.weekly_orders(_src(spark, folder).box_orders))
 
 
+def weekly_orders_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+    """Final order counts of recent weeks as they could be estimated at each cutoff."""
+    return nc.weekly_orders_nowcast(_src(spark, folder).box_orders)
+
+
 # Sampling ----------------------------------------------------------------------
 
 def sample_customers(spark: SparkSession, folder: str,
@@ -442,6 +452,15 @@ def merge_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     return table.orders()
 
 
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every version of every order and the quarantine of invalid lines; returns the versions."""
+    s = _src(spark, folder)
+    out = fresh_folder(spark, "order_history")
+    parsed = materialize(fd.parse_order_feed(s.order_feed), out + "/parsed")
+    fd.rejected_lines(parsed).write.parquet(out + "/quarantine")
+    return materialize(hi.order_history(s.box_orders, fd.valid_lines(parsed)), out + "/order_history")
+
+
 # Lifecycle, quality and sensitivity ---------------------------------------------
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -481,6 +500,7 @@ def experiment_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 # Storage, SQL and the dashboard ---------------------------------------------------
 
 SOURCE_DATABASE = "boxwise_sources"
+IMPORT_DATABASE = "boxwise_imports"
 
 # Example caller SQL for ``run_sql``: orders per week over the registered tables.
 WEEKLY_ORDERS_TEXT = RUN_SQL_SQL = """
@@ -510,13 +530,37 @@ def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
     return ct.read_orders_csv(spark, target)
 
 
-def import_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Loads the CSV folders ``customers`` and ``orders`` into stored tables and profiles what arrived."""
-    database = "boxwise_imports"
+def _import_exports(spark: SparkSession, folder: str) -> None:
     exports = {"customers": SUBSCRIBERS, "orders": BOX_ORDERS}
     ct.save_tables(spark, {name: ct.read_csv_export(spark, f"{folder.rstrip('/')}/{name}", schema)
-                           for name, schema in exports.items()}, database, run_folder(spark, "catalog", database))
-    return ct.profile_tables(spark, database, list(exports))
+                           for name, schema in exports.items()}, IMPORT_DATABASE, run_folder(spark, "catalog", IMPORT_DATABASE))
+
+
+def import_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the CSV folders ``customers`` and ``orders`` into stored tables and profiles what arrived."""
+    _import_exports(spark, folder)
+    return ct.profile_tables(spark, IMPORT_DATABASE, ["customers", "orders"])
+
+
+def analyze_csv_exports(spark: SparkSession, folder: str, cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
+    """Imports the CSV folders ``customers`` and ``orders`` and answers every question from the stored tables.
+
+    One row for each figure (metric, value).  ``model_auc`` is null when there
+    are too few customers of a kind to learn from.
+    """
+    _import_exports(spark, folder)
+    source = CATALOG + IMPORT_DATABASE
+    try:
+        auc = roc_auc(spark, source, cutoff, horizon)
+    except md.ModelFitError:
+        auc = spark.createDataFrame([(None,)], "auc double")
+    test = ab_test_report(spark, source, cutoff, horizon)
+    found = [customer_count(spark, source), order_kpis(spark, source), churn_summary(spark, source, cutoff, horizon),
+             auc.select(F.col("auc").alias("model_auc")),
+             test.select(F.col("lift_pp").alias("discount_lift_pp"), F.col("p_value").alias("discount_p_value")),
+             forecast_next_week(spark, source).select(F.col("forecast").alias("forecast_orders"))]
+    return reduce(DataFrame.unionByName, [figures.select(*(F.col(c).cast("double").alias(c) for c in figures.columns))
+                                          .unpivot([], figures.columns, "metric", "value") for figures in found])
 
 
 def load_or_build_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,17 +80,13 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
-    """Rows, NULLs and distinct values of every column of stored tables."""
-    profiles = []
-    for name in names:
-        table = spark.table(f"{database}.{name}")
-        found = table.agg(F.count(F.lit(1)).alias("row_count"), *[
-            F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("null_count"),
-                     F.count_distinct(F.col(c)).alias("distinct_count")).alias(f"_{i}")
-            for i, c in enumerate(table.columns)])
-        columns = F.explode(F.array(*[f"_{i}" for i in range(len(table.columns))]))
-        profiles.append(found.select("row_count", columns.alias("_c")).select(
-            F.lit(name).alias("table_name"), "_c.column_name", "row_count", "_c.null_count", "_c.distinct_count"))
+    """Rows, NULLs and distinct values of every column of stored tables; each column is read by itself."""
+    profiles = [
+        spark.table(f"{database}.{name}").agg(
+            F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(c).isNull()).alias("null_count"),
+            F.count_distinct(F.col(c)).alias("distinct_count"))
+        .select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "row_count", "null_count", "distinct_count")
+        for name in names for c in spark.table(f"{database}.{name}").columns]
     return reduce(DataFrame.unionByName, profiles)
 
 

@@ -16,6 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Starts the name of a source that is a database of stored tables instead of a folder.
+CATALOG = "catalog:"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -41,12 +45,14 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def source_tag(spark: SparkSession, source: str) -> str:
-    """Short tag of an input folder and its files, to key outputs derived from it.
+    """Short tag of an input folder or database and its files, to key outputs derived from it.
 
     It changes when a file is added, removed or replaced.  What follows a
-    ``#`` in ``source`` names a part of the folder's rows.
+    ``#`` in ``source`` names a part of the source's rows.
     """
     folder, _, part = source.partition("#")
+    if folder.startswith(CATALOG):
+        folder = spark.catalog.getDatabase(folder.removeprefix(CATALOG)).locationUri
     fs, hpath = _fs_path(spark, folder)
     state, pending = [part], [hpath]
     while pending:

@@ -8,29 +8,57 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxwise.schemas import SOURCE_SCHEMAS
+from boxwise.sources.store import CATALOG
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan ``<folder>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+# Names under which imported exports store a source table.
+IMPORTED_NAMES = {"subscribers": "customers", "box_orders": "orders"}
+
+
+def read_source(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A source table with its declared schema.
+
+    ``source`` is a folder that holds ``<name>.parquet``, or ``catalog:`` and
+    the name of a database that stores the table, perhaps from an import.
+    """
+    schema = SOURCE_SCHEMAS[name]
+    if not source.startswith(CATALOG):
+        return spark.read.schema(schema).parquet(f"{source.rstrip('/')}/{name}.parquet")
+    database = source.removeprefix(CATALOG)
+    imported = IMPORTED_NAMES.get(name)
+    stored = imported if imported and spark.catalog.tableExists(f"{database}.{imported}") else name
+    return spark.table(f"{database}.{stored}").select(*schema.fieldNames())
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The four source tables of one data folder, as lazy scans."""
+    """The four source tables of a data folder or a database; each is looked up when it is asked for."""
+
+    spark: SparkSession
+    source: str
+
+    @property
+    def subscribers(self) -> DataFrame:
+        return read_source(self.spark, self.source, "subscribers")
+
+    @property
+    def box_orders(self) -> DataFrame:
+        return read_source(self.spark, self.source, "box_orders")
+
+    @property
+    def order_feed(self) -> DataFrame:
+        return read_source(self.spark, self.source, "order_feed")
 
-    subscribers: DataFrame
-    box_orders: DataFrame
-    order_feed: DataFrame
-    brand_countries: DataFrame
+    @property
+    def brand_countries(self) -> DataFrame:
+        return read_source(self.spark, self.source, "brand_countries")
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {"subscribers": self.subscribers, "box_orders": self.box_orders,
-                "order_feed": self.order_feed, "brand_countries": self.brand_countries}
+        return {name: read_source(self.spark, self.source, name) for name in SOURCE_SCHEMAS}
 
 
-def load_sources(spark: SparkSession, folder: str) -> Sources:
-    return Sources(**{name: read_source(spark, folder, name) for name in SOURCE_SCHEMAS})
+def load_sources(spark: SparkSession, source: str) -> Sources:
+    return Sources(spark, source)
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
