@@ -25,9 +25,16 @@ from boxwise.llm.vectors import equal_length, grouped, matrix, usable
 
 # Vectors that the codebooks are fitted to, chosen by hash; every vector is indexed.
 TRAINING_VECTORS = 10_000
-VECTORS_PER_CELL = 32
-MAX_CODES = 1024
-CHUNK = 1024
+# Comparing vectors costs little beside sending them to many cells, so cells are large.
+VECTORS_PER_CELL = 512
+CHUNK = 2048
+
+
+def directions(column: pa.Array, length: int) -> np.ndarray:
+    """A row of length 1 in double precision for each vector."""
+    x = matrix(column, length).astype(np.float64)
+    x /= np.abs(x).max(1, initial=0, keepdims=True)  # keeps the squares of huge and tiny components finite
+    return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
 def _distances(x: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -76,9 +83,12 @@ class MultiIndex:
 
 
 def fit_index(x: np.ndarray, vectors: int, cosine: float, recall: float, seed: int = 0) -> MultiIndex:
-    """Fit codebooks to unit vectors, and the reach to partners made at just the ``cosine`` wanted."""
+    """Fit codebooks to unit vectors, and the reach to partners made at just the ``cosine`` wanted.
+
+    ``vectors`` is how many can meet each other; the grid grows with it.
+    """
     rng = np.random.default_rng(seed)
-    size = max(1, min(MAX_CODES, len(x), math.ceil(math.sqrt(vectors / VECTORS_PER_CELL))))
+    size = max(1, min(len(x), math.ceil(math.sqrt(vectors / VECTORS_PER_CELL))))
     half = x.shape[1] // 2
     index = MultiIndex(fit_codebook(x[:, :half], size, rng), fit_codebook(x[:, half:], size, rng), 0.0)
     a, b = index.distances(x)
@@ -98,7 +108,7 @@ def _place(index: MultiIndex, length: int):
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = matrix(batch.column("vector"), length)
+            x = directions(batch.column("vector"), length)
             if len(x):
                 searched = [list(index.traverse(a, b)) for a, b in zip(*index.distances(x))]
                 yield pa.RecordBatch.from_arrays(
@@ -114,7 +124,7 @@ def _meet(length: int, cosine: float):
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in grouped(batches):
             node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-            x, lives = matrix(rows["vector"].combine_chunks(), length), rows["lives"].to_numpy()
+            x, lives = directions(rows["vector"].combine_chunks(), length), rows["lives"].to_numpy()
             q, m = np.flatnonzero(~lives), np.flatnonzero(lives)
             if not len(q) or not len(m):
                 continue
@@ -135,31 +145,31 @@ def _meet(length: int, cosine: float):
     return meet
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float, recall: float = 0.999) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float, recall: float = 0.99) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row (vec_id, embedding, label).
 
     Vectors with equal labels are linked if their cosine is at least
-    ``cosine``.  A vector that is null, zero or not finite, or has no label,
-    has no links.  Shorter vectors count as ending in zeros.  ``recall`` is
+    ``cosine``.  A vector that is null, zero or not finite, or has no label or
+    id, has no links.  Shorter vectors count as ending in zeros.  Each row gets
+    the result of its own vector, also where rows share an id.  ``recall`` is
     the share of links right at the limit that the search must find; closer
     pairs are found more surely.
     """
-    good, length = equal_length(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
-                                .where(usable(F.col("embedding")) & F.exists("embedding", lambda v: v != 0)
-                                       & F.col("label").isNotNull() & F.col("vec_id").isNotNull()))
-    # Dividing by the largest component first keeps the squares of huge and tiny components finite.
-    scaled = F.transform("embedding", lambda v: v / F.array_max(F.transform("embedding", F.abs)))
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda a, v: a + v * v))
-    unit = (good.withColumn("scaled", scaled).withColumn("norm", norm)
-            .select("vec_id", "label", F.transform("scaled", lambda v: v / F.col("norm")).alias("vector")))
-    unit = written(unit, "unit-vectors")
+    kind = vectors.schema["embedding"].dataType
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
+    takes_part = (usable(F.col("embedding")) & F.coalesce(F.exists("embedding", lambda v: v != 0), F.lit(False))
+                  & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
+    good, length = equal_length(rows.where(takes_part))
+    # In their own type vectors take less room on the way; tasks work in double precision.
+    good = good.select("vec_id", "label", F.col("embedding").cast(kind).alias("vector"))
     # Equal vectors are one node, so they never meet each other.
-    nodes = written(unit.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
+    nodes = written(good.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
                     "vector-nodes")
     sample = nodes.orderBy(F.xxhash64("node")).limit(TRAINING_VECTORS).select("vector").toArrow()["vector"]
     links = None
     if len(sample):
-        index = fit_index(matrix(sample.combine_chunks(), length), nodes.count(), cosine, recall)
+        largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0]
+        index = fit_index(directions(sample.combine_chunks(), length), largest, cosine, recall)
         placed = written(nodes.mapInArrow(
             _place(index, length), nodes.schema.simpleString()[7:-1].replace(":", " ") + ", cell int, searched array<int>"),
             "vector-cells")
@@ -193,8 +203,6 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float, recall: float = 0.
     found = (nodes.join(counted, "node", "left").join(components, "node", "left")
              .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "node").alias("component_id")))
-    linked = unit.join(found, ["label", "vector"]).select("vec_id", "n_links", "component_id").dropDuplicates(["vec_id"])
-    return (vectors.select(F.col("vec_id").cast("long").alias("vec_id")).join(linked, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+    linked = good.join(found, ["label", "vector"]).select("vec_id", "n_links", "component_id")
+    alone = rows.where(~takes_part).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
