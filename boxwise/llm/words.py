@@ -27,7 +27,7 @@ class WordEncoder:
     words is emptied when it holds ``max_words``.
     """
 
-    def __init__(self, path: str, separator: str = "<|startoftext|>", max_words: int = 400_000):
+    def __init__(self, path: str, separator: str = "<|startoftext|>", max_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -48,33 +48,23 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         self.stems: dict[bytes, bytes] = {}
 
-    def _split(self, word: bytes) -> tuple[bytes, bytes]:
-        lower = word.lower()
-        if self.special(lower):
-            return word, b""
-        stem = lower.rstrip(PUNCTUATION)
-        if stem and stem[-1:].isalnum():
-            return stem, lower[len(stem):]
-        return lower, b""
-
     def _store(self, group: list[bytes], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
         """Add the pieces of ``group``, whose ids end at ``ends`` with ``gap`` ids between them, to ``stems``."""
-        data, start, width = ids.tobytes(), 0, ids.itemsize
-        for piece, end in zip(group, ends.tolist(), strict=True):
-            self.stems[piece] = data[start * width:end * width]
-            start = end + gap
+        data, width = ids.tobytes(), ids.itemsize
+        begins = [0, *((ends[:-1] + gap) * width).tolist()]
+        self.stems.update(zip(group, [data[a:b] for a, b in zip(begins, (ends * width).tolist())], strict=True))
 
     def _encode(self, pieces: list[bytes]) -> None:
         """Add the ids of new pieces to ``stems``."""
-        latin, latin_texts, plain = [], [], []
+        latin, latin_texts, plain = [p for p in pieces if p.isalpha()], [], []
+        latin_texts = b" ".join(latin).decode().split()
         for piece in pieces:
+            if piece.isalpha():  # ASCII letters only
+                continue
             text = piece.decode().lower()
             if text.isalpha() and max(text) <= LAST_LATIN:
                 latin.append(piece)
                 latin_texts.append(text)
-            elif self.special(piece.lower()):
-                ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-                self.stems[piece] = np.array(ids, dtype=self.dtype).tobytes()
             else:
                 plain.append(piece)
         for i in range(0, len(latin), 500):
@@ -87,22 +77,32 @@ class WordEncoder:
             ids = np.array(found[0].ids, dtype=self.dtype)
             self._store(plain[i:i + 500], ids, np.append(np.flatnonzero(ids == self.separator_id), len(ids)), 1)
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Add new words to ``known``; what matters for many words is done to all of them at once."""
+        lower = b" ".join(words).lower()
+        if self.special(lower):  # a special token's string keeps its case and whatever follows it
+            marked = [w for w in words if self.special(w.lower())]
+            for word in marked:
+                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                self.known[word] = np.array(ids, dtype=self.dtype).tobytes()
+            words = [w for w in words if w not in self.known]
+            lower = b" ".join(words).lower()
+        wholes = lower.split()
+        stems = [s if (s := w.rstrip(PUNCTUATION))[-1:].isalnum() else w for w in wholes]
+        tails = [w[len(s):] for w, s in zip(wholes, stems)]
+        ids = self.stems
+        self._encode([p for p in {*stems, *tails} if p and p not in ids])
+        self.known.update(zip(words, [ids[s] + ids[t] if t else ids[s] for s, t in zip(stems, tails)], strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian ids of each text as ``dtype``."""
         if len(self.known) > self.max_words:
             self.known, self.stems = {}, {}
         split = [t.encode().split() for t in texts]
-        new = set()
-        for words in split:
-            new.update(words)
-        new -= self.known.keys()
-        parts = {w: self._split(w) for w in new}
-        pieces = {p for pair in parts.values() for p in pair if p} - self.stems.keys()
-        self._encode(list(pieces))
-        for word, (stem, tail) in parts.items():
-            self.known[word] = self.stems[stem] + self.stems[tail] if tail else self.stems[stem]
         known = self.known
-        return [b"".join([known[w] for w in words]) for words in split]
+        self._learn([w for w in set().union(*split) if w not in known])
+        find = known.__getitem__
+        return [b"".join(map(find, words)) for words in split]
 
 
 @functools.cache
