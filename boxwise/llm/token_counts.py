@@ -76,37 +76,36 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
                  text_column: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row; null and empty texts have no tokens.
 
-    Repeated rows are each returned.  ``twin``, a 64-bit hash of the text, tells
-    rows with the same id apart.
+    Repeated rows are each returned.  Rows are told apart by their place in the
+    table (``row``), which stays the same when a lost task runs again.
     """
     special = [t.content for t in _load(tokenizer_file).get_added_tokens_decoder().values()]
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("twin"), text.alias("text"))
-    cut = rows.select("doc_id", "twin", F.explode(pieces(F.col("text"), special)).alias("piece"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), text.alias("text"))
+    cut = pieces(F.col("text"), special)
 
-    counted = written(piece_lengths(cut.groupBy("piece").agg(F.count("*").alias("uses")), tokenizer_file),
-                      "piece-tokens")
+    counted = written(piece_lengths(rows.select(F.explode(cut).alias("piece")).groupBy("piece").agg(F.count("*").alias("uses")),
+                                    tokenizer_file), "piece-tokens")
     total = counted.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()[0]
     is_frequent = (F.col("uses") * MAX_FREQUENT >= total) & (F.octet_length("piece") <= MAX_FREQUENT_BYTES)
     frequent = counted.where(is_frequent).select("piece", "piece_tokens")
-    rare = counted.where(~is_frequent).select(F.col("piece").alias("rest"), F.col("piece_tokens").alias("rest_tokens"),
-                                              F.lit(0).alias("spread"))
-
-    # A document's frequent pieces end in one row without a rest; ``spread`` keeps those rows apart in the join.
-    by_document = (cut.join(F.broadcast(frequent), "piece", "left")
-                   .select("doc_id", "twin", F.coalesce("piece_tokens", F.lit(1)).alias("n"),
-                           F.when(F.col("piece_tokens").isNull(), F.col("piece")).alias("rest"))
-                   .groupBy("doc_id", "twin", "rest").agg(F.sum("n").alias("n"))
-                   .withColumn("spread", F.when(F.col("rest").isNull(), F.col("twin").bitwiseAND(0xFFFFFF).cast("int") + 1).otherwise(0))
-                   .withColumn("rest", F.coalesce("rest", F.lit(""))))
-    sums = (by_document.join(rare, ["rest", "spread"], "left")
-            .groupBy("doc_id", "twin")
-            .agg(F.sum(F.col("n") * F.coalesce("rest_tokens", F.lit(1))).alias("tokens")))
-    sizes = rows.groupBy("doc_id", "twin").agg(F.count("*").alias("copies"),
-                                                    F.max(F.octet_length("text")).alias("n_bytes"))
-    same = sizes.doc_id.eqNullSafe(sums.doc_id) & (sizes.twin == sums.twin)
-    return (sizes.join(sums, same, "left")
-            .select(sizes.doc_id, F.col("n_bytes").cast("long").alias("n_bytes"),
-                    (F.coalesce("tokens", F.lit(0)) / F.col("copies")).cast("long").alias("n_tokens"),
-                    F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-            .drop("copy"))
+    rare = counted.where(~is_frequent).select(F.col("piece").alias("rest"), F.col("piece_tokens").alias("rest_tokens"))
+
+    # A row's frequent pieces end in one row without a rest, which also carries what describes the
+    # whole text, from an empty piece of its own.  In the join such a row has its number for a rest,
+    # which keeps these rows apart; whatever it may meet there is ignored.
+    numbered = (rows.withColumn("row", F.monotonically_increasing_id())
+                .select("row", "doc_id", F.octet_length("text").alias("bytes"),
+                        F.explode(F.concat(F.array(F.lit("")), cut)).alias("piece")))
+    whole, about = F.col("piece") == "", ["doc_id", "bytes"]
+    by_row = (numbered.join(F.broadcast(frequent), "piece", "left")
+              .select("row", *(F.when(whole, F.col(c)).alias(c) for c in about),
+                      F.when(whole, 0).otherwise(F.coalesce("piece_tokens", F.lit(1))).alias("n"),
+                      F.when(F.col("piece_tokens").isNull(), F.col("piece")).otherwise("").alias("rest"))
+              .groupBy("row", "rest").agg(F.sum("n").alias("n"), *(F.max(c).alias(c) for c in about))
+              .select("row", "n", F.when(F.col("bytes").isNotNull(), F.struct(*about)).alias("about"),
+                      F.when(F.col("bytes").isNotNull(), F.col("row").cast("string")).otherwise(F.col("rest")).alias("rest")))
+    each = F.when(F.col("about").isNull(), F.col("rest_tokens"))
+    return (by_row.join(rare, "rest", "left").groupBy("row")
+            .agg(*(F.max(f"about.{c}").alias(c) for c in about), F.sum(F.col("n") * F.coalesce(each, F.lit(1))).alias("n_tokens"))
+            .select("doc_id", F.col("bytes").cast("long").alias("n_bytes"), "n_tokens"))
