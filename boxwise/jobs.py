@@ -19,7 +19,10 @@ from boxwise.operators import backtest as bt
 from boxwise.operators import churn as ch
 from boxwise.operators import country as co
 from boxwise.operators import demand as dm
+from boxwise.operators import discount as di
 from boxwise.operators import experiment as ex
+from boxwise.operators import future_orders as fo
+from boxwise.operators import hazard as hz
 from boxwise.operators import history as hi
 from boxwise.operators import lifecycle as lc
 from boxwise.operators import lookup as lk
@@ -207,6 +210,19 @@ def discount_survival(spark: SparkSession, folder: str, horizon: int = HORIZON)
     return ex.discount_survival(s.box_orders, lk.subscriber_lookup(s.subscribers), horizon)
 
 
+def discount_test_any_week(spark: SparkSession, folder: str, horizon: int = HORIZON) -> DataFrame:
+    """The reorder test after each week, valid however often it is read."""
+    s = _src(spark, folder)
+    return di.discount_test_any_week(s.box_orders, lk.subscriber_lookup(s.subscribers), horizon)
+
+
+def discount_revenue_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue that the discount adds per enrolled subscriber."""
+    s = _src(spark, folder)
+    current = ords.merged_orders(ords.resolve_box_orders(s.box_orders))
+    return di.discount_revenue_effect(current, lk.subscriber_lookup(s.subscribers))
+
+
 # Demand ------------------------------------------------------------------------
 
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,6 +383,23 @@ def churn_model_backtest(spark: SparkSession, folder: str, horizon: int = HORIZO
     return bt.churn_model_backtest(stored, first, last, horizon)
 
 
+def lapse_hazard(spark: SparkSession, folder: str, horizon: int = HORIZON) -> DataFrame:
+    """What makes a customer's order the last one for at least the horizon, from every order week."""
+    s = _src(spark, folder)
+    moments = hz.order_moments(s.box_orders, lk.subscriber_lookup(s.subscribers), horizon)
+    return hz.lapse_hazard(materialize(moments, fresh_folder(spark, "lapse_hazard")))
+
+
+def expected_future_orders(spark: SparkSession, folder: str, horizon: int = HORIZON) -> DataFrame:
+    """Expected order weeks of each customer within the horizon; writes the fitted parameters beside them."""
+    s = _src(spark, folder)
+    out = fresh_folder(spark, "expected_future_orders")
+    patterns = materialize(fo.order_patterns(s.box_orders, lk.subscriber_lookup(s.subscribers)), out + "/patterns")
+    scored, parameters = fo.expected_future_orders(patterns, horizon)
+    parameters.coalesce(1).write.parquet(out + "/parameters")
+    return scored
+
+
 # Text and country --------------------------------------------------------------
 
 def with_country(spark: SparkSession, folder: str) -> DataFrame:
