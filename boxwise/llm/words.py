@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import gc
 import os
 import re
 import string
@@ -27,7 +28,7 @@ class WordEncoder:
     words is emptied when it holds ``max_words``.
     """
 
-    def __init__(self, path: str, separator: str = "<|startoftext|>", max_words: int = 800_000):
+    def __init__(self, path: str, separator: str = "<|startoftext|>", max_words: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -98,11 +99,17 @@ class WordEncoder:
         """Little-endian ids of each text as ``dtype``."""
         if len(self.known) > self.max_words:
             self.known, self.stems = {}, {}
-        split = [t.encode().split() for t in texts]
-        known = self.known
-        self._learn([w for w in set().union(*split) if w not in known])
-        find = known.__getitem__
-        return [b"".join(map(find, words)) for words in split]
+        collecting = gc.isenabled()
+        gc.disable()  # millions of new strings hold no cycles, and looking for some takes long
+        try:
+            split = [t.encode().split() for t in texts]
+            known = self.known
+            self._learn([w for w in set().union(*split) if w not in known])
+            find = known.__getitem__
+            return [b"".join(map(find, words)) for words in split]
+        finally:
+            if collecting:
+                gc.enable()
 
 
 @functools.cache
