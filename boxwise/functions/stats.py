@@ -60,6 +60,49 @@ def chi_square_p(x: Column, degrees: Column) -> Column:
         .when(x <= 0, F.lit(1.0)).otherwise(F.least(added["tail"], F.lit(1.0)))
 
 
+def _log_factorial_rest(n: Column) -> Column:
+    """What Stirling's formula leaves of log(n!): log(n!) - log(sqrt(2 pi n) (n/e)^n), for n of 1 or more."""
+    exact = F.log(F.factorial(F.least(n, F.lit(20)).cast("int")).cast("double"))
+    short = exact - (n + 0.5) * F.log(n) + n - 0.5 * math.log(2.0 * math.pi)
+    far = (1.0 / 12 - (1.0 / 360 - (1.0 / 1260 - 1.0 / 1680 / (n * n)) / (n * n)) / (n * n)) / n
+    return F.when(n <= 20, short).otherwise(far)
+
+
+def _surprise(seen: Column, expected: Column) -> Column:
+    """seen * log(seen / expected) - seen + expected, without the loss of digits where both are close."""
+    off = (seen - expected) / expected
+    return expected * ((1.0 + off) * F.log1p(off) - off)
+
+
+def binomial_tail(k: Column, n: Column, p: Column) -> Column:
+    """Chance of ``k`` or more hits among ``n`` independent tries that each hit with chance ``p``.
+
+    The chance of exactly ``k`` hits comes from its saddle-point form (Loader,
+    2000), which keeps its digits for any ``n``.  The following terms are added
+    by their ratios, as far as they matter: about ten standard deviations.
+    Below the mean the other tail is added up instead.
+    """
+    k, n, p = k.cast("double"), n.cast("double"), p.cast("double")
+    swap = k <= n * p
+    hits = F.when(swap, n - k + 1).otherwise(k)
+    chance = F.when(swap, 1.0 - p).otherwise(p)
+    misses = n - hits
+    log_first = F.when(misses == 0, n * F.log(chance)).otherwise(
+        _log_factorial_rest(n) - _log_factorial_rest(hits) - _log_factorial_rest(misses)
+        - _surprise(hits, n * chance) - _surprise(misses, n * (1.0 - chance))
+        + 0.5 * F.log(n / (2.0 * math.pi * hits * misses)))
+    terms = F.least(misses, 20 + F.ceil(10 * F.sqrt(n * p * (1.0 - p)))).cast("int")
+    odds = chance / (1.0 - chance)
+    added = F.aggregate(
+        F.when(terms > 0, F.sequence(F.lit(1), terms)).otherwise(F.array().cast("array<int>")),
+        F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total")),
+        lambda acc, j: F.struct((acc["term"] * (misses - j + 1) / (hits + j) * odds).alias("term"),
+                                (acc["total"] + acc["term"] * (misses - j + 1) / (hits + j) * odds).alias("total")))
+    tail = F.exp(log_first) * added["total"]
+    found = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.when(swap, 1.0 - tail).otherwise(tail)))
+    return F.when((k <= 0) | (p >= 1), F.lit(1.0)).when((k > n) | (p <= 0), F.lit(0.0)).otherwise(found)
+
+
 def two_proportion_ztest(x1: Column, n1: Column, x2: Column, n2: Column) -> dict[str, Column]:
     """Pooled two-proportion z-test, two-sided, no continuity correction.
 

@@ -24,11 +24,13 @@ from boxwise.operators import experiment as ex
 from boxwise.operators import future_orders as fo
 from boxwise.operators import hazard as hz
 from boxwise.operators import history as hi
+from boxwise.operators import incidents as ic
 from boxwise.operators import lifecycle as lc
 from boxwise.operators import lookup as lk
 from boxwise.operators import model as md
 from boxwise.operators import nowcast as nc
 from boxwise.operators import orders as ords
+from boxwise.operators import outlook as ol
 from boxwise.operators import overview as ov
 from boxwise.operators import quality as qa
 from boxwise.operators import sampling as sp
@@ -261,6 +263,19 @@ def weekly_orders_nowcast(spark: SparkSession, folder: str) -> DataFrame:
     return nc.weekly_orders_nowcast(_src(spark, folder).box_orders)
 
 
+def demand_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders to expect per brand in the next six weeks, with trend and range."""
+    s = _src(spark, folder)
+    return ol.demand_outlook(s.box_orders, lk.subscriber_lookup(s.subscribers), s.brand_countries)
+
+
+def late_delivery_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Towns and weeks with more late boxes than chance explains."""
+    s = _src(spark, folder)
+    current = ords.merged_orders(ords.resolve_box_orders(s.box_orders))
+    return ic.late_delivery_incidents(current, lk.subscriber_lookup(s.subscribers))
+
+
 # Sampling ----------------------------------------------------------------------
 
 def sample_customers(spark: SparkSession, folder: str,
@@ -368,6 +383,13 @@ def churn_model_report(spark: SparkSession, folder: str,
                                  folder, cutoff, horizon)
 
 
+def churn_boosted_trees(spark: SparkSession, folder: str,
+                        cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
+    """Churn risk from boosted trees, to compare with the regression on the same held-out customers."""
+    s = _src(spark, folder)
+    return cm.boosted_trees(spark, s.box_orders, lk.subscriber_lookup(s.subscribers), folder, cutoff, horizon)
+
+
 def retention_call_list(spark: SparkSession, folder: str, horizon: int = HORIZON) -> DataFrame:
     """Today's active customers by the revenue at risk; writes the list and the model behind it."""
     s = _src(spark, folder)

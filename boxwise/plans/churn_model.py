@@ -12,9 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from boxwise.operators import churn, model
+from boxwise.operators import boosting, churn, model
 from boxwise.schemas import FEATURES
-from boxwise.session import run_folder
+from boxwise.session import fresh_folder, run_folder
 from boxwise.sources.store import complete_attempt, materialize, source_tag, write_attempt
 
 
@@ -101,6 +101,19 @@ def churn_model_report(spark: SparkSession, orders: DataFrame, lookup: DataFrame
                           auc.scalar().alias("auc"), "accuracy")
 
 
+def boosted_trees(spark: SparkSession, orders: DataFrame, lookup: DataFrame, source: str,
+                  cutoff: int = 25, horizon: int = 6) -> DataFrame:
+    """Churn risk of every active customer from boosted trees, fitted on the same training rows as the regression."""
+    prepared = prepare(spark, orders, lookup, source, cutoff, horizon)
+    train = prepared.where(~F.col("is_test"))
+    edges = boosting.bin_edges(train)
+    cells = materialize(boosting.training_cells(boosting.with_bins(train, edges)), fresh_folder(spark, "churn_tree_cells"))
+    trees = boosting.fit_trees(cells)
+    binned = boosting.with_bins(prepared, edges)
+    risk = boosting.tree_risk(trees, [f"bin{i}" for i in range(len(edges))])
+    return binned.select("customer_id", "is_test", "churned", risk.alias("churn_risk"))
+
+
 def retention_call_list(spark: SparkSession, orders: DataFrame, lookup: DataFrame, source: str,
                         horizon: int = 6, revenue_weeks: int = 8) -> DataFrame:
     """Customers active in the latest order week, with their churn risk and recent revenue, most at stake first.

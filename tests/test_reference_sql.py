@@ -17,6 +17,7 @@ from tests.compare import (diff_summary, duck, duck_columns, duck_rows, same_mul
 MODULES = ["boxwise.operators.overview", "boxwise.operators.churn",
            "boxwise.operators.experiment", "boxwise.operators.demand",
            "boxwise.operators.discount", "boxwise.operators.history", "boxwise.operators.nowcast",
+           "boxwise.operators.incidents", "boxwise.operators.outlook",
            "boxwise.operators.sampling", "boxwise.operators.country",
            "boxwise.operators.orders", "boxwise.operators.lookup",
            "boxwise.operators.lifecycle", "boxwise.operators.quality",
