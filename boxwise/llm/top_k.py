@@ -37,42 +37,35 @@ class SortedLists:
         # Whole numbers stay exact in single precision up to 2**24.
         exact = vectors.shape[1] * float(np.abs(vectors).max(initial=0)) ** 2 < 2 ** 24
         self.vectors = vectors.astype(np.float32 if exact else np.float64)
-        self.lists = np.sort(self.vectors, axis=0)
-
-    def bounds(self, queries: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper scores after reading ``share`` of each list from the end that counts."""
-        x, depth = self.vectors, max(1, int(share * len(self.vectors)))
-        plus, minus = np.maximum(queries, 0), np.minimum(queries, 0)
-        high, low = self.lists[-depth], self.lists[depth - 1]
-        upper = plus @ np.maximum(x, high).T + minus @ np.minimum(x, low).T
-        lower = plus @ np.where(x >= high, x, self.lists[0]).T + minus @ np.where(x <= low, x, self.lists[-1]).T
-        return lower, upper
+        order = np.argsort(self.vectors, axis=0, kind="stable")
+        self.lists = np.take_along_axis(self.vectors, order, axis=0)
+        self.places = np.empty(order.shape, dtype=np.int32)  # of each vector in each list
+        np.put_along_axis(self.places, order, np.arange(len(ids), dtype=np.int32)[:, None], axis=0)
 
-    def rivals(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray | slice]]:
-        """For each query, by its place, the places of the vectors that can be among its ``k`` best.
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The ``k`` best (id, score) for each query, ties to the smaller id, itself left out.
 
-        The lists are read on until few are left, for some queries to their ends.
+        The lists are read on until few vectors are left, for some queries to
+        their ends, where every score is complete.
         """
         few = max(8 * k, len(self.ids) // 16)
-        open_ = np.arange(len(queries))
-        for share in READ:
-            if len(self.ids) <= few or not len(open_):
-                break
-            lower, upper = self.bounds(queries[open_], share)
-            lower[query_ids[open_][:, None] == self.ids] = -np.inf
+        reading = Reading(self, queries.astype(self.vectors.dtype))
+        for share in READ if len(self.ids) > few else ():
+            reading.read_on(max(1, int(share * len(self.ids))))
+            lower, upper = reading.bounds()
+            lower[query_ids[:, None] == self.ids] = -np.inf
             possible = upper >= np.partition(lower, -k, axis=1)[:, -k, None]
             decided = possible.sum(1) <= few
             for i in np.flatnonzero(decided):
-                yield open_[i], np.flatnonzero(possible[i])
-            open_ = open_[~decided]
-        for place in open_:
-            yield place, slice(None)
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The ``k`` best (id, score) for each query, ties to the smaller id, itself left out."""
-        queries = queries.astype(self.vectors.dtype)
-        for place, at in self.rivals(query_ids, queries, k):
-            yield self._best(query_ids[place], self.ids[at], self.vectors[at] @ queries[place], k)
+                at = np.flatnonzero(possible[i])
+                yield self._best(query_ids[i], self.ids[at], self.vectors[at] @ reading.queries[i], k)
+            query_ids = query_ids[~decided]
+            reading.keep(~decided)
+            if not len(query_ids):
+                return
+        reading.read_on(len(self.ids))
+        for query, scores in zip(query_ids, reading.scores):
+            yield self._best(query, self.ids, scores, k)
 
     @staticmethod
     def _best(query: int, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[int, np.ndarray, np.ndarray]:
@@ -85,6 +78,44 @@ class SortedLists:
         return query, ids[order], scores[order].astype(np.int64)
 
 
+class Reading:
+    """Scores of some queries as far as the lists have been read.
+
+    A list is read from its high end for queries with a positive component and
+    from its low end for the others.  Each entry is added to the scores once.
+    """
+
+    def __init__(self, lists: SortedLists, queries: np.ndarray):
+        self.lists, self.queries, self.depth = lists, queries, 0
+        self.scores = np.zeros((len(queries), len(lists.ids)), dtype=queries.dtype)
+
+    def _ends(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For both reading directions: components that read so, each vector's distance from that end, and the lists."""
+        places, lists = self.lists.places, self.lists.lists
+        yield np.maximum(self.queries, 0), len(places) - 1 - places, lists[::-1]
+        yield np.minimum(self.queries, 0), places, lists
+
+    def read_on(self, depth: int) -> None:
+        """Add the entries between the present depth and ``depth``."""
+        for weights, distance, _ in self._ends():
+            new = (distance >= self.depth) & (distance < depth)
+            self.scores += weights @ np.where(new, self.lists.vectors, 0).T
+        self.depth = depth
+
+    def bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Lower and upper scores: an unread entry lies between the last one read and the far end of its list."""
+        lower, upper = self.scores.copy(), self.scores.copy()
+        for weights, distance, lists in self._ends():
+            unread = (distance >= self.depth).astype(self.scores.dtype).T
+            lower += (weights * lists[-1]) @ unread
+            upper += (weights * lists[self.depth - 1]) @ unread
+        return lower, upper
+
+    def keep(self, which: np.ndarray) -> None:
+        """Go on with some of the queries only."""
+        self.queries, self.scores = self.queries[which], self.scores[which]
+
+
 def top_k(vectors: DataFrame, is_query: str, k: int, scale: float) -> DataFrame:
     """The ``k`` highest scores of each query (query_id, rank, vec_id, score) among all rows (vec_id, embedding).
 

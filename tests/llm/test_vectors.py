@@ -58,22 +58,30 @@ def test_top_k_matches_all_scores(vectors):
     assert {tuple(r) for r in found} == want
 
 
-def test_bounds_hold_and_decide():
+def test_bounds_hold_and_each_entry_is_read_once():
     rng = np.random.default_rng(1)
     x, queries = rng.integers(-60, 60, (3000, 6)), rng.integers(-60, 60, (4, 6))
     lists = top_k.SortedLists(np.arange(3000), x)
-    lower, upper = lists.bounds(queries.astype(np.float32), 0.25)
-    assert (lower <= queries @ x.T).all() and (queries @ x.T <= upper).all()
+    reading, width = top_k.Reading(lists, queries.astype(np.float32)), None
+    for depth in (750, 751, 2000):
+        reading.read_on(depth)
+        lower, upper = reading.bounds()
+        assert (lower <= queries @ x.T).all() and (queries @ x.T <= upper).all()
+        assert width is None or ((upper - lower) <= width).all()
+        width = upper - lower
+    reading.read_on(3000)
+    assert (reading.scores == queries @ x.T).all()  # an entry read twice or never would show
     found = {query: scores.tolist() for query, _, scores in lists.search(np.arange(-4, 0), queries, 5)}
     assert found == {q: sorted((queries[q] @ x.T).tolist(), reverse=True)[:5] for q in range(-4, 0)}
 
 
-def test_bounds_decide_for_long_vectors():
+def test_bounds_decide_for_long_vectors(monkeypatch):
     rng = np.random.default_rng(2)
     x = np.floor(64 * (rng.normal(size=(40, 64))[np.arange(4000) % 40] + rng.normal(scale=0.3, size=(4000, 64))) / 8)
-    lists = top_k.SortedLists(np.arange(4000), x)
-    left = {place: len(lists.ids[at]) for place, at in lists.rivals(np.arange(50), x[:50].astype(np.float32), 20)}
-    assert len(left) == 50 and max(left.values()) <= 250
+    depths, read_on = [], top_k.Reading.read_on
+    monkeypatch.setattr(top_k.Reading, "read_on", lambda self, depth: (depths.append(depth), read_on(self, depth)))
+    found = list(top_k.SortedLists(np.arange(4000), x).search(np.arange(50), x[:50], 20))
+    assert len(found) == 50 and max(depths) < 4000  # no list is read to its end
 
 
 def test_empty_tables(spark):
