@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from boxwise.llm.lookups import look_up
 from boxwise.llm.storage import written
 
 
@@ -11,6 +12,12 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("a", "b")), F.lit(0))).first())
 
 
+def _with_least(edges: DataFrame, rows: DataFrame, total: int) -> DataFrame:
+    """``rows`` (a, b) with ``m``, the smallest neighbour of ``a`` among ``edges``; hubs are spread over all tasks."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    return look_up(rows, least, "a", total, spread_by="b").select("a", "b", F.col("found.m").alias("m"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``edges`` (a, b) that has a neighbour.
 
@@ -24,10 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = _fingerprint(edges)
     while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(lowest, "a").select(F.explode(F.array(
+        large = (_with_least(both, both.where("b > a"), before[0])
+                 .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
+        small = (_with_least(large, large, before[0]).select(F.explode(F.array(
             F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
             F.struct(F.col("a").alias("a"), F.col("m").alias("b")))).alias("e")).select("e.*")
                  .where("a <> b").distinct())

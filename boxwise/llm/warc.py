@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from boxwise.llm.lookups import look_up
 from boxwise.llm.storage import RecordFiles, read_ranges, shuffle_partitions, written
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -41,10 +42,12 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = 1000) -> DataFrame:
                         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     large = F.octet_length("payload") >= min_revisit_bytes
-    keepers = (rows.where(large).groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
-    refers = F.when(large & ~F.col("page_id").eqNullSafe(F.col("keeper")), F.col("keeper"))
-    return rows.join(keepers, "digest", "left").withColumn("refers_to", refers).drop("keeper")
+    keepers = written(rows.where(large).groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n"))
+                      .where("n > 1"), "keepers")
+    found = look_up(rows, keepers, "digest", keepers.agg(F.sum("n")).scalar(), spread_by="page_id", needed=large)
+    keeper = F.col("found.keeper")
+    return found.select("page_id", "url", "payload", "digest",
+                        F.when(~F.col("page_id").eqNullSafe(keeper), keeper).alias("refers_to"))
 
 
 def _headers(fields: list[tuple[str, str]]) -> bytes:
@@ -96,8 +99,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes:
                 schema=INDEX_SCHEMA)
         files.close()
 
-    planned = plan_records(pages, min_revisit_bytes).select("page_id", "url", "payload", "digest", "refers_to")
-    return written(planned.mapInArrow(write, INDEX_COLUMNS), "warc-index")
+    return written(plan_records(pages, min_revisit_bytes).mapInArrow(write, INDEX_COLUMNS), "warc-index")
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
