@@ -2,101 +2,94 @@
 
 The clock is the latest delivery week that any landed row names.  A customer
 who ordered in week w and not in the six weeks after it gets an alert once the
-clock reaches w + 6, by a timer, so no further row of that customer is needed.
-A row that lands late may fill the gap; the alert is then withdrawn.
-
-The state holds the weeks in which a customer ordered, never the rows.  Each
-task sends a customer's week once, so a customer with very many orders costs
-the state no more than any other.  Rows of their own carry the clock: a row
-without event time is never late, so no order is dropped however late it lands.
+clock reaches w + 6, so no further row of that customer is needed.  A row that
+lands late may fill the gap; the alert is then withdrawn.
+
+Each batch stores the weeks in which its customers ordered, never its rows: a
+customer has one number for every 60 weeks, with a bit for each week.  Together
+with the weeks of earlier batches they tell which alerts stood before the batch
+and which stand after it.  A batch that runs again finds its weeks stored and
+comes to the same changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from functools import reduce
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from boxwise.functions.partitions import partitions_for
 from boxwise.streaming.order_streams import trigger_options
-from boxwise.streaming.sinks import committed_epochs, snapshot_writer
+from boxwise.streaming.sinks import committed_epochs, new_attempt
 
 SILENT_WEEKS = 6
-WEEK_MS = 7 * 24 * 3600 * 1000
-# Rows that a task looks at before it sends on their different customers and weeks.
-HELD_ROWS = 1_000_000
+# Weeks that one number holds, all below its sign.
+SPAN = 60
+WEEKS = "customer_id long, span int, weeks long, latest int"
 ALERTS = "customer_id long, last_order_week int, alert_week int, returned_week int, standing boolean"
 
 
-def _clock_ms(week: int) -> int:
-    """Event time of a delivery week; only the order of weeks matters."""
-    return (week + 1) * WEEK_MS
-
-
-def _weeks_and_clock(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each customer's weeks once, and a row without customer for the latest week."""
-    held: list[pa.RecordBatch] = []
-
-    def sent() -> pa.RecordBatch:
-        rows = pa.Table.from_batches(held).group_by(["customer_id", "week"]).aggregate([]).to_pandas()
-        latest, rows = rows["week"].max(), rows.dropna(subset=["customer_id"])
-        out = pd.DataFrame({"customer_id": [*rows["customer_id"], None], "week": [*rows["week"], None]}, dtype="Int64")
-        out["clock"] = [None] * len(rows) + [pd.Timestamp(_clock_ms(int(latest)), unit="ms", tz="UTC")]
-        return pa.RecordBatch.from_pandas(out, preserve_index=False, schema=pa.schema(
-            [("customer_id", pa.int64()), ("week", pa.int32()), ("clock", pa.timestamp("us", "UTC"))]))
-
-    for batch in batches:
-        if batch.num_rows:
-            held.append(batch)
-        if sum(b.num_rows for b in held) >= HELD_ROWS:
-            yield sent()
-            held = []
-    if held:
-        yield sent()
-
-
-def alerts_of(weeks: list[int], clock: int) -> dict[int, int | None]:
-    """The silences that stand when the latest week is ``clock``: last order week and week of return."""
-    return {week: back for week, back in zip(weeks, [*weeks[1:], None])
-            if clock >= week + SILENT_WEEKS and (back is None or back > week + SILENT_WEEKS)}
-
-
-def _follow(key: tuple, rows: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Bring one customer up to date; return the alerts that are new, changed or withdrawn."""
-    if key[0] is None or pd.isna(key[0]):  # the clock's rows
-        return
-    weeks, clock = (list(state.get[0]), state.get[1]) if state.exists else ([], -1)
-    before = alerts_of(weeks, clock)
-    weeks = sorted({*weeks, *(int(w) for part in rows for w in part["week"])})
-    clock = max(clock, weeks[-1], state.getCurrentWatermarkMs() // WEEK_MS - 1)
-    now = alerts_of(weeks, clock)
-    state.update((weeks, clock))
-    if clock < weeks[-1] + SILENT_WEEKS:
-        state.setTimeoutTimestamp(_clock_ms(weeks[-1] + SILENT_WEEKS) - 1)
-    changes = [(key[0], week, week + SILENT_WEEKS, now.get(week), week in now)
-               for week in sorted({*before, *now}) if week not in now or week not in before or before[week] != now[week]]
-    if changes:
-        yield pd.DataFrame(changes, columns=["customer_id", "last_order_week", "alert_week", "returned_week", "standing"]) \
-            .astype({"returned_week": "Int32"})
-
-
-def alert_changes(orders: DataFrame) -> DataFrame:
-    """Alerts raised, changed or withdrawn (``standing`` false) by a stream of order rows."""
-    seen = (orders.where("week is not null").select("customer_id", "week")
-            .mapInArrow(_weeks_and_clock, "customer_id long, week int, clock timestamp"))
-    return (seen.withWatermark("clock", "0 seconds").groupBy("customer_id")
-            .applyInPandasWithState(_follow, ALERTS, "weeks array<int>, clock int", "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+def order_weeks(orders: DataFrame) -> DataFrame:
+    """``WEEKS`` of order rows: each customer's order weeks as bits, and the latest of them; a null customer counts too."""
+    return (orders.where("week is not null")
+            .groupBy("customer_id", F.expr(f"cast(floor(week / {SPAN}) as int)").alias("span"))
+            .agg(F.bit_or(F.expr(f"shiftleft(1L, pmod(week, {SPAN}))")).alias("weeks"), F.max("week").alias("latest")))
+
+
+def _first(bits: Column) -> Column:
+    """Position of the lowest bit; null if there is none."""
+    return F.when(bits != 0, F.bit_count(bits.bitwiseAND(-bits) - 1))
+
+
+def _silences(bits: Column) -> Column:
+    """The bits that none of the next six follows."""
+    return bits.bitwiseAND(F.bitwise_not(reduce(Column.bitwiseOR, [F.shiftright(bits, n + 1) for n in range(SILENT_WEEKS)])))
+
+
+def alert_changes(weeks: DataFrame, epoch: int) -> DataFrame:
+    """Alerts raised, changed or withdrawn (``standing`` false) by batch ``epoch``.
+
+    ``weeks`` are the ``WEEKS`` of this batch and all before it, with their ``epoch``.
+    """
+    earlier = F.col("epoch") < epoch
+    clocks = weeks.agg(F.max(F.when(earlier, F.col("latest"))), F.max("latest")).first()
+    clock = dict(zip(("old", "now"), (F.lit(c).cast("int") for c in clocks)))
+    spans = (weeks.where("customer_id is not null")
+             .repartition(partitions_for(weeks), "customer_id").groupBy("customer_id", "span")
+             .agg(F.coalesce(F.bit_or(F.when(earlier, F.col("weeks"))), F.lit(0)).alias("old"), F.bit_or("weeks").alias("now")))
+    later = Window.partitionBy("customer_id").orderBy("span").rowsBetween(1, Window.unboundedFollowing)
+    start = F.col("span") * SPAN
+    spans = spans.select("*", *[F.min(start + _first(F.col(c))).over(later).alias(f"{c}_later") for c in clock])
+    spans = spans.withColumn("_silent", _silences(F.col("old")).bitwiseOR(_silences(F.col("now"))))
+    bits = F.explode(F.sequence(F.lit(0), F.lit(SPAN - 1)))
+    found = spans.withColumn("_bit", bits).where(F.getbit("_silent", F.col("_bit")) == 1)
+    week = start + F.col("_bit")
+    found = found.select("customer_id", week.alias("last_order_week"), (week + SILENT_WEEKS).alias("alert_week"), *[
+        F.struct((F.getbit(c, F.col("_bit")) == 1).alias("ordered"),
+                 F.coalesce(week + 1 + _first(F.expr(f"shiftright({c}, _bit + 1)")), F.col(f"{c}_later")).alias("back")).alias(c)
+        for c in clock])
+    stood, stands = (F.coalesce(F.col(f"{c}.ordered") & (clock[c] >= F.col("alert_week")), F.lit(False))
+                     & F.coalesce(F.col(f"{c}.back") > F.col("alert_week"), F.lit(True)) for c in clock)
+    return (found.where((stood != stands) | (stands & ~F.col("old.back").eqNullSafe(F.col("now.back"))))
+            .select("customer_id", "last_order_week", "alert_week",
+                    F.when(stands, F.col("now.back")).alias("returned_week"), stands.alias("standing")))
 
 
 def start_silence_alerts(orders: DataFrame, sink_root: str, checkpoint: str,
                          interval: str | None = None) -> StreamingQuery:
     """Write every batch's alert changes below ``sink_root``; returns the running query."""
-    return (alert_changes(orders).writeStream.outputMode("update")
-            .foreachBatch(snapshot_writer(sink_root))
+    seen = sink_root.rstrip("/") + "/weeks"
+
+    def apply_batch(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        if not committed_epochs(spark, seen, after=epoch - 1):
+            order_weeks(batch).write.parquet(new_attempt(seen, epoch))
+        paths = [path for _, path in committed_epochs(spark, seen)]
+        weeks = spark.read.schema(f"{WEEKS}, epoch int, attempt string").option("basePath", seen).parquet(*paths)
+        alert_changes(weeks, epoch).write.parquet(new_attempt(sink_root, epoch))
+
+    return (orders.writeStream.foreachBatch(apply_batch)
             .option("checkpointLocation", checkpoint)
             .queryName("silence_alerts")
             .trigger(**trigger_options(interval))

@@ -7,6 +7,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from boxwise.functions import partitions
 from boxwise.functions.joins import hot_keys, join_with_hot_keys
 from boxwise.functions.ordering import global_row_number
 from boxwise.operators import model, sampling
@@ -66,3 +67,12 @@ def test_sample_equals_brute_force(spark, n):
 def test_exact_auc_when_every_score_ties(spark):
     df = spark.createDataFrame([(0.3, i % 2) for i in range(50)], "churn_risk double, churned int")
     assert model.exact_auc(df).first().auc == pytest.approx(0.5)
+
+
+def test_tasks_keep_their_size_when_tables_grow(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 100)
+    before = spark.conf.get(partitions.PARTITIONS)
+    for rows, tasks in ((1000, 10), (5001, 51), (1, int(before))):
+        with partitions.small_tasks(spark.range(rows)):
+            assert spark.conf.get(partitions.PARTITIONS) == str(tasks)
+    assert spark.conf.get(partitions.PARTITIONS) == before

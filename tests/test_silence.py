@@ -57,3 +57,19 @@ def test_any_landing_order_ends_alike(spark, scratch, seed):
         want |= {(customer, week, week + 6, back) for week, back in zip(weeks, [*weeks[1:], None])
                  if latest >= week + 6 and (back is None or back > week + 6)}
     assert standing(spark, scratch) == want
+
+
+def test_weeks_far_apart(spark, scratch):
+    land(spark, f"{scratch}/landing", [(1, -3), (1, 2), (1, 58), (1, 62), (2, 57), (2, 130)])
+    catch_up(spark, scratch)
+    assert standing(spark, scratch) == {(1, 2, 8, 58), (1, 62, 68, None), (2, 57, 63, 130)}
+    land(spark, f"{scratch}/landing", [(2, 61), (1, 119)])
+    catch_up(spark, scratch)
+    assert standing(spark, scratch) == {(1, 2, 8, 58), (1, 62, 68, 119), (1, 119, 125, None), (2, 61, 67, 130)}
+
+
+def test_customers_are_followed_without_a_python_call_for_each(spark):
+    orders = spark.createDataFrame([(1, 3), (2, None)], "customer_id long, week int")
+    changes = silence.alert_changes(silence.order_weeks(orders).selectExpr("*", "0 as epoch"), 0)
+    plan = changes._jdf.queryExecution().toString()
+    assert "Pandas" not in plan and "Python" not in plan and "Arrow" not in plan
