@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boxwise import __version__
+from boxwise.functions.partitions import small_tasks
 from boxwise.operators import backtest as bt
 from boxwise.operators import churn as ch
 from boxwise.operators import country as co
@@ -538,7 +539,8 @@ def reorder_drivers(spark: SparkSession, folder: str) -> DataFrame:
 def validate_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of each data rule the analyses assume."""
     s = _src(spark, folder)
-    return qa.validate_tables(s.subscribers, s.box_orders)
+    with small_tasks(s.box_orders):
+        return materialize(qa.validate_tables(s.subscribers, s.box_orders), fresh_folder(spark, "validate_tables"))
 
 
 def churn_sensitivity(spark: SparkSession, folder: str) -> DataFrame:

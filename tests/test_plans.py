@@ -62,6 +62,8 @@ def test_only_partial_aggregates_gather_to_one_task(spark, small_dir):
                  "churn_sensitivity", "experiment_sensitivity", "revenue_by_brand",
                  "orders_with_customers", "validate_tables"):
         df = getattr(jobs, name)(spark, small_dir)
+        if name == "validate_tables":  # the job returns stored counts; the plan behind them is the operator's
+            df = quality.validate_tables(read_source(spark, small_dir, "subscribers"), read_source(spark, small_dir, "box_orders"))
         df.collect()
         lines = _plan(df).splitlines()
         for i, line in enumerate(lines):

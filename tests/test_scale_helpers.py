@@ -7,10 +7,12 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from boxwise import jobs
 from boxwise.functions import partitions
 from boxwise.functions.joins import hot_keys, join_with_hot_keys
 from boxwise.functions.ordering import global_row_number
 from boxwise.operators import model, sampling
+from boxwise.sources.tables import read_source
 from tests.compare import same_multiset, spark_rows
 
 
@@ -76,3 +78,17 @@ def test_tasks_keep_their_size_when_tables_grow(spark, monkeypatch):
         with partitions.small_tasks(spark.range(rows)):
             assert spark.conf.get(partitions.PARTITIONS) == str(tasks)
     assert spark.conf.get(partitions.PARTITIONS) == before
+
+
+@pytest.mark.parametrize("name", ["validate_tables"])
+def test_large_tables_are_worked_on_in_more_tasks(spark, small_dir, monkeypatch, name):
+    seen, store = [], jobs.materialize
+
+    def watched(df, folder):
+        seen.append(int(spark.conf.get(partitions.PARTITIONS)))
+        return store(df, folder)
+
+    monkeypatch.setattr(jobs, "materialize", watched)
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 500)
+    getattr(jobs, name)(spark, small_dir)
+    assert seen and min(seen) == -(-read_source(spark, small_dir, "box_orders").count() // 500)
