@@ -402,8 +402,11 @@ def churn_model_backtest(spark: SparkSession, folder: str, horizon: int = HORIZO
     s = _src(spark, folder)
     first, last = 16, 45
     rows = bt.training_rows_by_cutoff(s.box_orders, lk.subscriber_lookup(s.subscribers), first - horizon, last, horizon)
-    stored = materialize(rows, fresh_folder(spark, "churn_model_backtest"))
-    return bt.churn_model_backtest(stored, first, last, horizon)
+    out = fresh_folder(spark, "churn_model_backtest")
+    with small_tasks(s.box_orders):
+        stored = materialize(rows, out + "/rows")
+        result = materialize(bt.churn_model_backtest(stored, first, last, horizon), out + "/result")
+    return result.orderBy("cutoff")
 
 
 def lapse_hazard(spark: SparkSession, folder: str, horizon: int = HORIZON) -> DataFrame:

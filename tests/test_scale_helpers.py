@@ -80,7 +80,7 @@ def test_tasks_keep_their_size_when_tables_grow(spark, monkeypatch):
     assert spark.conf.get(partitions.PARTITIONS) == before
 
 
-@pytest.mark.parametrize("name", ["validate_tables", "expected_future_orders"])
+@pytest.mark.parametrize("name", ["validate_tables", "expected_future_orders", "churn_model_backtest"])
 def test_large_tables_are_worked_on_in_more_tasks(spark, small_dir, monkeypatch, name):
     seen, store = [], jobs.materialize
 
