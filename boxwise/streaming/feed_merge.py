@@ -72,7 +72,8 @@ class StreamedOrders:
         ``only`` (order_id) leaves other orders out before anything is merged.
         """
         def chosen(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, "order_id", "left_semi")
+            # The few ids are hashed, so the stored orders are read through without being sorted.
+            return rows if only is None else rows.join(only.hint("shuffle_hash"), "order_id", "left_semi")
 
         base = chosen(self.table.state())
         pending = [p for _, p in self._pending()]
