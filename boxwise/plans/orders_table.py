@@ -21,6 +21,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from boxwise.functions.partitions import partitions_for
 from boxwise.operators import orders as ords
 from boxwise.session import shared_root
 from boxwise.sources.feed import PARSED_FEED_SQL
@@ -122,8 +123,8 @@ class OrdersTable:
             candidates = ords.order_candidates(orders, source=0)
             if valid_lines is not None:
                 candidates = candidates.unionByName(ords.feed_candidates(valid_lines))
-            state = ords.merge_candidates(candidates)
-            self._write(state.repartition(self.buckets(), "order_id"))
+            self._buckets = self._buckets or partitions_for(orders)
+            self._write(ords.merge_candidates(candidates.repartition(self.buckets(), "order_id")))
         if complete_attempt(self.spark, self.root + "/tied_rows") is None:
             write_attempt(ords.tied_rows(orders, self.conflicts()), self.root + "/tied_rows")
         return self.current_version()

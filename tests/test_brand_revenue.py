@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from boxwise.functions import partitions
 from boxwise.operators import overview
 from boxwise.schemas import BOX_ORDERS, ORDER_FEED
 from boxwise.streaming.brand_revenue import BrandRevenue
@@ -61,3 +62,18 @@ def test_totals_equal_a_recount_after_every_batch(spark, scratch, seed):
                  for _ in range(30)]
         totals.apply_batch(feed_of(spark, lines).withColumn("feed_file", F.lit(f"{epoch}.csv")), epoch)
         assert same_multiset(spark_rows(totals.revenue()), spark_rows(overview.revenue_by_brand(target.orders(), lookup_of(spark))))
+
+
+def test_a_batch_reads_stored_orders_without_sorting_them(spark, scratch):
+    target = stored_orders(spark, scratch, [(o, 1, 1.0, 10) for o in range(50)])
+    named = target.state(only=spark.range(3).withColumnRenamed("id", "order_id"))
+    assert named.count() == 3
+    plan = named._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "Sort [" not in plan, plan
+
+
+def test_larger_tables_get_more_buckets(spark, scratch, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 10)
+    target = stored_orders(spark, scratch, [(o, 1, 1.0, 10) for o in range(95)])
+    assert target.table.buckets() == 10
+    assert target.orders().count() == 95

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from boxwise import jobs
+from boxwise.operators import quality
+from boxwise.sources.tables import read_source
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -18,6 +20,12 @@ JVM_ONLY = ["order_kpis", "revenue_by_brand", "revenue_by_region", "churn_featur
             "normalize_subscriber_text", "revenue_by_country"]
 
 
+def _result(spark, folder: str, name: str):
+    if name == "validate_tables":  # the job returns stored counts; the plan behind them is the operator's
+        return quality.validate_tables(*(read_source(spark, folder, table) for table in ("subscribers", "box_orders")))
+    return getattr(jobs, name)(spark, folder)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -32,7 +40,7 @@ def test_no_python_in_plan(spark, small_dir, name):
         df = (feed.valid_lines(feed.parse_order_feed(s.order_feed)) if name == "ingest_order_feed"
               else ords.clean_box_orders(s.box_orders)[0])
     else:
-        df = getattr(jobs, name)(spark, small_dir)
+        df = _result(spark, small_dir, name)
     plan = _plan(df)
     assert not any(node in plan for node in PYTHON_NODES), plan
 
@@ -61,9 +69,7 @@ def test_only_partial_aggregates_gather_to_one_task(spark, small_dir):
     for name in ("churn_training_table", "subscriber_flow", "cohort_retention",
                  "churn_sensitivity", "experiment_sensitivity", "revenue_by_brand",
                  "orders_with_customers", "validate_tables"):
-        df = getattr(jobs, name)(spark, small_dir)
-        if name == "validate_tables":  # the job returns stored counts; the plan behind them is the operator's
-            df = quality.validate_tables(read_source(spark, small_dir, "subscribers"), read_source(spark, small_dir, "box_orders"))
+        df = _result(spark, small_dir, name)
         df.collect()
         lines = _plan(df).splitlines()
         for i, line in enumerate(lines):
